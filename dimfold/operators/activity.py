@@ -31,10 +31,16 @@ def datelist_step(previous: DataFrame, events: DataFrame, keys: Sequence[str], d
     """Advance yesterday's date lists by one day: append ``day`` for keys active that day."""
     keys = list(keys)
     d = F.lit(day).cast("date")
-    today = events.filter(event_date(ts) == d).select(*keys).distinct().withColumn("_active", F.lit(True))
-    prev = previous.select(*keys, F.col(list_name).alias("_prev"))
-    joined = prev.join(today, [prev[k].eqNullSafe(today[k]) for k in keys], "full").select(
-        *[F.coalesce(prev[k], today[k]).alias(k) for k in keys], "_prev", "_active"
+    today = (events.filter(event_date(ts) == d).select(*[F.col(k).alias(f"_t_{k}") for k in keys]).distinct()
+             .withColumn("_active", F.lit(True)))
+    prev = previous.select(*[F.col(k).alias(f"_p_{k}") for k in keys], F.col(list_name).alias("_prev"))
+    on = [F.col(f"_p_{k}").eqNullSafe(F.col(f"_t_{k}")) for k in keys]
+    cond = on[0]
+    for c in on[1:]:
+        cond = cond & c
+    joined = prev.join(today, cond, "full").select(
+        *[F.when(F.col("_prev").isNotNull(), F.col(f"_p_{k}")).otherwise(F.col(f"_t_{k}")).alias(k) for k in keys],
+        "_prev", "_active",
     )
     empty = F.array().cast("array<date>")
     grown = F.when(

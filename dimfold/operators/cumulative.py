@@ -71,14 +71,15 @@ def players_step(previous: DataFrame, season_rows: DataFrame, season: int) -> Da
     prev = previous.select(
         "player_name", *[F.col(c).alias(f"_p_{c}") for c in PLAYER_STATIC],
         F.col("seasons").alias("_p_seasons"), F.col("scoring_class").alias("_p_class"),
-        F.col("years_since_last_active").alias("_p_years"),
+        F.col("years_since_last_active").alias("_p_years"), F.lit(True).alias("_p_in"),
     )
     joined = prev.join(today, "player_name", "full")
     played = F.col("_t_season").isNotNull()
+    known = F.coalesce(F.col("_p_in"), F.lit(False))
     empty = F.array().cast(prev.schema["_p_seasons"].dataType)
     return joined.select(
         "player_name",
-        *[F.coalesce(F.col(f"_p_{c}"), F.col(f"_t_{c}")).alias(c) for c in PLAYER_STATIC],
+        *[F.when(known, F.col(f"_p_{c}")).otherwise(F.col(f"_t_{c}")).alias(c) for c in PLAYER_STATIC],
         F.when(played, F.concat(F.coalesce(F.col("_p_seasons"), empty), F.array(F.col("_t_season"))))
         .otherwise(F.col("_p_seasons")).alias("seasons"),
         F.when(played, classify_tiers(F.col("_t_season.pts"), PLAYER_TIERS, "bad"))
@@ -110,8 +111,9 @@ def actors_backfill(actor_films: DataFrame, end_year: int) -> DataFrame:
         "_latest_year", F.element_at(F.col("_so_far"), -1)["year"]
     )
     latest = F.filter(F.col("_so_far"), lambda c: c["year"] == F.col("_latest_year"))
-    rating_sum = F.aggregate(latest, F.lit(0.0).cast("double"), lambda acc, c: acc + c["rating"].cast("double"))
-    avg_rating = rating_sum / F.size(latest)
+    rated = F.filter(latest, lambda c: c["rating"].isNotNull())
+    rating_sum = F.aggregate(rated, F.lit(0.0).cast("double"), lambda acc, c: acc + c["rating"].cast("double"))
+    avg_rating = F.when(F.size(rated) > 0, rating_sum / F.size(rated))
     return snaps.select(
         "actorid", "actor",
         F.transform(F.col("_so_far"), lambda c: F.struct(*[c[f].alias(f) for f in ACTOR_FILM_FIELDS])).alias("films"),
