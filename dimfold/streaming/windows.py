@@ -58,16 +58,21 @@ class EndOfInput:
         marker.coalesce(1).write.mode("append").parquet(self.path)
 
 
-def drop_markers(df: DataFrame) -> DataFrame:
+def drop_markers(df: DataFrame, ts: str) -> DataFrame:
+    """Remove end-of-input markers after the watermark has seen them.
+
+    The predicate mentions the event-time column on purpose: the optimizer moves filters that do
+    not mention it below the watermark, where the markers would never advance it.
+    """
     if END_MARKER in df.columns:
-        return df.filter(~F.col(END_MARKER)).drop(END_MARKER)
+        return df.filter(~F.col(END_MARKER) | F.col(ts).isNull()).drop(END_MARKER)
     return df
 
 
 def tumbling_counts(events: DataFrame, ts: str, keys: Sequence[str], size: str = "5 minutes",
                     watermark: str = "15 seconds", name: str = "num_hits") -> DataFrame:
     """Rows per epoch-aligned ``[start, start + size)`` window and keys, with bounded disorder."""
-    counted = drop_markers(events.withWatermark(ts, watermark))
+    counted = drop_markers(events.withWatermark(ts, watermark), ts)
     agg = counted.groupBy(F.window(F.col(ts), size).alias("w"), *keys).agg(F.count(F.lit(1)).alias(name))
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, name)
 
@@ -82,7 +87,7 @@ def sessions(events: DataFrame, ts: str, keys: Sequence[str], gap: str = "5 minu
     marked = events.withWatermark(ts, watermark)
     if dedup:
         marked = marked.dropDuplicatesWithinWatermark()
-    rows = drop_markers(marked)
+    rows = drop_markers(marked, ts)
     agg = rows.groupBy(*keys, F.session_window(F.col(ts), gap).alias("s")).agg(F.count(F.lit(1)).alias("num_events"))
     return agg.select(*keys, F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
                       "num_events")
