@@ -31,7 +31,7 @@ def _players_snapshots(spark: SparkSession, root: str) -> DataFrame:
 def players_cumulative_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Every player snapshot from first season to the last, written partitioned by season."""
     snaps = _players_snapshots(spark, root)
-    return writers.write_partitions(snaps, output_path(spark, "players"), ["current_season"], range_partition=False)
+    return writers.write_partitions(snaps, output_path(spark, "players"), ["current_season"])
 
 
 def players_cumulative_step(spark: SparkSession, root: str, season: int | None = None) -> DataFrame:
@@ -40,12 +40,11 @@ def players_cumulative_step(spark: SparkSession, root: str, season: int | None =
     s = season if season is not None else scalar(seasons, F.max("season"))
     table = writers.write_partitions(
         cumulative.players_backfill(seasons.filter(F.col("season") <= s - 1), s - 1),
-        output_path(spark, "players"), ["current_season"], range_partition=False,
+        output_path(spark, "players"), ["current_season"],
     )
     previous = table.filter(F.col("current_season") == s - 1)
     step = cumulative.players_step(previous, seasons, s)
-    return writers.write_partitions(step, output_path(spark, "players_step"), ["current_season"],
-                                    range_partition=False)
+    return writers.write_partitions(step, output_path(spark, "players_step"), ["current_season"])
 
 
 def _latest_players(spark: SparkSession, root: str) -> DataFrame:
@@ -107,8 +106,7 @@ def _actors_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def actors_cumulative_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Every actor snapshot from first year to the last, written partitioned by year."""
-    return writers.write_partitions(_actors_snapshots(spark, root), output_path(spark, "actors"), ["year"],
-                                    range_partition=False)
+    return writers.write_partitions(_actors_snapshots(spark, root), output_path(spark, "actors"), ["year"])
 
 
 def actor_year_ratings(spark: SparkSession, root: str) -> DataFrame:

@@ -47,7 +47,7 @@ def devices_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def _snapshot(df: DataFrame, name: str, spark: SparkSession) -> DataFrame:
     """Write a daily snapshot into its ``date`` partition (re-running a day replaces only it)."""
-    return writers.write_partitions(df, output_path(spark, name), ["date"], range_partition=False)
+    return writers.write_partitions(df, output_path(spark, name), ["date"])
 
 
 def users_cumulated(spark: SparkSession, root: str) -> DataFrame:
@@ -125,8 +125,7 @@ def user_growth_accounting(spark: SparkSession, root: str) -> DataFrame:
     """Daily and weekly lifecycle state of every user on every day since first activity,
     written one partition per date."""
     states = _growth_states(spark, root)
-    return writers.write_partitions(states, output_path(spark, "user_growth_accounting"), ["date"],
-                                    range_partition=False)
+    return writers.write_partitions(states, output_path(spark, "user_growth_accounting"), ["date"])
 
 
 def retention_curve(spark: SparkSession, root: str) -> DataFrame:
@@ -191,8 +190,7 @@ def monthly_user_site_hits(spark: SparkSession, root: str) -> DataFrame:
     arrays = _user_month_arrays(events, d, "null").select(
         "user_id", F.col("daily").alias("hit_array"), "month_start", "first_found_date", "date_partition"
     )
-    return writers.write_partitions(arrays, output_path(spark, "monthly_user_site_hits"), ["date_partition"],
-                                    range_partition=False)
+    return writers.write_partitions(arrays, output_path(spark, "monthly_user_site_hits"), ["date_partition"])
 
 
 def host_activity_reduced(spark: SparkSession, root: str) -> DataFrame:

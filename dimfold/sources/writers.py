@@ -23,16 +23,14 @@ def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
-                     sort_within: Sequence[str] = (), range_partition: bool = True) -> DataFrame:
+                     sort_within: Sequence[str] = (), rebalance: bool = True) -> DataFrame:
     """Write ``df`` into ``path`` partitioned by ``partition_by``, replacing only those partitions.
 
-    Rows are range-partitioned on (partition columns, sort columns) before writing: a large
-    partition value is split across tasks instead of landing in one, and each task writes few
-    files of clustered rows.
+    Rows are rebalanced on the partition columns first: each task then writes few files, and
+    adaptive execution splits a partition value that is much larger than the others across
+    several tasks (and merges small ones), with no sampling pass over the data.
     """
-    out = df
-    if range_partition:
-        out = out.repartitionByRange(*partition_by, *sort_within)
+    out = df.hint("rebalance", *partition_by) if rebalance else df
     if sort_within:
         out = out.sortWithinPartitions(*partition_by, *sort_within)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -39,7 +39,7 @@ class EndOfInput:
         """Create the control folder (empty) so the stream can start before any marker exists."""
         self.spark.createDataFrame([], self.schema).coalesce(1).write.mode("append").parquet(self.path)
 
-    def run(self, start_query, flushes: int = 2) -> None:
+    def run(self, start_query, flushes: int = 1) -> None:
         """Run ``start_query()`` to the end of the input, then once per marker to close windows."""
         from dimfold.streaming.sinks import run_available
 
