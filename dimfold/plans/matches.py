@@ -38,7 +38,8 @@ def star_join(details: DataFrame, matches: DataFrame, medals: DataFrame) -> Data
     # The medal join also matches on the gamertag; bucketing on match id alone still co-locates it.
     spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
     spark.conf.set("spark.sql.sources.bucketing.enabled", "true")
-    j = details.join(matches, "match_id").join(medals, ["match_id", "player_gamertag"])
+    # Sort-merge joins keep the bucketed layout (a broadcast would ignore it).
+    j = details.join(matches.hint("merge"), "match_id").join(medals.hint("merge"), ["match_id", "player_gamertag"])
     return j.select(*STAR_COLUMNS)
 
 

@@ -22,6 +22,26 @@ def pin_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+# Largest side adaptive execution may broadcast, judged on its measured (materialized) size.
+MEASURED_BROADCAST_BYTES = 32 * 1024 * 1024
+
+
+def configure(spark: SparkSession) -> None:
+    """Session settings every job relies on.
+
+    * UTC for all dates and times.
+    * Adaptive execution with skew-join splitting, so a key holding a large share of the rows is
+      split across tasks at runtime.
+    * No broadcast from size *estimates*: a join side is broadcast only when a count proves it
+      small (see ``operators.joins``) or when adaptive execution has measured it after a shuffle.
+    """
+    pin_utc(spark)
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", str(MEASURED_BROADCAST_BYTES))
+
+
 def shared_root(spark: SparkSession) -> str:
     """Folder for checkpoints and job output: ``spark.checkpoint.dir`` when set, else a private one."""
     root = spark.conf.get(_CHECKPOINT_KEY, None)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimfold.session import pin_utc
+from dimfold.session import configure
 
 # Declared record schema of the raw request stream (all text, as received from the message bus).
 REQUEST_LOG_SCHEMA = T.StructType(
@@ -56,7 +56,7 @@ def as_utc(df: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table; column pruning and filters reach the Parquet scan."""
-    pin_utc(spark)
+    configure(spark)
     return as_utc(spark.read.parquet(table_path(root, name)))
 
 
