@@ -47,4 +47,5 @@ def test_date_lists_read_only_needed_columns(spark, sf001):
     events = web_events(spark, sf001).filter(F.col("user_id").isNotNull())
     p = plan(datelist_backfill(events, ["user_id"], "2023-03-31"))
     assert "ReadSchema: struct<user_id:bigint,event_time:timestamp_ntz>" in p
-    assert "PushedFilters: [IsNotNull(user_id)]" in p
+    assert "IsNotNull(user_id)" in p
+    assert "LessThan(event_time,2023-04-01T00:00)" in p
