@@ -134,3 +134,9 @@ def actors_scd_incremental(spark: SparkSession, root: str) -> DataFrame:
     nxt = scd.scd2_incremental(history, snaps, ["actorid"], "year", ACTOR_TRACKED, y, "start_year", "end_year",
                                "current_year", carry=["actor"])
     return writers.overwrite(nxt.select(*ACTOR_SCD_COLUMNS), output_path(spark, "actors_scd", f"as_of={y}"))
+
+
+def actor_state_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Activity transition of each actor-year snapshot: new, continued, retired, returned, stayed retired."""
+    out = growth.state_changes(_actors_snapshots(spark, root), "actorid", "year")
+    return out.select("actorid", "year", "is_active", "state")

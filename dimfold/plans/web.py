@@ -320,3 +320,52 @@ def event_device_records(spark: SparkSession, root: str) -> DataFrame:
     joined = join_dimension(events, dims, "device_id")
     return joined.select("user_id", "device_id", "host", "url", "event_time",
                          F.upper("browser_type").alias("browser_type"), "os_type", "device_type")
+
+
+# ---------------------------------------------------------------- daily steps
+
+def users_cumulated_daily_step(spark: SparkSession, root: str) -> DataFrame:
+    """The daily date-list step: the previous day's snapshot partition plus the last day's events
+    give the last day's snapshot, written into its own partition of the same table."""
+    events = web_events(spark, root)
+    d = last_event_date(events)
+    previous_day = d - datetime.timedelta(days=1)
+    users = events.filter(F.col("user_id").isNotNull())
+    path = output_path(spark, "users_cumulated")
+    table = writers.write_partitions(activity.datelist_backfill(users, ["user_id"], previous_day), path, ["date"])
+    previous = table.filter(F.col("date") == F.lit(previous_day))
+    today = activity.datelist_step(previous, users, ["user_id"], d)
+    writers.write_partitions(today, path, ["date"])
+    return writers.read_partitioned(spark, path, today, ["date"]).filter(F.col("date") == F.lit(d))
+
+
+def user_growth_daily_step(spark: SparkSession, root: str) -> DataFrame:
+    """The daily growth-accounting step: yesterday's partition plus the last day's events give the
+    last day's lifecycle states, written into the day's partition."""
+    events = web_events(spark, root)
+    d = last_event_date(events)
+    previous_day = d - datetime.timedelta(days=1)
+    path = output_path(spark, "user_growth_accounting")
+    states = growth.growth_accounting_backfill(growth.user_active_dates(
+        events.filter(F.to_date("event_time") <= F.lit(previous_day))), previous_day)
+    table = writers.write_partitions(states, path, ["date"])
+    today = growth.growth_accounting_step(table.filter(F.col("date") == F.lit(previous_day)), events, d)
+    writers.write_partitions(today, path, ["date"])
+    return writers.read_partitioned(spark, path, today, ["date"]).filter(F.col("date") == F.lit(d))
+
+
+def host_activity_daily_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the last day's hits and distinct visitors into the per-host monthly arrays built
+    from the earlier days; the new version goes to a new location."""
+    events = web_events(spark, root)
+    d = last_event_date(events)
+    target = writers.overwrite(reduced.host_monthly_activity(events, d - datetime.timedelta(days=1)),
+                               output_path(spark, "host_activity_reduced"))
+    day = events.filter(F.to_date("event_time") == F.lit(d)).groupBy("host").agg(
+        F.count(F.lit(1)).alias("hits"), F.count_distinct("user_id").alias("visitors"))
+    hits = reduced.upsert_day(target.select("host", "month_start", "hit_array"), day, ["host"], d, "hit_array", "hits")
+    visitors = reduced.upsert_day(target.select("host", "month_start", "unique_visitors"), day, ["host"], d,
+                                  "unique_visitors", "visitors")
+    merged = hits.join(visitors, ["host", "month_start"], "full")
+    return writers.overwrite(merged.select("host", "month_start", "hit_array", "unique_visitors"),
+                             output_path(spark, "host_activity_reduced"))
