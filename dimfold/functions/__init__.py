@@ -5,6 +5,7 @@ from dimfold.functions.exprs import (
     PLAYER_TIERS,
     REFERRER_RULES,
     activity_flags,
+    bits_from_days,
     classify_referrer,
     classify_tiers,
     datelist_bits,

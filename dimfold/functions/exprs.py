@@ -68,9 +68,15 @@ def datelist_bits(dates: Column, as_of: Column) -> Column:
     )
 
 
-def activity_flags(bits: Column) -> dict[str, Column]:
-    """Monthly and weekly activity read from the low 32 bits (the as-of day itself is not counted)."""
-    low = bits.bitwiseAND(F.lit(LOW_32))
+def activity_flags(bits: Column, include_today: bool = False) -> dict[str, Column]:
+    """Monthly and weekly activity read from the low 32 bits.
+
+    By default the as-of day itself (bit 32) is not counted, so the windows cover days D-1..D-31,
+    D-1..D-7 and D-8..D-14.  With ``include_today`` the mask is shifted right by one first, so
+    they cover D..D-31, D..D-6 and D-7..D-13.
+    """
+    source = F.shiftright(bits, 1) if include_today else bits
+    low = source.bitwiseAND(F.lit(LOW_32))
     l32 = F.bit_count(low).cast("int")
     l7 = F.bit_count(low.bitwiseAND(F.lit(WEEK_MASK))).cast("int")
     return {
@@ -82,6 +88,12 @@ def activity_flags(bits: Column) -> dict[str, Column]:
     }
 
 
+def bits_from_days(days_since: Column) -> Column:
+    """The bit of one activity row ``days_since`` days before the as-of day (0 when out of range)."""
+    in_range = days_since.between(0, 31)
+    return F.when(in_range, F.pow(F.lit(2.0), F.lit(32) - days_since).cast("long")).otherwise(F.lit(0).cast("long"))
+
+
 def json_object(*members: tuple[str, Column]) -> Column:
     """JSON object text with the given members in order; NULL members are kept as ``null``."""
     return F.to_json(

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimfold.functions import activity_flags, datelist_bits
+from dimfold.functions import activity_flags, bits_from_days, datelist_bits
 
 
 def event_date(ts: str = "event_time") -> Column:
@@ -55,9 +55,18 @@ def with_bitmask(datelists: DataFrame, list_name: str, as_of: Column | str | Non
     return datelists.withColumn("datelist_int", datelist_bits(F.col(list_name), day))
 
 
-def with_activity_flags(bitmasks: DataFrame) -> DataFrame:
+def with_activity_flags(bitmasks: DataFrame, include_today: bool = False) -> DataFrame:
     """Monthly and weekly flags and day counts read from ``datelist_int``."""
-    return bitmasks.withColumns(activity_flags(F.col("datelist_int")))
+    return bitmasks.withColumns(activity_flags(F.col("datelist_int"), include_today))
+
+
+def bitmask_from_rows(rows: DataFrame, keys: Sequence[str], active: str = "is_active",
+                      days_since: str = "days_since", as_of: str | None = None) -> DataFrame:
+    """The 32-day bitmask from one row per key and day offset: OR of ``2^(32 - days_since)`` over
+    active rows (0 when none), combined map-side by ``bit_or``."""
+    bit = F.when(F.col(active), bits_from_days(F.col(days_since))).otherwise(F.lit(0).cast("long"))
+    group = list(keys) + ([as_of] if as_of else [])
+    return rows.groupBy(*group).agg(F.bit_or(bit).alias("datelist_int"))
 
 
 def merge_datelists_to_map(datelists: DataFrame, key: str, category: str, list_name: str,

@@ -45,3 +45,13 @@ def start(df: DataFrame, checkpoint: str, name: str | None = None, mode: str = "
     if sink is not None:
         return w.foreachBatch(sink).start()
     return w.format(fmt or "parquet").start(path)
+
+
+def kafka_sink(df: DataFrame, options: dict[str, str], checkpoint: str) -> StreamingQuery:
+    """Publish a ``value`` column (JSON text) to a Kafka topic named in ``options``.
+
+    ``options`` (servers, topic, security settings) are passed as given and never logged.  Needs
+    the Kafka connector on the cluster's classpath.
+    """
+    return (df.select("value").writeStream.format("kafka").options(**options)
+            .option("checkpointLocation", checkpoint).start())

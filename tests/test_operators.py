@@ -212,3 +212,18 @@ def test_best_stretch_and_streaks(spark):
                                 "player string, n int, pts double")
     got = {r.player: r.longest_streak for r in longest_streak(pts, "player", ["n"], F.col("pts") > 10).collect()}
     assert got == {"p": 2, "q": 0}
+
+
+def test_bitmask_from_rows(spark):
+    rows = spark.createDataFrame([(1, True, 0), (2, False, 1), (3, True, 1), (3, True, 1), (3, True, 40)],
+                                 "user_id long, is_active boolean, days_since int")
+    got = {r.user_id: r.datelist_int for r in activity.bitmask_from_rows(rows, ["user_id"]).collect()}
+    assert got == {1: 4294967296, 2: 0, 3: 2**31}
+
+
+def test_flags_including_today(spark):
+    from dimfold.functions import activity_flags
+
+    df = spark.createDataFrame([(2**32,)], "bits long")
+    row = df.select(*[c.alias(n) for n, c in activity_flags(F.col("bits"), include_today=True).items()]).first()
+    assert row.l32 == 1 and row.l7 == 1

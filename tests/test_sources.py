@@ -79,3 +79,42 @@ def test_function_enrichment_matches_plain_python(spark, sf001):
     assert out.count() == spark.read.parquet(os.path.join(sf001, "request_log.parquet")).count()
     n = spark.sql("SELECT count(*) FROM VALUES ('Mozilla/5.0 (iPhone)') AS t(ua) WHERE agent_family(ua) = 'mobile'")
     assert n.first()[0] == 1
+
+
+def test_sql_over_named_frames(spark):
+    from dimfold.sources.io import query_tables
+
+    a = spark.createDataFrame([(1, "x"), (2, "y")], "k int, v string")
+    out = query_tables(spark, "WITH t AS (SELECT * FROM {a} WHERE k > :lo) SELECT v FROM t", {"lo": 1}, a=a)
+    assert [r.v for r in out.collect()] == ["y"]
+
+
+def test_enforce_schema_required_and_optional(spark):
+    from pyspark.sql import types as T
+
+    from dimfold.sources.io import enforce_schema
+
+    schema = T.StructType([T.StructField("id", T.LongType(), False), T.StructField("name", T.StringType(), True)])
+    ok = enforce_schema(spark.createDataFrame([("1", None)], "id string, name string"), schema)
+    assert ok.collect()[0].id == 1
+    bad = enforce_schema(spark.createDataFrame([(None, "a")], "id string, name string"), schema)
+    with pytest.raises(Exception, match="required field id"):
+        bad.collect()
+
+
+def test_period_spine(spark):
+    from dimfold.sources.io import period_spine
+
+    assert [r.period for r in period_spine(spark, 3, 5).collect()] == [3, 4, 5]
+    assert period_spine(spark, 5, 3).count() == 0
+    days = period_spine(spark, datetime.date(2023, 1, 30), datetime.date(2023, 2, 2)).collect()
+    assert [r.period.day for r in days] == [30, 31, 1, 2]
+
+
+def test_append_binds_by_name(spark):
+    from dimfold.sources.io import append
+
+    path = os.path.join(tempfile.mkdtemp(), "t")
+    append(spark.createDataFrame([(1, "a")], "k int, v string"), path)
+    append(spark.createDataFrame([("b", 2)], "v string, k int").select("k", "v"), path)
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, "a"), (2, "b")]
