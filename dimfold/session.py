@@ -1,9 +1,9 @@
 """Session settings and the locations jobs write to.
 
 Jobs write their tables under the shared folder the cluster names in ``spark.checkpoint.dir``
-(the same folder Spark uses for reliable checkpoints, so every executor can reach it).  When a
-session has no such setting - a laptop or a unit test - a private folder is created once and
-registered as the checkpoint folder, so later jobs in the same session share it.
+(the same folder Spark uses for reliable checkpoints, so every executor can reach it).  Only a
+local session without that setting (a laptop or a unit test) gets a private folder, created once
+and registered as the checkpoint folder; on a cluster the setting is required.
 """
 
 from __future__ import annotations
@@ -48,6 +48,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="dimfold-")
         spark.conf.set(_CHECKPOINT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -84,6 +84,8 @@ def sessions(events: DataFrame, ts: str, keys: Sequence[str], gap: str = "5 minu
     Rows exactly ``gap`` apart share a session; a session ends ``gap`` after its last row.  With
     ``dedup`` exact repeated rows are dropped first (state bounded by the same watermark).
     """
+    # Merge sessions inside each task before the shuffle, so a busy key sends few partial sessions.
+    events.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     marked = events.withWatermark(ts, watermark)
     if dedup:
         marked = marked.dropDuplicatesWithinWatermark()
