@@ -13,4 +13,4 @@ def load_sql() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
 
 
-ORACLE_SQL: dict[str, str] = load_sql()
+EXPECTED_SQL: dict[str, str] = load_sql()

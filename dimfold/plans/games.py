@@ -137,8 +137,10 @@ def season_scoring_leaders(spark: SparkSession, root: str) -> DataFrame:
 
 def team_vertices(spark: SparkSession, root: str) -> DataFrame:
     """One vertex per team id (first record in file order wins) with a string property map."""
-    teams = read_table(spark, root, "teams").withColumn("_ord", F.monotonically_increasing_id())
-    first = first_per_key(teams, ["team_id"], ["_ord"])
+    raw = read_table(spark, root, "teams")
+    teams = raw.select(*raw.columns, F.col("_metadata.file_path").alias("_file"),
+                       F.col("_metadata.row_index").alias("_row"))
+    first = first_per_key(teams, ["team_id"], ["_file", "_row"])
     props = graph.string_map(
         ("abbreviation", F.col("abbreviation")), ("nickname", F.col("nickname")), ("city", F.col("city")),
         ("arena", F.col("arena")), ("year_founded", F.col("yearfounded")),

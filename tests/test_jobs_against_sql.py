@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from dimfold.plans import dimensions, games, matches, quality, requests, web
-from dimfold.plans.oracles import ORACLE_SQL
+from dimfold.plans.expected_sql import EXPECTED_SQL
 from tests.compare import assert_same
 
 MODULES = (web, games, dimensions, matches, quality, requests)
@@ -19,6 +19,6 @@ def job(name):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
 def test_job_matches_sql(spark, sf001, name):
-    assert_same(job(name)(spark, sf001), sf001, ORACLE_SQL[name], JSON_COLUMNS)
+    assert_same(job(name)(spark, sf001), sf001, EXPECTED_SQL[name], JSON_COLUMNS)
