@@ -157,8 +157,35 @@ def test_quarantine_plus_valid_is_input(spark, sf001):
 
 
 def test_published_messages_read_back(spark, sf001):
-    import json
+    from pyspark.sql import types as T
 
-    msgs = [json.loads(r.value) for r in jobs.processed_events_publish(spark, sf001).limit(50).collect()]
-    assert all(set(m) == {"ip", "event_time", "referrer", "host", "url", "geodata"} for m in msgs)
-    assert all(m["event_time"].endswith("Z") and len(m["event_time"]) == 24 for m in msgs)
+    msgs = jobs.processed_events_publish(spark, sf001)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in
+                           ("ip", "event_time", "referrer", "host", "url", "geodata")])
+    back = msgs.select(F.from_json("value", schema).alias("m")).select(
+        "m.ip", F.to_timestamp("m.event_time", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("event_time"),
+        "m.referrer", "m.host", "m.url", "m.geodata")
+    enriched = jobs.request_geo_enrichment(spark, sf001)
+    assert back.count() == enriched.count()
+    assert back.exceptAll(enriched).count() == 0 and enriched.exceptAll(back).count() == 0
+
+
+def test_window_state_survives_a_restart(spark):
+    src, base = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _write_batches(spark, src, [[10, 20], [400]])
+    schema = spark.read.parquet(src).schema
+    sink, ckpt = os.path.join(base, "sink"), os.path.join(base, "ckpt")
+
+    def start():
+        events = file_stream(spark, os.path.join(src, "batch=*"), schema, max_files_per_trigger=1).select("host", "ts")
+        end = EndOfInput(spark, os.path.join(base, "control"), events, "ts")
+        counts = tumbling_counts(end.attach(events), "ts", ["host"], "5 minutes", "15 seconds")
+        return end, lambda: sinks.start(counts, ckpt, fmt="parquet", path=sink)
+
+    _, first = start()
+    sinks.run_available(first())
+    _write_batches_from(spark, src, 2, [[500], [30, 310], [2000]])
+    end, again = start()
+    end.run(again)
+    got = {(r.window_start - EPOCH).total_seconds(): r.num_hits for r in spark.read.parquet(sink).collect()}
+    assert got == {0: 2, 300: 3, 1800: 1}
