@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimfold.functions import json_object
 
 
 def vertices(df: DataFrame, identifier: Column, vertex_type: str, properties: Column) -> DataFrame:
@@ -55,5 +52,3 @@ def cooccurrence_edges(df: DataFrame, member: str, group: str, side: str, measur
         F.sum(F.coalesce(F.col("_om").cast("double"), F.lit(0.0))).alias("object_points"),
     )
 
-
-__all__: Sequence[str] = ("vertices", "edges", "string_map", "cooccurrence_edges", "json_object")
