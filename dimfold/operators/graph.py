@@ -51,4 +51,3 @@ def cooccurrence_edges(df: DataFrame, member: str, group: str, side: str, measur
         F.sum(F.coalesce(F.col("_sm").cast("double"), F.lit(0.0))).alias("subject_points"),
         F.sum(F.coalesce(F.col("_om").cast("double"), F.lit(0.0))).alias("object_points"),
     )
-
