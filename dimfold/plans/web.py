@@ -43,6 +43,14 @@ def devices_dedup(spark: SparkSession, root: str) -> DataFrame:
     return devices(spark, root)
 
 
+def _events_as_of(spark: SparkSession, root: str, as_of) -> tuple[DataFrame, object]:
+    """The event log up to ``as_of`` (a date; default: the last event date) and that date."""
+    events = web_events(spark, root)
+    if as_of is None:
+        return events, last_event_date(events)
+    return events.filter(F.to_date("event_time") <= F.lit(as_of)), as_of
+
+
 # ---------------------------------------------------------------- date lists and bitmasks
 
 def _snapshot(df: DataFrame, name: str, spark: SparkSession) -> DataFrame:
@@ -50,18 +58,16 @@ def _snapshot(df: DataFrame, name: str, spark: SparkSession) -> DataFrame:
     return writers.write_partitions(df, output_path(spark, name), ["date"])
 
 
-def users_cumulated(spark: SparkSession, root: str) -> DataFrame:
+def users_cumulated(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per user, every UTC date with a web event, as of the last day in the log."""
-    events = web_events(spark, root)
-    d = last_event_date(events)
+    events, d = _events_as_of(spark, root, as_of)
     snap = activity.datelist_backfill(events.filter(F.col("user_id").isNotNull()), ["user_id"], d)
     return _snapshot(snap, "users_cumulated", spark)
 
 
-def host_datelist(spark: SparkSession, root: str) -> DataFrame:
+def host_datelist(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per host, every UTC date on which it received any traffic."""
-    events = web_events(spark, root)
-    d = last_event_date(events)
+    events, d = _events_as_of(spark, root, as_of)
     snap = activity.datelist_backfill(events, ["host"], d, list_name="host_activity_datelist")
     return _snapshot(snap, "host_datelist", spark)
 
@@ -115,16 +121,15 @@ def daily_active_user_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- growth accounting
 
-def _growth_states(spark: SparkSession, root: str) -> DataFrame:
-    events = web_events(spark, root)
-    d = last_event_date(events)
+def _growth_states(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    events, d = _events_as_of(spark, root, as_of)
     return growth.growth_accounting_backfill(growth.user_active_dates(events), d)
 
 
-def user_growth_accounting(spark: SparkSession, root: str) -> DataFrame:
+def user_growth_accounting(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Daily and weekly lifecycle state of every user on every day since first activity,
     written one partition per date."""
-    states = _growth_states(spark, root)
+    states = _growth_states(spark, root, as_of)
     return writers.write_partitions(states, output_path(spark, "user_growth_accounting"), ["date"])
 
 
@@ -138,10 +143,9 @@ def growth_state_counts(spark: SparkSession, root: str) -> DataFrame:
     return growth.growth_state_counts(_growth_states(spark, root))
 
 
-def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Retention of weekly signup cohorts in each week since their first."""
-    events = web_events(spark, root)
-    d = last_event_date(events)
+    events, d = _events_as_of(spark, root, as_of)
     return growth.cohort_retention(growth.user_active_dates(events), d)
 
 
@@ -158,10 +162,9 @@ def _as_metric_array(df: DataFrame) -> DataFrame:
     )
 
 
-def user_monthly_hit_array(spark: SparkSession, root: str) -> DataFrame:
+def user_monthly_hit_array(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per user and month, daily hit counts (idle days 0) up to the last day of the log."""
-    events = web_events(spark, root)
-    d = last_event_date(events)
+    events, d = _events_as_of(spark, root, as_of)
     return _as_metric_array(_user_month_arrays(events, d, "zero"))
 
 
@@ -183,20 +186,18 @@ def user_hit_array_daily_upsert(spark: SparkSession, root: str) -> DataFrame:
                              output_path(spark, "user_monthly_hit_array"))
 
 
-def monthly_user_site_hits(spark: SparkSession, root: str) -> DataFrame:
+def monthly_user_site_hits(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per user and month, daily hits with NULL idle days, first date seen and a load partition."""
-    events = web_events(spark, root)
-    d = last_event_date(events)
+    events, d = _events_as_of(spark, root, as_of)
     arrays = _user_month_arrays(events, d, "null").select(
         "user_id", F.col("daily").alias("hit_array"), "month_start", "first_found_date", "date_partition"
     )
     return writers.write_partitions(arrays, output_path(spark, "monthly_user_site_hits"), ["date_partition"])
 
 
-def host_activity_reduced(spark: SparkSession, root: str) -> DataFrame:
+def host_activity_reduced(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per host and month, parallel daily arrays of hits and distinct visitors."""
-    events = web_events(spark, root)
-    d = last_event_date(events)
+    events, d = _events_as_of(spark, root, as_of)
     return reduced.host_monthly_activity(events, d)
 
 

@@ -25,3 +25,23 @@ def test_team_vertex_is_first_record_in_file_order(spark, folder):
             "abbreviation": row["abbreviation"], "nickname": row["nickname"], "city": row["city"],
             "arena": row["arena"], "year_founded": None if row["yearfounded"] is None else str(row["yearfounded"]),
         }
+
+
+def test_date_lists_as_of_an_earlier_day(spark, sf001):
+    import datetime
+
+    from dimfold.plans import web
+
+    as_of = datetime.date(2023, 2, 15)
+    table = pq.read_table(os.path.join(sf001, "web_events.parquet"), columns=["user_id", "event_time"]).to_pylist()
+    expected = {}
+    for row in table:
+        day = row["event_time"].date()
+        if row["user_id"] is not None and day <= as_of:
+            expected.setdefault(row["user_id"], set()).add(day)
+    out = web.users_cumulated(spark, sf001, as_of=as_of).collect()
+    assert {r.user_id: list(r.dates_active) for r in out} == {u: sorted(d) for u, d in expected.items()}
+    assert {r.date for r in out} == {as_of}
+    states = web.user_growth_accounting(spark, sf001, as_of=as_of)
+    assert states.filter(states.date > as_of).count() == 0
+    assert states.filter(states.date == as_of).count() == len(expected)
