@@ -37,7 +37,7 @@ class EndOfInput:
 
     def prepare(self) -> None:
         """Create the control folder (empty) so the stream can start before any marker exists."""
-        self.spark.createDataFrame([], self.schema).coalesce(1).write.mode("append").parquet(self.path)
+        self._rows(0, None).write.mode("append").parquet(self.path)
 
     def run(self, start_query, flushes: int = 1) -> None:
         """Run ``start_query()`` to the end of the input, then once per marker to close windows."""
@@ -51,11 +51,20 @@ class EndOfInput:
     def signal(self) -> None:
         """Write one more marker; each one is a micro-batch that moves the watermark on."""
         self._n += 1
-        values = {f.name: None for f in self.schema.fields}
-        values[self.ts] = END_TIME + datetime.timedelta(seconds=self._n)
-        values[END_MARKER] = True
-        marker = self.spark.createDataFrame([tuple(values[f.name] for f in self.schema.fields)], self.schema)
-        marker.coalesce(1).write.mode("append").parquet(self.path)
+        self._rows(1, END_TIME + datetime.timedelta(seconds=self._n)).write.mode("append").parquet(self.path)
+
+    def _rows(self, n: int, at: datetime.datetime | None) -> DataFrame:
+        """``n`` control rows (0 or 1) built on the JVM side: NULL fields, the marker time, the flag."""
+        cols = []
+        for f in self.schema.fields:
+            if f.name == self.ts:
+                value = F.lit(at)
+            elif f.name == END_MARKER:
+                value = F.lit(True)
+            else:
+                value = F.lit(None)
+            cols.append(value.cast(f.dataType).alias(f.name))
+        return self.spark.range(n, numPartitions=1).select(*cols)
 
 
 def drop_markers(df: DataFrame, ts: str) -> DataFrame:
