@@ -41,11 +41,9 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
 def read_partitioned(spark: SparkSession, path: str, like: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Read a partitioned table back with the column order of ``like`` and its partition column
     types (partition values are stored as folder names)."""
-    back = spark.read.option("basePath", path).parquet(path)
-    return back.select(*[
-        F.col(f.name).cast(f.dataType).alias(f.name) if f.name in partition_by else F.col(f.name)
-        for f in like.schema.fields
-    ])
+    # The known schema spares a pass over the file footers to infer it.
+    back = spark.read.schema(like.schema).option("basePath", path).parquet(path)
+    return back.select(*like.columns)
 
 
 def write_bucketed(df: DataFrame, name: str, path: str, key: str, buckets: int = 16) -> DataFrame:
