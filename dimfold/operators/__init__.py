@@ -1 +1,5 @@
-"""Parameterised DataFrame -> DataFrame transforms; none collects rows or writes tables."""
+"""Parameterised DataFrame -> DataFrame transforms.
+
+None writes tables or collects rows; the only actions they start are row counts that prove a
+join side small enough to broadcast.
+"""

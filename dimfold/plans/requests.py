@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimfold.session import output_path
+from dimfold.session import configure, output_path
 from dimfold.sources.tables import REQUEST_LOG_SCHEMA, read_table, stream_glob
 from dimfold.streaming import requests as rq
 from dimfold.streaming import sinks
@@ -23,7 +23,7 @@ VALID_COLUMNS = rq.RAW_COLUMNS + ("event_timestamp",)
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    configure(spark)
     return file_stream(spark, stream_glob(root, "request_log"), REQUEST_LOG_SCHEMA)
 
 

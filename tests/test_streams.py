@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -116,13 +117,17 @@ def _check_bounds(out, pdf, keys):
     assert (got.window_end - got.window_start == pd.Timedelta(minutes=5)).all()
 
 
-def test_host_windows_within_bounds(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_host_windows_within_bounds(spark, folder):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     pdf = _file_order(sf001)
     _check_bounds(jobs.host_tumbling_hits(spark, sf001), pdf, ["host"])
     _check_bounds(jobs.host_referrer_tumbling_hits(spark, sf001), pdf, ["host", "referrer"])
 
 
-def test_session_quantiles_rank_within_one_percent(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_session_quantiles_rank_within_one_percent(spark, folder):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     q = {r.host: r for r in jobs.session_length_quantiles(spark, sf001).collect()}
     per_host = jobs.ip_host_sessions(spark, sf001).toPandas().groupby("host").num_events
     for host, values in per_host:
@@ -136,7 +141,9 @@ def test_session_quantiles_rank_within_one_percent(spark, sf001):
             assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
 
 
-def test_approx_visitors_within_error(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_visitors_within_error(spark, folder):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     from dimfold.plans import web
 
     approx = web.host_daily_visitors_approx(spark, sf001)
@@ -149,14 +156,18 @@ def test_approx_visitors_within_error(spark, sf001):
         assert abs(r.approx_visitors - r.visitors) <= max(0.05 * r.visitors, 2)
 
 
-def test_quarantine_plus_valid_is_input(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantine_plus_valid_is_input(spark, folder):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     valid = jobs.request_stream_ingest(spark, sf001).count()
     bad = jobs.request_time_quarantine(spark, sf001)
     assert valid + bad.count() == spark.read.parquet(os.path.join(sf001, "request_log.parquet")).count()
     assert {r.reason for r in bad.select("reason").distinct().collect()} <= {"missing", "unparseable"}
 
 
-def test_published_messages_read_back(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_published_messages_read_back(spark, folder):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     from pyspark.sql import types as T
 
     msgs = jobs.processed_events_publish(spark, sf001)
