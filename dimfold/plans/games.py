@@ -184,3 +184,13 @@ def player_player_edges(spark: SparkSession, root: str) -> DataFrame:
     """Teammate and opponent edges between players who shared a game."""
     d = _details(spark, root).select("game_id", "player_id", "team_id", "pts")
     return graph.cooccurrence_edges(d, "player_id", "game_id", "team_id", "pts")
+
+
+def team_win_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per team and season, the longest run of consecutive wins (decided games, by date then id)."""
+    tg = _team_games(spark, root)
+    out = sequences.longest_streak(
+        tg.withColumn("team_season", F.struct("team_id", "season")), "team_season",
+        ["game_date_est", "game_id"], F.col("won"), "longest_win_streak")
+    return out.select(F.col("team_season.team_id").alias("team_id"),
+                      F.col("team_season.season").cast("int").alias("season"), "longest_win_streak")

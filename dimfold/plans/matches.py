@@ -114,3 +114,15 @@ def layout_size_comparison(spark: SparkSession, root: str) -> DataFrame:
         "web_events": (events, ["event_date"], ["host", "event_time"]),
         "match_details": (details, ["playlist_id"], ["mapid", "match_id"]),
     })
+
+
+def playlist_kill_leaders(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Per playlist, the ``k`` players with the most kills (ties by gamertag)."""
+    from dimfold.operators.analytics import top_per_group
+
+    details = _details(spark, root).select("match_id", "player_gamertag", "player_total_kills")
+    playlists = read_table(spark, root, "matches").select("match_id", "playlist_id")
+    per = details.join(playlists, "match_id").groupBy("playlist_id", "player_gamertag").agg(
+        F.sum(F.col("player_total_kills").cast("long")).alias("total_kills"))
+    top = top_per_group(per, ["playlist_id"], [F.col("total_kills").desc(), F.col("player_gamertag").asc()], k)
+    return top.select("playlist_id", F.col("rank").cast("int").alias("rank"), "player_gamertag", "total_kills")
