@@ -20,7 +20,12 @@ END_TIME = datetime.datetime(9000, 1, 1)
 
 
 class EndOfInput:
-    """A control folder whose marker files close every open window of a replayed stream."""
+    """A control folder whose marker files close every open window of a replayed stream.
+
+    Use it for bounded replays (backfills, tests) only: once a marker has moved the watermark to
+    the far future, every later real row is late, so a stream that has been closed this way must
+    not be continued with new data under the same checkpoint.
+    """
 
     def __init__(self, spark: SparkSession, path: str, like: DataFrame, ts: str):
         self.spark, self.path, self.ts = spark, path, ts
