@@ -370,3 +370,19 @@ def host_activity_daily_upsert(spark: SparkSession, root: str) -> DataFrame:
     merged = hits.join(visitors, ["host", "month_start"], "full")
     return writers.overwrite(merged.select("host", "month_start", "hit_array", "unique_visitors"),
                              output_path(spark, "host_activity_reduced"))
+
+
+def user_browser_datelist_daily_step(spark: SparkSession, root: str) -> DataFrame:
+    """The per-browser date lists advanced by one day: the previous day's snapshot partition plus
+    the last day's events on known devices (a NULL browser type is its own key)."""
+    joined = _browser_events(spark, root)
+    d = last_event_date(web_events(spark, root))
+    previous_day = d - datetime.timedelta(days=1)
+    keys = ["user_id", "browser_type"]
+    path = output_path(spark, "user_browser_datelist")
+    table = writers.write_partitions(
+        activity.datelist_backfill(joined, keys, previous_day, list_name="device_activity_datelist"), path, ["date"])
+    previous = table.filter(F.col("date") == F.lit(previous_day))
+    today = activity.datelist_step(previous, joined, keys, d, list_name="device_activity_datelist")
+    writers.write_partitions(today, path, ["date"])
+    return writers.read_partitioned(spark, path, today, ["date"]).filter(F.col("date") == F.lit(d))
