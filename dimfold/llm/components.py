@@ -36,13 +36,13 @@ def connected_components(edges: DataFrame, source: str, target: str, max_rounds:
     stars = materialize(
         edges.select(F.greatest(source, target).alias("a"), F.least(source, target).alias("b"))
         .filter(F.col(source).isNotNull() & F.col(target).isNotNull()).filter("a > b").distinct(), "edges")
-    mark = None
     for _ in range(max_rounds):
         stars = materialize(_small_star(_large_star(stars)), "edges")
-        now = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == mark:
+        roles = stars.select(F.col("a").alias("node"), F.lit(1).alias("outer")).unionAll(stars.select("b", F.lit(0)))
+        # Settled: every outer node has one edge and is no other node's centre.
+        mixed = roles.groupBy("node").agg(F.sum("outer").alias("edges"), F.min("outer").alias("least"))
+        if mixed.filter("edges > 1 or (edges = 1 and least = 0)").isEmpty():
             break
-        mark = now
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     roots = stars.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))

@@ -40,14 +40,25 @@ def _hash_family(n: int) -> tuple[np.ndarray, np.ndarray]:
     return rng.integers(0, 1 << 31, n, dtype=np.uint32) * np.uint32(2) + np.uint32(1), rng.integers(0, 1 << 32, n, dtype=np.uint32)
 
 
-def signature(shingles: np.ndarray, n: int = BANDS * ROWS) -> np.ndarray:
-    """The least value of each of ``n`` universal hash functions over a non-empty set."""
+def signatures(sets: list[np.ndarray], n: int = BANDS * ROWS) -> np.ndarray:
+    """For each of the non-empty sets, the least value of each of ``n`` universal hash functions."""
+    out = np.empty((len(sets), n), np.uint32)
     factors, shifts = _hash_family(n)
-    x = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(n, 0xFFFFFFFF, np.uint32)
-    for i in range(0, len(x), 2048):
-        np.minimum(least, (x[i:i + 2048, None] * factors + shifts).min(axis=0), out=least)
-    return least
+    begin = 0
+    while begin < len(sets):  # some sets at a time, which stay in the processor's cache
+        end, size = begin, 0
+        while end < len(sets) and (size == 0 or size + len(sets[end]) <= 1 << 15):
+            size += len(sets[end])
+            end += 1
+        x = (np.concatenate(sets[begin:end]) >> np.uint64(32)).astype(np.uint32)
+        starts = np.concatenate([[0], np.cumsum([len(s) for s in sets[begin:end - 1]], dtype=np.int64)])
+        hashed = np.empty_like(x)
+        for i in range(n):
+            np.multiply(x, factors[i], out=hashed)
+            hashed += shifts[i]
+            out[begin:end, i] = np.minimum.reduceat(hashed, starts)
+        begin = end
+    return out
 
 
 def _set_id(shingles: np.ndarray) -> bytes:
@@ -61,16 +72,13 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     salt = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
     weights = np.array([3, 5, 7, 11][:ROWS], np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     for batch in batches:
-        sizes, ids, bands = [], [], []
-        for shingles in shingle_sets(batch.column("text"), WIDTH):
-            sizes.append(len(shingles))
-            if len(shingles):
-                rows = signature(shingles).astype(np.uint64).reshape(BANDS, ROWS)
-                ids.append(_set_id(shingles))
-                bands.append(mix(mix(rows) @ weights + salt).view(np.int64))
-            else:
-                ids.append(None)
-                bands.append(None)
+        sets = list(shingle_sets(batch.column("text"), WIDTH))
+        filled = [s for s in sets if len(s)]
+        rows = signatures(filled).astype(np.uint64).reshape(-1, BANDS, ROWS)
+        keys = iter((mix(mix(rows) @ weights + salt)).view(np.int64))
+        sizes = [len(s) for s in sets]
+        ids = [_set_id(s) if len(s) else None for s in sets]
+        bands = [next(keys) if len(s) else None for s in sets]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], names)
 
@@ -89,9 +97,9 @@ def spanning_links(ids: list[int], sets: list[np.ndarray]) -> Iterator[tuple[int
     """Links that connect all members whose sets overlap enough, directly or through others."""
     part, whole = SIMILARITY
     share = part / whole
-    signatures = np.array([signature(s) for s in sets])
+    marks = signatures(sets)
     sizes = np.array([len(s) for s in sets])
-    least = share - SLACK * (share * (1 - share) / signatures.shape[1]) ** 0.5
+    least = share - SLACK * (share * (1 - share) / marks.shape[1]) ** 0.5
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     members = [codes[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
@@ -104,7 +112,7 @@ def spanning_links(ids: list[int], sets: list[np.ndarray]) -> Iterator[tuple[int
         x = reached.pop()
         if not len(rest):
             break
-        alike = ((signatures[rest] == signatures[x]).mean(axis=1) >= least)
+        alike = ((marks[rest] == marks[x]).mean(axis=1) >= least)
         alike &= whole * np.minimum(sizes[rest], sizes[x]) >= part * np.maximum(sizes[rest], sizes[x])
         at = np.flatnonzero(alike)
         if not len(at):

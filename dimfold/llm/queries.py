@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimfold.llm import mixing, near_duplicates, packing, secret_scan, toxicity
+from dimfold.llm import binary_codes, inner_products, language_id, mixing, near_duplicates, packing, secret_scan, toxicity
+from dimfold.llm import personal_data as pii
+from dimfold.llm import repeated_passages as repeats
 from dimfold.llm.tables import materialize, read
 
 TOKENIZER = "word_bpe_49k.json"
@@ -70,20 +72,32 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_inner_products(spark: SparkSession, root: str) -> DataFrame:
-    raise NotImplementedError
+    """The five highest integer inner products of every fiftieth embedding with all others."""
+    return inner_products.top_inner_products(read(spark, root, "embeddings"))
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    raise NotImplementedError
+    """How much of every document repeats passages of earlier ones, and a checksum of the rest."""
+    left = repeats.remove_repeats(read(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def languages(spark: SparkSession, root: str) -> DataFrame:
-    raise NotImplementedError
+    """The language of every document, by a model that learned from four fifths of them."""
+    docs = read(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False))
+    model = language_id.fit(docs.filter(~held_out))
+    return language_id.languages(docs.drop("lang"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
-    raise NotImplementedError
+    """Personal data in every document: counts of the fixed formats, their checksum, and all spans."""
+    found = pii.personal_data(read(spark, root, "documents"))
+    fixed = F.filter("spans", lambda s: s["kind"].isin(*pii.KINDS))
+    counts = [F.size(F.array_remove(F.transform("spans", lambda s: s["kind"] == F.lit(k)), False)).cast("long").alias(f"n_{k}") for k in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(pii.listed(fixed), 256).alias("base_sha256"), pii.listed(F.col("spans")).alias("spans"))
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
-    raise NotImplementedError
+    """The five nearest found, by cosine, of every fiftieth embedding among all others."""
+    return binary_codes.nearest(read(spark, root, "embeddings"))
