@@ -103,7 +103,8 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
         rolled = mix(rolled)
         for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
             if b - a >= width:
-                yield np.unique(rolled[a:b - width + 1])
+                own = np.sort(rolled[a:b - width + 1])
+                yield own[np.concatenate([[True], own[1:] != own[:-1]])]
             elif b > a:
                 yield mix((hashes[a:b] * factors[:b - a]).sum(keepdims=True) + np.uint64(b - a))
             else:
