@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimfold.llm.tables import materialize
+
 #: No source gives more than this many times its own size.
 MOST_COPIES = 3
 #: Slices of the unit interval in which a source's words are summed to find where its sample ends.
@@ -58,7 +60,7 @@ def mix_sources(docs: DataFrame, seed: int = 1) -> DataFrame:
         "size": F.regexp_count(text, F.lit(_WORD)).cast("long"),
         "_uniform": (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) + 0.5) / float(1 << 52),
     }
-    sized = docs.select("source", *[c.alias(name) for name, c in measured.items()])
+    sized = materialize(docs.select("source", *[c.alias(name) for name, c in measured.items()]), "sizes")
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = source_targets(sized.groupBy("_source", "source").agg(F.sum("size").alias("source_size"))).withColumns({
         "_certain": F.floor(share), "_odds": (share - F.floor(share)) / (1 - share + F.floor(share)), "_need": (share - F.floor(share)) * F.col("source_size")})

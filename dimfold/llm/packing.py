@@ -20,7 +20,10 @@ from dimfold.llm.tables import bound_batches
 
 LONGEST = 2048
 _SPACE = re.compile(r"[\x20\x09-\x0D]+")
-_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+#: Words of printable ASCII and Latin letters that have one lower-case form, and their parts.
+_LATIN = re.compile("[\x21-\x7e\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+")
+_LETTERS = "a-z\u00df-\u00f6\u00f8-\u024f"
+_PARTS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[0-9]|[^{_LETTERS}0-9]+")
 
 
 class WordTokenizer:
@@ -33,19 +36,21 @@ class WordTokenizer:
     MOST_WORDS = 600_000
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.words: dict[str, bytes] = {}
 
     def _encode(self, word: str) -> bytes:
         """Ids as unsigned 32-bit integers, little-endian."""
-        if word.isascii() and "<|" not in word:
+        if _LATIN.fullmatch(word) and "<|" not in word:
             parts = _PARTS.findall(word.lower())
             if len(parts) > 1:
                 return b"".join([self.words.get(p) or self._encode(p) for p in parts])
             if parts and parts[0].isalpha():
-                ids = np.array([t.id for t in self.tokenizer.model.tokenize(parts[0])], "<u4").tobytes()
+                part = parts[0] if parts[0].isascii() else self.bytes.pre_tokenize_str(parts[0])[0][0]
+                ids = np.array([t.id for t in self.tokenizer.model.tokenize(part)], "<u4").tobytes()
                 if len(self.words) < self.MOST_WORDS:
                     self.words[parts[0]] = ids
                 return ids
