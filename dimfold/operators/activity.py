@@ -105,7 +105,8 @@ def active_user_counts(events: DataFrame, user: str = "user_id", ts: str = "even
     deltas = days.select(F.inline(F.array(starts, *ends))).groupBy("_day").agg(
         *[F.sum(n).alias(n) for n in names]
     )
-    bounds = days.agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
+    # Days on which only rows without a user arrived count too.
+    bounds = events.agg(F.to_date(F.min(ts)).alias("lo"), F.to_date(F.max(ts)).alias("hi"))
     spine = bounds.select(F.explode(F.sequence("lo", "hi")).alias("date"))
     # One row per calendar day: the running sum is over a tiny, bounded table.
     joined = spine.join(deltas, spine["date"] == deltas["_day"], "left").drop("_day")

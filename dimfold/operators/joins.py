@@ -25,7 +25,7 @@ def join_dimension(
     """Join ``fact`` to ``dim``; broadcast ``dim`` only when it has at most ``max_rows`` rows."""
     if how in ("full", "outer", "full_outer", "right", "right_outer"):
         return fact.join(dim, on, how)
-    small = dim.limit(max_rows + 1).count() <= max_rows
+    small = dim.count() <= max_rows
     return fact.join(F.broadcast(dim) if small else dim, on, how)
 
 

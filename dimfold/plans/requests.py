@@ -62,11 +62,15 @@ def request_time_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return ingest(spark, root)[1]
 
 
-def request_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """Valid requests with redelivered copies dropped; dedup state expires with a 10-minute watermark."""
+def request_stream_dedup(spark: SparkSession, root: str, lateness: str = "3 hours") -> DataFrame:
+    """Valid requests with redelivered copies dropped.
+
+    Dedup state expires with the watermark.  ``lateness`` must exceed the greatest delay of a
+    request, since the stream drops rows that arrive after the watermark has passed them.
+    """
     base = output_path(spark, "request_dedup")
     valid = rq.valid_records(rq.parse_event_time(_raw(spark, root)))
-    deduped = valid.withWatermark("event_timestamp", "10 minutes").dropDuplicatesWithinWatermark()
+    deduped = valid.withWatermark("event_timestamp", lateness).dropDuplicatesWithinWatermark()
     sink = os.path.join(base, "sink")
     sinks.run_available(sinks.start(deduped, os.path.join(base, "_checkpoint"), fmt="parquet", path=sink))
     return spark.read.parquet(sink).select(*VALID_COLUMNS)

@@ -227,3 +227,10 @@ def test_flags_including_today(spark):
     df = spark.createDataFrame([(2**32,)], "bits long")
     row = df.select(*[c.alias(n) for n, c in activity_flags(F.col("bits"), include_today=True).items()]).first()
     assert row.l32 == 1 and row.l7 == 1
+
+
+def test_active_user_counts_cover_days_without_users(spark):
+    events = spark.sql("""select * from values (null, timestamp'2023-01-01 05:00:00'), (7L, timestamp'2023-01-02 06:00:00'),
+                          (null, timestamp'2023-01-04 07:00:00') as t(user_id, event_time)""")
+    out = {str(r.date): r.dau for r in activity.active_user_counts(events).collect()}
+    assert out == {"2023-01-01": 0, "2023-01-02": 1, "2023-01-03": 0, "2023-01-04": 0}
