@@ -115,7 +115,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     bags, known_labels = [], []
     for ids, shares, label in zip(*(rows.column(c) for c in ("ids", "shares", "label"))):
         if ids.as_buffer().size:
-            bags.append((np.frombuffer(ids.as_buffer(), np.int32), np.frombuffer(shares.as_buffer(), np.float16).astype(np.float32)))
+            bags.append((np.frombuffer(ids.as_buffer(), np.int32), np.frombuffer(shares.as_buffer(), np.float16)))
             known_labels.append(label.as_py())
     order = sorted(range(len(bags)), key=lambda i: (known_labels[i], bags[i][0].tobytes()[:64], len(bags[i][0])))
     model = train([bags[i] for i in order], np.array([known_labels[i] for i in order], int))
