@@ -18,11 +18,9 @@ then generated with ``sequence`` and classified from the dates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ACTIVE_STATES = ("New", "Retained", "Resurrected")
-
 
 def _daily_state(active: Column, gap: Column) -> Column:
     return (
@@ -103,26 +101,63 @@ def growth_accounting_step(previous: DataFrame, events: DataFrame, day, user: st
     )
 
 
-def retention_curve(states: DataFrame) -> DataFrame:
-    """Per days since first activity: the share of user-days that are active, and their number."""
-    days = F.datediff(F.col("date"), F.col("first_active_date")).cast("int")
-    is_active = F.col("daily_active_state").isin(*ACTIVE_STATES)
-    return states.groupBy(days.alias("days_since_first_active")).agg(
-        (F.count_if(is_active) / F.count(F.lit(1))).cast("double").alias("pct_active"),
-        F.count(F.lit(1)).alias("num_rows"),
-    )
-
+def retention_curve(active_dates: DataFrame, end_date) -> DataFrame:
+    """Per days since first activity: the share of users active that day, and how many reached it.
 
-def growth_state_counts(states: DataFrame) -> DataFrame:
-    """Users per date, grain (daily / weekly) and state."""
-    stacked = states.select(
-        "date",
-        F.inline(F.array(
-            F.struct(F.lit("daily").alias("grain"), F.col("daily_active_state").alias("state")),
-            F.struct(F.lit("weekly").alias("grain"), F.col("weekly_active_state").alias("state")),
-        )),
+    Active dates are counted by their distance from the first one; how many users reached a
+    distance is a running sum over first dates, so idle days are never generated.
+    """
+    first = F.element_at("active_dates", 1)
+    end = F.lit(end_date).cast("date")
+    active = active_dates.select(F.explode(F.transform("active_dates", lambda x: F.datediff(x, first))).alias("day"))
+    active = active.groupBy("day").agg(F.count(F.lit(1)).alias("active"))
+    spans = active_dates.groupBy(F.datediff(end, first).alias("span")).agg(F.count(F.lit(1)).alias("users"))
+    # From here on there is one row per day of the log at most.
+    spine = spans.agg(F.max("span").alias("longest")).filter("longest >= 0").select(
+        F.explode(F.sequence(F.lit(0), F.col("longest"))).alias("day"))
+    reached = F.sum(F.coalesce("users", F.lit(0))).over(Window.orderBy(F.col("day").desc()))
+    days = spine.join(spans, spine["day"] == spans["span"], "left").select("day", reached.alias("num_rows"))
+    return days.join(active, "day", "left").select(
+        F.col("day").alias("days_since_first_active"),
+        (F.coalesce("active", F.lit(0)) / F.col("num_rows")).cast("double").alias("pct_active"), "num_rows")
+
+
+def growth_state_counts(active_dates: DataFrame, end_date) -> DataFrame:
+    """Users per date, grain (daily / weekly) and state.
+
+    Each active date opens a few spans of days with one state, up to the next active date.  A span
+    adds one user where it starts and takes one away where it ends; running sums of these changes
+    give the counts, so idle days are never generated per user.
+    """
+    end = F.lit(end_date).cast("date")
+    visits = active_dates.select(F.inline(F.transform("active_dates", lambda x, i: F.struct(
+        x.alias("day"), F.get("active_dates", i - 1).alias("before"),
+        F.coalesce(F.get("active_dates", i + 1), F.date_add(end, 1)).alias("until")))))
+    gap = F.datediff("day", "before")
+
+    def span(grain: str, state: Column, start: int, stop: int | None) -> Column:
+        ends = F.col("until") if stop is None else F.least(F.date_add("day", stop), "until")
+        return F.struct(F.lit(grain).alias("grain"), state.alias("state"), F.date_add("day", start).alias("start"), ends.alias("stop"))
+
+    spans = F.array(
+        span("daily", _daily_state(F.lit(True), gap), 0, 1),
+        span("daily", F.lit("Churned"), 1, 2),
+        span("daily", F.lit("Stale"), 2, None),
+        span("weekly", _weekly_state(F.lit(True), gap), 0, 1),
+        span("weekly", F.lit("Retained"), 1, 8),
+        span("weekly", F.lit("Churned"), 8, 9),
+        span("weekly", F.lit("Stale"), 9, None),
     )
-    return stacked.groupBy("date", "grain", "state").agg(F.count(F.lit(1)).alias("num_users"))
+    spans = visits.select(F.inline(F.filter(spans, lambda s: s["start"] < s["stop"])))
+    changes = spans.select("grain", "state", F.inline(F.array(
+        F.struct(F.col("start").alias("date"), F.lit(1).alias("change")),
+        F.struct(F.col("stop").alias("date"), F.lit(-1).alias("change")))))
+    # From here on there is one row per date, grain and state at most.
+    changes = changes.groupBy("grain", "state", "date").agg(F.sum("change").alias("change"))
+    order = Window.partitionBy("grain", "state").orderBy("date")
+    levels = changes.select("grain", "state", "date", F.sum("change").over(order).alias("num_users"),
+                            F.lead("date").over(order).alias("until")).filter("num_users > 0")
+    return levels.select(F.explode(F.sequence("date", F.date_sub("until", 1))).alias("date"), "grain", "state", "num_users")
 
 
 def cohort_retention(active_dates: DataFrame, end_date, user: str = "user_id") -> DataFrame:
@@ -159,8 +194,6 @@ def cohort_retention(active_dates: DataFrame, end_date, user: str = "user_id") -
 
 def state_changes(snapshots: DataFrame, key: str, period: str, active: str = "is_active") -> DataFrame:
     """Label each snapshot with its activity transition from the previous one."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy(key).orderBy(period)
     prev = F.lag(F.col(active)).over(w)
     first = F.row_number().over(w) == 1

@@ -66,10 +66,12 @@ def host_monthly_activity(events: DataFrame, as_of, host: str = "host", user: st
     )
 
 
-def upsert_day(target: DataFrame, day_values: DataFrame, keys: Sequence[str], day, array: str,
-               value: str, month: str = "month_start", fill=0) -> DataFrame:
+def upsert_day(target: DataFrame, day_values: DataFrame, keys: Sequence[str], day, array: str | Sequence[str],
+               value: str | Sequence[str], month: str = "month_start", fill=0) -> DataFrame:
     """Write one day's value into each key's monthly array (insert new keys, replace existing ones).
 
+    ``array`` and ``value`` may name several arrays and their values, all updated in one join.
+
     In the day's month every key of ``target`` or ``day_values`` gets an array of length
     day-of-month: earlier elements kept (padded with ``fill`` when shorter), the day's position
     set to its value (``fill`` if none).  Rows of other months pass unchanged, and re-running a
@@ -80,17 +82,21 @@ def upsert_day(target: DataFrame, day_values: DataFrame, keys: Sequence[str], da
     month_start = F.trunc(d, "month")
     this_month = target.filter(F.col(month) == month_start)
     others = target.filter(~(F.col(month) == month_start))
-    prev = this_month.select(*keys, F.col(array).alias("_prev"))
-    today = day_values.select(*keys, F.col(value).alias("_v"))
+    arrays, values = ([x] if isinstance(x, str) else list(x) for x in (array, value))
+    prev = this_month.select(*keys, *[F.col(a).alias(f"_prev_{a}") for a in arrays])
+    today = day_values.select(*keys, *[F.col(v).alias(f"_day_{a}") for a, v in zip(arrays, values)])
     j = prev.join(today, keys, "full")
-    elem_type = target.schema[array].dataType.elementType
-    f = F.lit(fill).cast(elem_type)
-    kept = F.transform(
-        F.sequence(F.lit(1), F.dayofmonth(d)),
-        lambda i: F.when(i == F.dayofmonth(d), F.coalesce(F.col("_v").cast(elem_type), f))
-        .otherwise(F.coalesce(F.try_element_at(F.col("_prev"), i), f)),
-    )
-    updated = j.select(*keys, month_start.alias(month), kept.alias(array))
+
+    def kept(name: str) -> Column:
+        elem_type = target.schema[name].dataType.elementType
+        f = F.lit(fill).cast(elem_type)
+        return F.transform(
+            F.sequence(F.lit(1), F.dayofmonth(d)),
+            lambda i: F.when(i == F.dayofmonth(d), F.coalesce(F.col(f"_day_{name}").cast(elem_type), f))
+            .otherwise(F.coalesce(F.try_element_at(F.col(f"_prev_{name}"), i), f)),
+        )
+
+    updated = j.select(*keys, month_start.alias(month), *[kept(a).alias(a) for a in arrays])
     return others.unionByName(updated.select(*others.columns))
 
 

@@ -31,20 +31,18 @@ def _players_snapshots(spark: SparkSession, root: str) -> DataFrame:
 def players_cumulative_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Every player snapshot from first season to the last, written partitioned by season."""
     snaps = _players_snapshots(spark, root)
-    return writers.write_partitions(snaps, output_path(spark, "players"), ["current_season"])
+    return writers.write_partitions(snaps, output_path(spark, root, "players"), ["current_season"])
 
 
 def players_cumulative_step(spark: SparkSession, root: str, season: int | None = None) -> DataFrame:
     """Advance the player dimension by one season from the previous season's partition only."""
     seasons = _player_seasons(spark, root)
     s = season if season is not None else scalar(seasons, F.max("season"))
-    table = writers.write_partitions(
-        cumulative.players_backfill(seasons.filter(F.col("season") <= s - 1), s - 1),
-        output_path(spark, "players"), ["current_season"],
-    )
-    previous = table.filter(F.col("current_season") == s - 1)
+    path = output_path(spark, root, "players")
+    history = cumulative.players_backfill(seasons.filter(F.col("season") <= s - 1), s - 1)
+    previous = writers.partition_or_build(history, path, "current_season", s - 1)
     step = cumulative.players_step(previous, seasons, s)
-    return writers.write_partitions(step, output_path(spark, "players_step"), ["current_season"])
+    return writers.write_partitions(step, path, ["current_season"]).filter(F.col("current_season") == s)
 
 
 def _latest_players(spark: SparkSession, root: str) -> DataFrame:
@@ -80,17 +78,17 @@ def players_scd_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 history of each player's tier and activity, written as the history as of the last season."""
     snaps = _players_snapshots(spark, root)
     as_of = scalar(snaps, F.max("current_season"))
-    return writers.overwrite(_players_scd(snaps, as_of), output_path(spark, "players_scd", f"as_of={as_of}"))
+    return writers.overwrite(_players_scd(snaps, as_of), output_path(spark, root, "players_scd", f"as_of={as_of}"))
 
 
 def players_scd_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Extend the history as of the previous season by the last season's snapshot, into a new version."""
     snaps = _players_snapshots(spark, root)
     s = scalar(snaps, F.max("current_season"))
-    history = writers.overwrite(_players_scd(snaps, s - 1), output_path(spark, "players_scd", f"as_of={s - 1}"))
+    history = writers.overwrite(_players_scd(snaps, s - 1), output_path(spark, root, "players_scd", f"as_of={s - 1}"))
     nxt = scd.scd2_incremental(history, snaps, ["player_name"], "current_season", PLAYER_TRACKED, s,
                                "start_season", "end_season", "current_season")
-    return writers.overwrite(nxt.select(*PLAYER_SCD_COLUMNS), output_path(spark, "players_scd", f"as_of={s}"))
+    return writers.overwrite(nxt.select(*PLAYER_SCD_COLUMNS), output_path(spark, root, "players_scd", f"as_of={s}"))
 
 
 # ---------------------------------------------------------------- actors
@@ -106,7 +104,17 @@ def _actors_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def actors_cumulative_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Every actor snapshot from first year to the last, written partitioned by year."""
-    return writers.write_partitions(_actors_snapshots(spark, root), output_path(spark, "actors"), ["year"])
+    return writers.write_partitions(_actors_snapshots(spark, root), output_path(spark, root, "actors"), ["year"])
+
+
+def actors_cumulative_step(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
+    """Advance the actor dimension by one year from the previous year's partition only."""
+    films = _actor_films(spark, root)
+    y = year if year is not None else scalar(films, F.max("year"))
+    path = output_path(spark, root, "actors")
+    history = cumulative.actors_backfill(films.filter(F.col("year") <= y - 1), y - 1)
+    previous = writers.partition_or_build(history, path, "year", y - 1)
+    return writers.write_partitions(cumulative.actors_step(previous, films, y), path, ["year"]).filter(F.col("year") == y)
 
 
 def actor_year_ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -123,17 +131,17 @@ def actors_scd_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 history of each actor's tier and activity up to the last year."""
     snaps = _actors_snapshots(spark, root)
     as_of = scalar(snaps, F.max("year"))
-    return writers.overwrite(_actors_scd(snaps, as_of), output_path(spark, "actors_scd", f"as_of={as_of}"))
+    return writers.overwrite(_actors_scd(snaps, as_of), output_path(spark, root, "actors_scd", f"as_of={as_of}"))
 
 
 def actors_scd_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Extend the actor history as of the previous year by the last year's snapshot, into a new version."""
     snaps = _actors_snapshots(spark, root)
     y = scalar(snaps, F.max("year"))
-    history = writers.overwrite(_actors_scd(snaps, y - 1), output_path(spark, "actors_scd", f"as_of={y - 1}"))
+    history = writers.overwrite(_actors_scd(snaps, y - 1), output_path(spark, root, "actors_scd", f"as_of={y - 1}"))
     nxt = scd.scd2_incremental(history, snaps, ["actorid"], "year", ACTOR_TRACKED, y, "start_year", "end_year",
                                "current_year", carry=["actor"])
-    return writers.overwrite(nxt.select(*ACTOR_SCD_COLUMNS), output_path(spark, "actors_scd", f"as_of={y}"))
+    return writers.overwrite(nxt.select(*ACTOR_SCD_COLUMNS), output_path(spark, root, "actors_scd", f"as_of={y}"))
 
 
 def actor_state_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -29,7 +29,7 @@ def _details(spark: SparkSession, root: str) -> DataFrame:
 
 def game_details_dedup(spark: SparkSession, root: str) -> DataFrame:
     """One box-score row per game, team and player; overwrites the cleaned table."""
-    return writers.overwrite(_details(spark, root), output_path(spark, "game_details"))
+    return writers.overwrite(_details(spark, root), output_path(spark, root, "game_details"))
 
 
 def _player_game_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +59,7 @@ def _player_game_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def game_player_fact(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated box scores joined to their game with home, absence flags and decimal minutes."""
-    return writers.overwrite(_player_game_fact(spark, root), output_path(spark, "fct_game_details"))
+    return writers.overwrite(_player_game_fact(spark, root), output_path(spark, root, "fct_game_details"))
 
 
 def scoring_rollups(spark: SparkSession, root: str) -> DataFrame:
@@ -146,7 +146,7 @@ def team_vertices(spark: SparkSession, root: str) -> DataFrame:
         ("arena", F.col("arena")), ("year_founded", F.col("yearfounded")),
     )
     v = graph.vertices(first, F.col("team_id"), "team", props)
-    return writers.overwrite(v, output_path(spark, "team_vertices"))
+    return writers.overwrite(v, output_path(spark, root, "team_vertices"))
 
 
 def player_vertices(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,7 @@ def bucket_match_tables(spark: SparkSession, root: str, buckets: int = BUCKETS)
             "match_id", "player_gamertag", "medal_id", "classification", "count"),
     }
     return {
-        name: writers.write_bucketed(df, table_name(name), output_path(spark, "bucketed", name), "match_id", buckets)
+        name: writers.write_bucketed(df, table_name(root, name), output_path(spark, root, "bucketed", name), "match_id", buckets)
         for name, df in sources.items()
     }
 

@@ -29,7 +29,7 @@ def constraint_violation_report(spark: SparkSession, root: str, rules: list[Rule
                                 fail_on_not_null: bool = True) -> DataFrame:
     """Write the report (one row per rule) and fail the run when a NOT NULL rule is violated."""
     tables = {name: read_table(spark, root, name) for name in {r.table for r in rules}}
-    report = writers.overwrite(constraint_report(tables, rules), output_path(spark, "constraint_report"))
+    report = writers.overwrite(constraint_report(tables, rules), output_path(spark, root, "constraint_report"))
     if fail_on_not_null:
         raise_on_not_null(report)
     return report

@@ -3,17 +3,22 @@
 Each job runs a checkpointed Structured Streaming query over the files of the raw request
 stream with ``availableNow`` (process what has arrived, then stop); run again, it resumes from
 its checkpoint.  The returned DataFrame is the sink's content read back.
+
+Windows and sessions also emit what is still open at the end of the input, after which their stream
+takes no more rows.  They therefore keep one table per set of input files: a rerun over the same
+files resumes it, and new files start a new one.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimfold.session import configure, output_path
-from dimfold.sources.tables import REQUEST_LOG_SCHEMA, read_table, stream_glob
+from dimfold.sources.tables import REQUEST_LOG_SCHEMA, read_table, stream_glob, table_path
 from dimfold.streaming import requests as rq
 from dimfold.streaming import sinks
 from dimfold.streaming.sources import file_stream
@@ -22,9 +27,19 @@ from dimfold.streaming.windows import EndOfInput, sessions, tumbling_counts
 VALID_COLUMNS = rq.RAW_COLUMNS + ("event_timestamp",)
 
 
-def _raw(spark: SparkSession, root: str) -> DataFrame:
+#: Files that one micro-batch takes from a backlog.
+FILES_PER_BATCH = 1000
+
+
+def _raw(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     configure(spark)
-    return file_stream(spark, stream_glob(root, "request_log"), REQUEST_LOG_SCHEMA)
+    return file_stream(spark, stream_glob(root, "request_log"), REQUEST_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
+
+
+def _closed_stream_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where a stream that ends with its input keeps its table: one place per set of input files."""
+    files = sorted(spark.read.schema(REQUEST_LOG_SCHEMA).parquet(table_path(root, "request_log")).inputFiles())
+    return output_path(spark, root, name, hashlib.sha256("\n".join(files).encode()).hexdigest()[:12])
 
 
 def _read_batches(spark: SparkSession, path: str, columns) -> DataFrame:
@@ -34,7 +49,7 @@ def _read_batches(spark: SparkSession, path: str, columns) -> DataFrame:
 def ingest(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Parse the stream; valid records and quarantined ones go to two tables, each micro-batch
     replacing its own output so a replay after failure never duplicates rows."""
-    base = output_path(spark, "request_ingest")
+    base = output_path(spark, root, "request_ingest")
     valid_path, quarantine_path = os.path.join(base, "valid"), os.path.join(base, "quarantine")
     write_valid, write_bad = sinks.replace_batch(valid_path), sinks.replace_batch(quarantine_path)
 
@@ -62,14 +77,15 @@ def request_time_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return ingest(spark, root)[1]
 
 
-def request_stream_dedup(spark: SparkSession, root: str, lateness: str = "3 hours") -> DataFrame:
+def request_stream_dedup(spark: SparkSession, root: str, lateness: str = "3 hours",
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Valid requests with redelivered copies dropped.
 
     Dedup state expires with the watermark.  ``lateness`` must exceed the greatest delay of a
     request, since the stream drops rows that arrive after the watermark has passed them.
     """
-    base = output_path(spark, "request_dedup")
-    valid = rq.valid_records(rq.parse_event_time(_raw(spark, root)))
+    base = output_path(spark, root, "request_dedup")
+    valid = rq.valid_records(rq.parse_event_time(_raw(spark, root, files_per_batch)))
     deduped = valid.withWatermark("event_timestamp", lateness).dropDuplicatesWithinWatermark()
     sink = os.path.join(base, "sink")
     sinks.run_available(sinks.start(deduped, os.path.join(base, "_checkpoint"), fmt="parquet", path=sink))
@@ -87,7 +103,7 @@ def _processed_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def request_geo_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """Processed events with location JSON, appended to a sink table batch by batch (replay-safe)."""
-    base = output_path(spark, "processed_events")
+    base = output_path(spark, root, "processed_events")
     sink = os.path.join(base, "table")
     q = sinks.start(_processed_stream(spark, root), os.path.join(base, "_checkpoint"), sink=sinks.replace_batch(sink))
     sinks.run_available(q)
@@ -96,7 +112,7 @@ def request_geo_enrichment(spark: SparkSession, root: str) -> DataFrame:
 
 def processed_events_publish(spark: SparkSession, root: str) -> DataFrame:
     """Processed events published as JSON messages to a folder (one message per line)."""
-    base = output_path(spark, "processed_events_topic")
+    base = output_path(spark, root, "processed_events_topic")
     sink = os.path.join(base, "messages")
     msgs = rq.to_message(_processed_stream(spark, root))
     sinks.run_available(sinks.start(msgs, os.path.join(base, "_checkpoint"), fmt="text", path=sink))
@@ -104,7 +120,7 @@ def processed_events_publish(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _windowed(spark: SparkSession, root: str, keys, name: str) -> DataFrame:
-    base = output_path(spark, name)
+    base = _closed_stream_path(spark, root, name)
     valid = rq.valid_records(rq.parse_event_time(_raw(spark, root)))
     end = EndOfInput(spark, os.path.join(base, "_control"), valid, "event_timestamp")
     counts = tumbling_counts(end.attach(valid), "event_timestamp", keys, "5 minutes", "15 seconds")
@@ -128,7 +144,7 @@ def host_referrer_tumbling_hits(spark: SparkSession, root: str) -> DataFrame:
 
 def ip_host_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Sessions per IP and host with a five-minute inactivity gap, exact copies dropped."""
-    base = output_path(spark, "ip_host_sessions")
+    base = _closed_stream_path(spark, root, "ip_host_sessions")
     valid = rq.valid_records(rq.parse_event_time(_raw(spark, root)))
     end = EndOfInput(spark, os.path.join(base, "_control"), valid, "event_timestamp")
     s = sessions(end.attach(valid), "event_timestamp", ["ip", "host"], "5 minutes", "3 hours")

@@ -26,7 +26,7 @@ def web_events_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Drop redelivered copies (all six columns equal, NULL equal to NULL) and overwrite the
     cleaned log, partitioned by event date."""
     clean = distinct_rows(web_events(spark, root)).withColumn("event_date", F.to_date("event_time"))
-    written = writers.write_partitions(clean, output_path(spark, "web_events_clean"), ["event_date"],
+    written = writers.write_partitions(clean, output_path(spark, root, "web_events_clean"), ["event_date"],
                                        ["host", "event_time"])
     return written.select(*EVENT_COLUMNS)
 
@@ -34,7 +34,7 @@ def web_events_dedup(spark: SparkSession, root: str) -> DataFrame:
 def events_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
     """The event log partitioned by UTC event date and clustered by host and time in each partition."""
     events = web_events(spark, root).withColumn("event_date", F.to_date("event_time"))
-    return writers.write_partitions(events, output_path(spark, "web_events_by_date"), ["event_date"],
+    return writers.write_partitions(events, output_path(spark, root, "web_events_by_date"), ["event_date"],
                                     ["host", "event_time"])
 
 
@@ -53,23 +53,23 @@ def _events_as_of(spark: SparkSession, root: str, as_of) -> tuple[DataFrame, obj
 
 # ---------------------------------------------------------------- date lists and bitmasks
 
-def _snapshot(df: DataFrame, name: str, spark: SparkSession) -> DataFrame:
+def _snapshot(df: DataFrame, path: str, day) -> DataFrame:
     """Write a daily snapshot into its ``date`` partition (re-running a day replaces only it)."""
-    return writers.write_partitions(df, output_path(spark, name), ["date"])
+    return writers.write_partitions(df, path, ["date"]).filter(F.col("date") == F.lit(day))
 
 
 def users_cumulated(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per user, every UTC date with a web event, as of the last day in the log."""
     events, d = _events_as_of(spark, root, as_of)
     snap = activity.datelist_backfill(events.filter(F.col("user_id").isNotNull()), ["user_id"], d)
-    return _snapshot(snap, "users_cumulated", spark)
+    return _snapshot(snap, output_path(spark, root, "users_cumulated"), d)
 
 
 def host_datelist(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per host, every UTC date on which it received any traffic."""
     events, d = _events_as_of(spark, root, as_of)
     snap = activity.datelist_backfill(events, ["host"], d, list_name="host_activity_datelist")
-    return _snapshot(snap, "host_datelist", spark)
+    return _snapshot(snap, output_path(spark, root, "host_datelist"), d)
 
 
 def _browser_events(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +83,7 @@ def user_browser_datelist(spark: SparkSession, root: str) -> DataFrame:
     joined = _browser_events(spark, root)
     d = last_event_date(web_events(spark, root))
     snap = activity.datelist_backfill(joined, ["user_id", "browser_type"], d, list_name="device_activity_datelist")
-    return _snapshot(snap, "user_browser_datelist", spark)
+    return _snapshot(snap, output_path(spark, root, "user_browser_datelist"), d)
 
 
 def user_browser_datelist_map(spark: SparkSession, root: str) -> DataFrame:
@@ -121,26 +121,25 @@ def daily_active_user_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- growth accounting
 
-def _growth_states(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    events, d = _events_as_of(spark, root, as_of)
-    return growth.growth_accounting_backfill(growth.user_active_dates(events), d)
-
-
 def user_growth_accounting(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Daily and weekly lifecycle state of every user on every day since first activity,
     written one partition per date."""
-    states = _growth_states(spark, root, as_of)
-    return writers.write_partitions(states, output_path(spark, "user_growth_accounting"), ["date"])
+    events, d = _events_as_of(spark, root, as_of)
+    states = growth.growth_accounting_backfill(growth.user_active_dates(events), d)
+    table = writers.write_partitions(states, output_path(spark, root, "user_growth_accounting"), ["date"])
+    return table.filter(F.col("date") <= F.lit(d))
 
 
 def retention_curve(spark: SparkSession, root: str) -> DataFrame:
     """Share of active user-days per number of days since first activity (the J-curve)."""
-    return growth.retention_curve(_growth_states(spark, root))
+    events, d = _events_as_of(spark, root, None)
+    return growth.retention_curve(growth.user_active_dates(events), d)
 
 
 def growth_state_counts(spark: SparkSession, root: str) -> DataFrame:
     """Users in each daily and weekly lifecycle state per date."""
-    return growth.growth_state_counts(_growth_states(spark, root))
+    events, d = _events_as_of(spark, root, None)
+    return growth.growth_state_counts(growth.user_active_dates(events), d)
 
 
 def cohort_retention(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -168,22 +167,34 @@ def user_monthly_hit_array(spark: SparkSession, root: str, as_of=None) -> DataFr
     return _as_metric_array(_user_month_arrays(events, d, "zero"))
 
 
+def _upsert_month(history: DataFrame, day_values: DataFrame, path: str, d, keys, arrays, values) -> DataFrame:
+    """Write day ``d`` into the monthly arrays at ``path`` and return all months as of that day.
+
+    The table keeps each month as of its last loaded day (``loaded``).  A day reads the month as of
+    the day before and writes it anew, so other months' files stay as they are and a rerun
+    replaces only its own version.  ``history`` is computed only if the day before is missing.
+    """
+    day = F.lit(d).cast("date")
+    loaded = F.least(F.last_day("month_start"), F.date_sub(day, 1))
+    previous = writers.partition_or_build(history.withColumn("loaded", loaded), path, "loaded", d - datetime.timedelta(days=1))
+    month = previous.filter(F.col("month_start") == F.trunc(day, "month")).drop("loaded")
+    updated = reduced.upsert_day(month, day_values, keys, d, arrays, values).withColumn("loaded", day)
+    table = writers.write_partitions(updated.select(*previous.columns), path, ["loaded"])
+    return table.filter(F.col("loaded") == F.least(F.last_day("month_start"), day)).drop("loaded")
+
+
 def user_hit_array_daily_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the last day's per-user counts into the monthly arrays built from earlier days;
-    the new table version is written to a new location."""
+    """Upsert the last day's per-user counts into the monthly arrays as of the day before."""
     events = web_events(spark, root)
     d = last_event_date(events)
-    previous_day = d - datetime.timedelta(days=1)
-    target = _as_metric_array(_user_month_arrays(events, previous_day, "zero"))
-    target = writers.overwrite(target, output_path(spark, "user_monthly_hit_array"))
+    history = _as_metric_array(_user_month_arrays(events, d - datetime.timedelta(days=1), "zero"))
     day_counts = (
         events.filter(F.col("user_id").isNotNull() & (F.to_date("event_time") == F.lit(d)))
         .groupBy("user_id").agg(F.count(F.lit(1)).alias("hits"))
         .withColumn("metric_name", F.lit("site_hits"))
     )
-    merged = reduced.upsert_day(target, day_counts, ["user_id", "metric_name"], d, "metric_array", "hits")
-    return writers.overwrite(merged.select("user_id", "month_start", "metric_name", "metric_array"),
-                             output_path(spark, "user_monthly_hit_array"))
+    return _upsert_month(history, day_counts, output_path(spark, root, "user_hit_arrays"), d,
+                         ["user_id", "metric_name"], ["metric_array"], ["hits"])
 
 
 def monthly_user_site_hits(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -192,7 +203,7 @@ def monthly_user_site_hits(spark: SparkSession, root: str, as_of=None) -> DataFr
     arrays = _user_month_arrays(events, d, "null").select(
         "user_id", F.col("daily").alias("hit_array"), "month_start", "first_found_date", "date_partition"
     )
-    return writers.write_partitions(arrays, output_path(spark, "monthly_user_site_hits"), ["date_partition"])
+    return writers.write_partitions(arrays, output_path(spark, root, "monthly_user_site_hits"), ["date_partition"])
 
 
 def host_activity_reduced(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -296,9 +307,9 @@ def device_reports(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     """Compute the user-device summary once, write both reports from it, then release it."""
     summary = user_device_summary(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        per_user = writers.overwrite(devices_per_user_from(summary), output_path(spark, "devices_per_user"))
+        per_user = writers.overwrite(devices_per_user_from(summary), output_path(spark, root, "devices_per_user"))
         per_device = writers.overwrite(users_per_device_from(summary, devices(spark, root)),
-                                       output_path(spark, "users_per_device"))
+                                       output_path(spark, root, "users_per_device"))
     finally:
         summary.unpersist()
     return per_user, per_device
@@ -332,12 +343,9 @@ def users_cumulated_daily_step(spark: SparkSession, root: str) -> DataFrame:
     d = last_event_date(events)
     previous_day = d - datetime.timedelta(days=1)
     users = events.filter(F.col("user_id").isNotNull())
-    path = output_path(spark, "users_cumulated")
-    table = writers.write_partitions(activity.datelist_backfill(users, ["user_id"], previous_day), path, ["date"])
-    previous = table.filter(F.col("date") == F.lit(previous_day))
-    today = activity.datelist_step(previous, users, ["user_id"], d)
-    writers.write_partitions(today, path, ["date"])
-    return writers.read_partitioned(spark, path, today, ["date"]).filter(F.col("date") == F.lit(d))
+    path = output_path(spark, root, "users_cumulated")
+    previous = writers.partition_or_build(activity.datelist_backfill(users, ["user_id"], previous_day), path, "date", previous_day)
+    return _snapshot(activity.datelist_step(previous, users, ["user_id"], d), path, d)
 
 
 def user_growth_daily_step(spark: SparkSession, root: str) -> DataFrame:
@@ -346,30 +354,23 @@ def user_growth_daily_step(spark: SparkSession, root: str) -> DataFrame:
     events = web_events(spark, root)
     d = last_event_date(events)
     previous_day = d - datetime.timedelta(days=1)
-    path = output_path(spark, "user_growth_accounting")
+    path = output_path(spark, root, "user_growth_accounting")
     states = growth.growth_accounting_backfill(growth.user_active_dates(
         events.filter(F.to_date("event_time") <= F.lit(previous_day))), previous_day)
-    table = writers.write_partitions(states, path, ["date"])
-    today = growth.growth_accounting_step(table.filter(F.col("date") == F.lit(previous_day)), events, d)
-    writers.write_partitions(today, path, ["date"])
-    return writers.read_partitioned(spark, path, today, ["date"]).filter(F.col("date") == F.lit(d))
+    previous = writers.partition_or_build(states, path, "date", previous_day)
+    return _snapshot(growth.growth_accounting_step(previous, events, d), path, d)
 
 
 def host_activity_daily_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the last day's hits and distinct visitors into the per-host monthly arrays built
-    from the earlier days; the new version goes to a new location."""
+    """Upsert the last day's hits and distinct visitors into the per-host monthly arrays as of the
+    day before."""
     events = web_events(spark, root)
     d = last_event_date(events)
-    target = writers.overwrite(reduced.host_monthly_activity(events, d - datetime.timedelta(days=1)),
-                               output_path(spark, "host_activity_reduced"))
+    history = reduced.host_monthly_activity(events, d - datetime.timedelta(days=1))
     day = events.filter(F.to_date("event_time") == F.lit(d)).groupBy("host").agg(
         F.count(F.lit(1)).alias("hits"), F.count_distinct("user_id").alias("visitors"))
-    hits = reduced.upsert_day(target.select("host", "month_start", "hit_array"), day, ["host"], d, "hit_array", "hits")
-    visitors = reduced.upsert_day(target.select("host", "month_start", "unique_visitors"), day, ["host"], d,
-                                  "unique_visitors", "visitors")
-    merged = hits.join(visitors, ["host", "month_start"], "full")
-    return writers.overwrite(merged.select("host", "month_start", "hit_array", "unique_visitors"),
-                             output_path(spark, "host_activity_reduced"))
+    return _upsert_month(history, day, output_path(spark, root, "host_activity_arrays"), d, ["host"],
+                         ["hit_array", "unique_visitors"], ["hits", "visitors"])
 
 
 def user_browser_datelist_daily_step(spark: SparkSession, root: str) -> DataFrame:
@@ -379,10 +380,7 @@ def user_browser_datelist_daily_step(spark: SparkSession, root: str) -> DataFram
     d = last_event_date(web_events(spark, root))
     previous_day = d - datetime.timedelta(days=1)
     keys = ["user_id", "browser_type"]
-    path = output_path(spark, "user_browser_datelist")
-    table = writers.write_partitions(
-        activity.datelist_backfill(joined, keys, previous_day, list_name="device_activity_datelist"), path, ["date"])
-    previous = table.filter(F.col("date") == F.lit(previous_day))
-    today = activity.datelist_step(previous, joined, keys, d, list_name="device_activity_datelist")
-    writers.write_partitions(today, path, ["date"])
-    return writers.read_partitioned(spark, path, today, ["date"]).filter(F.col("date") == F.lit(d))
+    path = output_path(spark, root, "user_browser_datelist")
+    history = activity.datelist_backfill(joined, keys, previous_day, list_name="device_activity_datelist")
+    previous = writers.partition_or_build(history, path, "date", previous_day)
+    return _snapshot(activity.datelist_step(previous, joined, keys, d, list_name="device_activity_datelist"), path, d)

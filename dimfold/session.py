@@ -8,6 +8,7 @@ and registered as the checkpoint folder; on a cluster the setting is required.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -57,14 +58,26 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def output_path(spark: SparkSession, *parts: str) -> str:
-    """A fresh, unique location for one run of a job: ``<root>/dimfold/<parts>/<run id>``."""
+def _input_key(root: str) -> str:
+    return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+
+
+def output_path(spark: SparkSession, root: str, *parts: str) -> str:
+    """The lasting location of a job's table or checkpoint for the raw tables under ``root``.
+
+    A rerun finds what the last run left: it replaces the same partitions, or resumes the stream.
+    """
     base = shared_root(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
-    return os.path.join(base, "dimfold", *parts, uuid.uuid4().hex)
+    return os.path.join(base, "dimfold", _input_key(root), *parts)
+
+
+def new_path(spark: SparkSession, *parts: str) -> str:
+    """A location no other run uses, for copies that are only measured."""
+    return output_path(spark, uuid.uuid4().hex, *parts)
 
 
-def table_name(*parts: str) -> str:
-    """A unique catalog table name for one run of a job."""
-    return "_".join(("dimfold",) + parts + (uuid.uuid4().hex[:12],))
+def table_name(root: str, *parts: str) -> str:
+    """The catalog name of a job's table for the raw tables under ``root``."""
+    return "_".join(("dimfold", _input_key(root)) + parts)

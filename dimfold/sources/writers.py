@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +47,27 @@ def read_partitioned(spark: SparkSession, path: str, like: DataFrame, partition_
     return back.select(*like.columns)
 
 
+def has_partition(spark: SparkSession, path: str, column: str, value) -> bool:
+    """Whether the table at ``path`` has a partition for ``value``."""
+    try:
+        spark.read.schema("_any int").parquet(f"{path}/{column}={value}")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
+def partition_or_build(history: DataFrame, path: str, column: str, value) -> DataFrame:
+    """The partition ``value`` of the table at ``path``, for a step that continues from it.
+
+    Only when that partition is missing is ``history`` computed and written to the table.
+    """
+    if not has_partition(history.sparkSession, path, column, value):
+        write_partitions(history, path, [column])
+    return read_partitioned(history.sparkSession, path, history, [column]).filter(F.col(column) == F.lit(value))
+
+
 def write_bucketed(df: DataFrame, name: str, path: str, key: str, buckets: int = 16) -> DataFrame:
     """Save ``df`` as a catalog table hash-bucketed and sorted on ``key`` and return it.
 

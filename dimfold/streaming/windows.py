@@ -45,10 +45,15 @@ class EndOfInput:
         self._rows(0, None).write.mode("append").parquet(self.path)
 
     def run(self, start_query, flushes: int = 1) -> None:
-        """Run ``start_query()`` to the end of the input, then once per marker to close windows."""
+        """Run ``start_query()`` to the end of the input, then once per marker to close windows.
+
+        A stream that an earlier run has closed gets no further markers.
+        """
         from dimfold.streaming.sinks import run_available
 
         run_available(start_query())
+        if not self.spark.read.schema(self.schema).parquet(self.path).isEmpty():
+            return
         for _ in range(flushes):
             self.signal()
             run_available(start_query())
