@@ -26,9 +26,12 @@ from pyspark.sql import functions as F
 from dimfold.llm.tables import bound_batches, materialize
 from dimfold.llm.words import mix, portions, utf8
 
-LENGTH, GRAM = 50, 16
-#: Bytes of text that one part of the work stands for.
-PART = 12 << 20
+LENGTH = 50
+#: Hashes of single bytes are combined at these distances, one after the other, into hashes of ``GRAM`` bytes.
+DISTANCES = (1, 2, 4, 8, 8)
+GRAM = 1 + sum(DISTANCES)
+#: Bytes of text that one part of the work stands for, and that are hashed or compared at once.
+PART, STRETCH = 12 << 20, 1 << 20
 _INDEX = np.uint64((1 << 26) - 1)
 
 
@@ -39,7 +42,7 @@ def anchored(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
     if len(data) < LENGTH:
         return none
     grams = data.astype(np.uint64)
-    for step in (1, 2, 4, 8):
+    for step in DISTANCES:
         grams = grams[:-step] * np.uint64(0x9E3779B97F4A7C15 + 2 * step) + mix(grams[step:])
     hashes = mix(grams)
     least = (hashes & ~_INDEX) | np.arange(len(hashes), dtype=np.uint64)  # ties: the first
@@ -58,6 +61,22 @@ def anchored(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
     return text[new], starts[new], starts[last], hashes[anchors[new]]
 
 
+def anchored_texts(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``anchored`` for texts of any number and length; starts count from the beginning of ``data``."""
+    found = [anchored(data[:0], at[:1])]
+    for i, j in portions(at, STRETCH):
+        for begin in range(at[i], max(at[i] + 1, at[j] - LENGTH + 1), STRETCH):  # a long text in overlapping stretches
+            end = min(at[j], begin + STRETCH + LENGTH - 1)
+            text, low, high, hashes = anchored(data[begin:end], np.clip(at[i:j + 1], begin, end) - begin)
+            found.append((text + i, low + begin, high + begin, hashes))
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def _each_from(begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from every ``begins`` on, as many as ``lengths`` says, in one array."""
+    return np.repeat(begins - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
 def _pack(part: np.ndarray, parts: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     """One row for each part, with its share of every column as bytes."""
     order = np.argsort(part, kind="stable")
@@ -74,6 +93,11 @@ def _joined(table: pa.Table, name: str, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
 
+def _place(key: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """One number for an anchor in a text; if two ever agree, a text is looked at in vain."""
+    return mix(key.astype(np.uint64)) + anchor
+
+
 def _shared_anchors(table: pa.Table, parts: int) -> pa.RecordBatch:
     """Of one part's anchors, those in two documents or more, by the part of their texts."""
     counts = _joined(table, "count", "<u4")
@@ -98,39 +122,49 @@ def refine(data: np.ndarray) -> np.ndarray:
     return buckets
 
 
-def _repeats(table: pa.Table, parts: int) -> pa.RecordBatch:
-    """Byte ranges to remove, from the texts around one part's anchors."""
-    doc, key, start = (_joined(table, c, k) for c, k in (("doc_id", "<i8"), ("key", "<i8"), ("start", "<i4")))
-    strings = _joined(table, "strings", "u1").astype(np.int64)
-    data = _joined(table, "around", "u1")
-    begins = np.concatenate([[0], np.cumsum(strings + LENGTH - 1)])
+def _earlier(doc: np.ndarray, strings: np.ndarray, around: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Runs of strings that an earlier document has too: which of ``around``, first and last string."""
     # Equal surroundings need one look; the earliest document stands for them.
     copies: dict[bytes, int] = {}
-    raw = data.tobytes()
-    kind = np.array([copies.setdefault(raw[a:b], len(copies)) for a, b in zip(begins[:-1].tolist(), begins[1:].tolist())])
+    kind = np.array([copies.setdefault(text, len(copies)) for text in around])
     first = np.full(len(copies), np.iinfo(np.int64).max)
     np.minimum.at(first, kind, doc)
-    data = np.frombuffer(b"".join(copies), np.uint8)
     sizes = np.array([len(c) for c in copies])
-    ends = np.cumsum(sizes)
     counts = sizes - LENGTH + 1
-    offset = np.cumsum(counts) - counts
-    place = np.arange(counts.sum()) + np.repeat(ends - sizes - offset, counts)
-    bucket = refine(data)[place]
+    bucket = refine(np.frombuffer(b"".join(copies), np.uint8))[_each_from(np.cumsum(sizes) - sizes, counts)]
     earliest = np.full(bucket.max() + 1, np.iinfo(np.int64).max)
     np.minimum.at(earliest, bucket, np.repeat(first, counts))
-    least = earliest[bucket]
-    # Back to every occurrence: its strings that an earlier document has, as ranges.
-    where = np.arange(strings.sum()) + np.repeat(offset[kind] - (np.cumsum(strings) - strings), strings)
+    # Back to every occurrence.
+    least = earliest[bucket][_each_from((np.cumsum(counts) - counts)[kind], strings)]
     owner = np.repeat(np.arange(len(doc)), strings)
-    position = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings) + start[owner]
-    gone = np.flatnonzero(least[where] < doc[owner])
-    if not len(gone):
-        return _pack(np.zeros(0, np.int64), parts, {"key": gone, "from": gone, "to": gone})
-    new = np.concatenate([[True], (np.diff(gone) != 1) | (np.diff(owner[gone]) != 0)])
-    begin, end = gone[new], gone[np.append(new[1:], True)]
-    return _pack(key[owner[begin]] % parts, parts, {
-        "key": key[owner[begin]], "from": position[begin].astype("<i4"), "to": (position[end] + LENGTH).astype("<i4")})
+    gone = np.flatnonzero(least < doc[owner])
+    new = np.concatenate([[True], (np.diff(gone) != 1) | (np.diff(owner[gone]) != 0)])[:len(gone)]
+    begin, end = gone[new], gone[np.append(new[1:], True)[:len(gone)]]
+    before = (np.cumsum(strings) - strings)[owner[begin]]
+    return owner[begin], begin - before, end - before
+
+
+def _repeats(table: pa.Table, parts: int) -> pa.RecordBatch:
+    """Byte ranges to remove, from the texts around one part's anchors."""
+    doc, key, start, anchor = (_joined(table, c, k) for c, k in (("doc_id", "<i8"), ("key", "<i8"), ("start", "<i4"), ("anchor", "<u4")))
+    strings = _joined(table, "strings", "u1").astype(np.int64)
+    data = b"".join(table.column("around").to_pylist())
+    sizes = strings + LENGTH - 1
+    begins = np.cumsum(sizes) - sizes
+    # Equal strings have equal anchors, so blocks of whole anchors are compared one after the other.
+    order = np.argsort(anchor, kind="stable")
+    new = np.flatnonzero(np.concatenate([[True], np.diff(anchor[order]) != 0]))
+    block = (np.cumsum(sizes[order]) - sizes[order])[new] // STRETCH
+    bounds = np.append(new[np.concatenate([[True], np.diff(block) != 0])], len(order))
+    found = []
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        mine = order[a:b]
+        around = [data[x:y] for x, y in zip(begins[mine].tolist(), (begins + sizes)[mine].tolist())]
+        run, low, high = _earlier(doc[mine], strings[mine], around)
+        run = mine[run]
+        found.append((key[run], start[run] + low, start[run] + high + LENGTH))
+    keys, low, high = (np.concatenate(column) for column in zip(*found))
+    return _pack(keys % parts, parts, {"key": keys, "from": low.astype("<i4"), "to": high.astype("<i4")})
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -153,10 +187,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             data, at = utf8(batch.column("text"))
             ids, keys = (batch.column(c).to_numpy() for c in ("doc_id", "key"))
             for i, j in portions(at, 8 << 20):
-                found = [anchored(data[at[a]:at[b]], at[a:b + 1] - at[a]) for a, b in ((a + i, b + i) for a, b in portions(at[i:j + 1]))]
-                firsts = [a + i for a, _ in portions(at[i:j + 1])]
-                owner = np.concatenate([f[0] + a for f, a in zip(found, firsts)])
-                hashes = np.concatenate([f[3] for f in found])
+                owner, _, _, hashes = anchored_texts(data[at[i]:at[j]], at[i:j + 1] - at[i])
+                owner = owner + i
                 part, anchor = (hashes >> np.uint64(32)).astype(np.int64) % parts, hashes.astype(np.uint32)
                 # By part and document, each anchor once; documents are listed with their counts.
                 order = np.lexsort((anchor, owner, part))
@@ -168,31 +200,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 yield runs.append_column("anchor", _pack(part, parts, {"anchor": anchor}).column("anchor"))
 
     def around(bucket: pa.Table, shared: pa.Table) -> pa.Table:
-        wanted = np.unique(np.stack([_joined(shared, "key", "<i8"), _joined(shared, "anchor", "<u4").astype(np.int64)], 1), axis=0) if shared.num_rows else np.zeros((0, 2), np.int64)
-        out: dict[str, list] = {c: [] for c in ("part", "doc_id", "key", "start", "strings", "around")}
-        for batch in bucket.to_batches():
-            data, at = utf8(batch.column("text"))
-            ids, keys = (batch.column(c).to_numpy() for c in ("doc_id", "key"))
-            for i in np.flatnonzero(np.isin(keys, wanted[:, 0])):
-                own = data[at[i]:at[i + 1]]
-                anchors_ = wanted[np.searchsorted(wanted[:, 0], keys[i]):np.searchsorted(wanted[:, 0], keys[i], "right"), 1]
-                for a in range(0, max(1, len(own) - LENGTH + 1), 1 << 22):  # long texts in overlapping stretches
-                    stretch = own[a:a + (1 << 22) + LENGTH - 1]
-                    _, low, high, hashes = anchored(stretch, np.array([0, len(stretch)]))
-                    hit = np.isin(hashes.astype(np.uint32), anchors_)
-                    for x, y, h in zip(low[hit].tolist(), high[hit].tolist(), hashes[hit].tolist()):
-                        out["part"].append((h >> 32) % parts)
-                        out["start"].append(x + a)
-                        out["strings"].append(y - x + 1)
-                        out["around"].append(stretch[x:y + LENGTH].tobytes())
-                    out["doc_id"] += [ids[i]] * int(hit.sum())
-                    out["key"] += [keys[i]] * int(hit.sum())
-        part = np.array(out["part"], np.int64)
-        packed = _pack(part, parts, {"doc_id": np.array(out["doc_id"], "<i8"), "key": np.array(out["key"], "<i8"),
-                                     "start": np.array(out["start"], "<i4"), "strings": np.array(out["strings"], "u1")})
+        data, at = utf8(bucket.column("text").cast(pa.large_string()).combine_chunks())
+        ids, keys = (bucket.column(c).to_numpy() for c in ("doc_id", "key"))
+        wanted = _place(_joined(shared, "key", "<i8"), _joined(shared, "anchor", "<u4"))
+        text, low, high, hashes = anchored_texts(data, at)
+        hit = np.isin(_place(keys[text], hashes.astype(np.uint32)), wanted)
+        text, low, high, hashes = text[hit], low[hit], high[hit], hashes[hit]
+        part, strings = (hashes >> np.uint64(32)).astype(np.int64) % parts, high - low + 1
+        packed = _pack(part, parts, {
+            "doc_id": ids[text], "key": keys[text], "start": (low - at[text]).astype("<i4"), "strings": strings.astype("u1"),
+            "anchor": hashes.astype("<u4")})
         order = np.argsort(part, kind="stable")
         bounds = np.searchsorted(part[order], np.append(packed.column("part").to_numpy(), parts))
-        pieces = [b"".join([out["around"][i] for i in order[a:b]]) for a, b in zip(bounds[:-1], bounds[1:])]
+        pieces = [data[_each_from(low[mine], strings[mine] + LENGTH - 1)].tobytes()
+                  for mine in (order[a:b] for a, b in zip(bounds[:-1], bounds[1:]))]
         return pa.Table.from_batches([packed.append_column("around", pa.array(pieces, pa.binary()))])
 
     def cut(bucket: pa.Table, ranges: pa.Table) -> pa.Table:
@@ -220,7 +241,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared = places.groupBy("part").applyInArrow(each(_shared_anchors), "part long, key binary, anchor binary")
     buckets = texts.withColumn("part", F.col("key") % parts)
     contexts = buckets.filter("doc_id is not null").groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(
-        around, "part long, doc_id binary, key binary, start binary, strings binary, around binary")
+        around, "part long, doc_id binary, key binary, start binary, strings binary, anchor binary, around binary")
     ranges = materialize(contexts.groupBy("part").applyInArrow(each(_repeats), "part long, key binary, from binary, to binary"), "ranges")
     return buckets.groupBy("part").cogroup(ranges.groupBy("part")).applyInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

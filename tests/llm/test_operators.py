@@ -87,6 +87,18 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: 0 for i in range(41)} | {100: 100, 101: 100, 102: 100}
 
 
+def test_long_texts_have_the_same_anchors_in_stretches(monkeypatch):
+    data = np.random.default_rng(3).integers(97, 123, 5000).astype(np.uint8)
+    at = np.array([0, 30, 30, 4000, 4200, 5000])
+
+    def each(found):
+        return {(t, s, h) for t, low, high, h in zip(*(c.tolist() for c in found)) for s in range(low, high + 1)}
+
+    whole = each(repeated_passages.anchored(data, at))
+    monkeypatch.setattr(repeated_passages, "STRETCH", 300)
+    assert each(repeated_passages.anchored_texts(data, at)) == whole and len(whole) == 5000 - 30 - 3 * 49
+
+
 def test_repeats_equal_brute_force(docs, rows, empty):
     texts = sorted({(i, (t or "").encode()) for i, t, *_ in rows if i is not None})
     first: dict[bytes, int] = {}
