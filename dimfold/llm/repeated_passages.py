@@ -23,15 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimfold.llm.tables import bound_batches, materialize
+from dimfold.llm.tables import bound_batches
 from dimfold.llm.words import mix, portions, utf8
 
 LENGTH = 50
 #: Hashes of single bytes are combined at these distances, one after the other, into hashes of ``GRAM`` bytes.
 DISTANCES = (1, 2, 4, 8, 8)
 GRAM = 1 + sum(DISTANCES)
-#: Bytes of text that one part of the work stands for, and that are hashed or compared at once.
-PART, STRETCH = 12 << 20, 1 << 20
+#: Bytes of text that one part of the work stands for, and that are hashed or compared at once (small
+#: enough for a processor's cache).
+PART, STRETCH = 12 << 20, 1 << 17
 _INDEX = np.uint64((1 << 26) - 1)
 
 
@@ -148,7 +149,7 @@ def _repeats(table: pa.Table, parts: int) -> pa.RecordBatch:
     """Byte ranges to remove, from the texts around one part's anchors."""
     doc, key, start, anchor = (_joined(table, c, k) for c, k in (("doc_id", "<i8"), ("key", "<i8"), ("start", "<i4"), ("anchor", "<u4")))
     strings = _joined(table, "strings", "u1").astype(np.int64)
-    data = b"".join(table.column("around").to_pylist())
+    data = b"".join(pa.input_stream(pa.py_buffer(piece), compression="zstd").read() for piece in table.column("around").to_pylist())
     sizes = strings + LENGTH - 1
     begins = np.cumsum(sizes) - sizes
     # Equal strings have equal anchors, so blocks of whole anchors are compared one after the other.
@@ -201,10 +202,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def around(bucket: pa.Table, shared: pa.Table) -> pa.Table:
         data, at = utf8(bucket.column("text").cast(pa.large_string()).combine_chunks())
-        ids, keys = (bucket.column(c).to_numpy() for c in ("doc_id", "key"))
+        ids, keys = bucket.column("doc_id").fill_null(0).to_numpy(), bucket.column("key").to_numpy()
         wanted = _place(_joined(shared, "key", "<i8"), _joined(shared, "anchor", "<u4"))
         text, low, high, hashes = anchored_texts(data, at)
         hit = np.isin(_place(keys[text], hashes.astype(np.uint32)), wanted)
+        # By anchor, so that equal surroundings lie side by side and compress well.
+        hit = np.flatnonzero(hit)[np.argsort(hashes[hit].astype(np.uint32), kind="stable")]
         text, low, high, hashes = text[hit], low[hit], high[hit], hashes[hit]
         part, strings = (hashes >> np.uint64(32)).astype(np.int64) % parts, high - low + 1
         packed = _pack(part, parts, {
@@ -212,7 +215,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             "anchor": hashes.astype("<u4")})
         order = np.argsort(part, kind="stable")
         bounds = np.searchsorted(part[order], np.append(packed.column("part").to_numpy(), parts))
-        pieces = [data[_each_from(low[mine], strings[mine] + LENGTH - 1)].tobytes()
+        pieces = [pa.compress(data[_each_from(low[mine], strings[mine] + LENGTH - 1)].tobytes(), "zstd", asbytes=True)
                   for mine in (order[a:b] for a, b in zip(bounds[:-1], bounds[1:]))]
         return pa.Table.from_batches([packed.append_column("around", pa.array(pieces, pa.binary()))])
 
@@ -240,8 +243,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     places = texts.filter("doc_id is not null").mapInArrow(anchors, "part long, doc_id binary, key binary, count binary, anchor binary")
     shared = places.groupBy("part").applyInArrow(each(_shared_anchors), "part long, key binary, anchor binary")
     buckets = texts.withColumn("part", F.col("key") % parts)
-    contexts = buckets.filter("doc_id is not null").groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(
+    # Both uses of ``buckets`` read the same shuffle, so texts travel once.
+    contexts = buckets.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(
         around, "part long, doc_id binary, key binary, start binary, strings binary, anchor binary, around binary")
-    ranges = materialize(contexts.groupBy("part").applyInArrow(each(_repeats), "part long, key binary, from binary, to binary"), "ranges")
+    ranges = contexts.groupBy("part").applyInArrow(each(_repeats), "part long, key binary, from binary, to binary")
     return buckets.groupBy("part").cogroup(ranges.groupBy("part")).applyInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
