@@ -34,12 +34,13 @@ def bucket_match_tables(spark: SparkSession, root: str, buckets: int = BUCKETS)
 
 def star_join(details: DataFrame, matches: DataFrame, medals: DataFrame) -> DataFrame:
     """Match players x matches x medal awards at match-player-medal grain (inner joins)."""
-    spark = details.sparkSession
-    # The medal join also matches on the gamertag; bucketing on match id alone still co-locates it.
-    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
-    spark.conf.set("spark.sql.sources.bucketing.enabled", "true")
+    awards = medals.withColumnsRenamed({"match_id": "_match", "player_gamertag": "_player"})
+    # As a second join key the gamertag would ask for a shuffle on both keys.  A match has few players,
+    # so it is compared within the join on the match id, which the buckets already co-locate.
+    same_player = F.coalesce(F.col("player_gamertag") == F.col("_player"), F.lit(False))
     # Sort-merge joins keep the bucketed layout (a broadcast would ignore it).
-    j = details.join(matches.hint("merge"), "match_id").join(medals.hint("merge"), ["match_id", "player_gamertag"])
+    j = details.join(matches.hint("merge"), "match_id").join(
+        awards.hint("merge"), (F.col("match_id") == F.col("_match")) & same_player)
     return j.select(*STAR_COLUMNS)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimfold.operators import activity, analytics, growth, reduced
-from dimfold.operators.dedup import distinct_rows
+from dimfold.operators.dedup import distinct_by_partition
 from dimfold.operators.joins import join_dimension
 from dimfold.plans.common import devices, last_event_date, scalar, web_events
 from dimfold.session import output_path
@@ -25,9 +25,9 @@ FUNNEL_GOAL = "/api/v1/user"
 def web_events_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Drop redelivered copies (all six columns equal, NULL equal to NULL) and overwrite the
     cleaned log, partitioned by event date."""
-    clean = distinct_rows(web_events(spark, root)).withColumn("event_date", F.to_date("event_time"))
-    written = writers.write_partitions(clean, output_path(spark, root, "web_events_clean"), ["event_date"],
-                                       ["host", "event_time"])
+    events = web_events(spark, root).withColumn("event_date", F.to_date("event_time"))
+    written = writers.write_partitions(distinct_by_partition(events, "event_date"), output_path(spark, root, "web_events_clean"),
+                                       ["event_date"], ["host", "event_time"], rebalance=False)
     return written.select(*EVENT_COLUMNS)
 
 

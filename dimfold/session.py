@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_CONFIGURED_KEY = "spark.dimfold.configured"
 
 
 def pin_utc(spark: SparkSession) -> None:
@@ -35,8 +36,14 @@ def configure(spark: SparkSession) -> None:
       split across tasks at runtime.
     * No broadcast from size *estimates*: a join side is broadcast only when a count proves it
       small (see ``operators.joins``) or when adaptive execution has measured it after a shuffle.
+
+    Results depend on UTC, so every call sets it.  The rest is set once per session, and later
+    changes by the caller stay.
     """
     pin_utc(spark)
+    if spark.conf.get(_CONFIGURED_KEY, None):
+        return
+    spark.conf.set(_CONFIGURED_KEY, "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -1,7 +1,7 @@
 """Declared keys, required columns and value domains, checked as a job that reports violations.
 
-Parquet does not enforce keys or NOT NULL, so each rule becomes one small aggregation; the
-report has one row per rule, violated or not.
+Parquet does not enforce keys or NOT NULL.  Each key becomes one aggregation, and a table's other
+rules share one; the report has one row per rule, violated or not.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REPORT_COLUMNS = ("table_name", "rule", "columns", "violating_keys", "violating_rows")
@@ -27,33 +27,45 @@ class Rule:
     allowed: tuple[str, ...] = field(default=())
 
 
-def _check(df: DataFrame, rule: Rule) -> DataFrame:
-    cols = list(rule.columns)
-    label = [F.lit(rule.table).alias("table_name"), F.lit(rule.kind).alias("rule"),
-             F.lit(",".join(cols)).alias("columns")]
-    if rule.kind == "key":
-        per_key = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-        return per_key.agg(
-            F.count_if(F.col("_n") > 1).alias("violating_keys"),
-            F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("violating_rows"),
-        ).select(*label, "violating_keys", "violating_rows")
+def _label(rule: Rule) -> list[Column]:
+    return [F.lit(rule.table).alias("table_name"), F.lit(rule.kind).alias("rule"),
+            F.lit(",".join(rule.columns)).alias("columns")]
+
+
+def _check_key(df: DataFrame, rule: Rule) -> DataFrame:
+    per_key = df.groupBy(*rule.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return per_key.agg(
+        F.count_if(F.col("_n") > 1).alias("violating_keys"),
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("violating_rows"),
+    ).select(*_label(rule), "violating_keys", "violating_rows")
+
+
+def _broken(rule: Rule) -> Column:
+    """Whether a row breaks a NOT NULL or domain rule."""
     if rule.kind == "not_null":
-        missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-        return df.agg(F.count_if(missing).alias("violating_rows")).select(
-            *label, F.lit(None).cast("long").alias("violating_keys"), "violating_rows"
-        )
+        return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in rule.columns])
     if rule.kind == "domain":
-        c = F.col(cols[0])
-        bad = c.isNotNull() & ~c.isin(*rule.allowed)
-        return df.agg(F.count_if(bad).alias("violating_rows")).select(
-            *label, F.lit(None).cast("long").alias("violating_keys"), "violating_rows"
-        )
+        c = F.col(rule.columns[0])
+        return c.isNotNull() & ~c.isin(*rule.allowed)
     raise ValueError(f"unknown rule kind {rule.kind!r}")
 
 
+def _check_rows(df: DataFrame, rules: list[Rule]) -> DataFrame:
+    """All rules of one table that look at single rows, counted in one pass."""
+    counts = df.agg(*[F.count_if(_broken(r)).alias(f"_{i}") for i, r in enumerate(rules)])
+    return counts.select(F.inline(F.array(*[
+        F.struct(*_label(r), F.lit(None).cast("long").alias("violating_keys"), F.col(f"_{i}").alias("violating_rows"))
+        for i, r in enumerate(rules)])))
+
+
 def constraint_report(tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
     """One row per rule: ``table_name, rule, columns, violating_keys, violating_rows``."""
-    parts = [_check(tables[r.table], r) for r in rules]
+    parts = [_check_key(tables[r.table], r) for r in rules if r.kind == "key"]
+    by_table: dict[str, list[Rule]] = {}
+    for r in rules:
+        if r.kind != "key":
+            by_table.setdefault(r.table, []).append(r)
+    parts += [_check_rows(tables[name], of_table) for name, of_table in by_table.items()]
     return reduce(DataFrame.unionByName, parts).select(*REPORT_COLUMNS)
 
 

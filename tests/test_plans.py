@@ -6,7 +6,13 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
+from dimfold.operators.dedup import distinct_by_partition
 from dimfold.plans import matches, web
+from dimfold.plans.common import web_events
+from dimfold.sources.constraints import Rule, constraint_report
+from dimfold.sources.tables import read_table
 
 
 def plan(df) -> str:
@@ -22,6 +28,31 @@ def test_bucketed_star_join_has_no_exchange(spark, sf001):
     assert "Exchange" not in p
 
 
+def test_jobs_keep_settings_of_the_caller(spark, sf001):
+    read_table(spark, sf001, "matches")
+    key = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, "1048576")
+    try:
+        before = {r.key: r.value for r in spark.sql("SET").collect()}
+        matches.match_star_join(spark, sf001).count()
+        assert {r.key: r.value for r in spark.sql("SET").collect()} == before
+    finally:
+        spark.conf.set(key, usual)
+
+
+def test_clean_log_is_shuffled_once(spark, sf001):
+    events = web_events(spark, sf001).withColumn("event_date", F.to_date("event_time"))
+    assert plan(distinct_by_partition(events, "event_date")).count("Exchange") == 1
+    dealt = distinct_by_partition(events, "event_date", rows_per_task=100)
+    assert dealt.count() == events.distinct().count()
+
+
+def test_row_rules_of_a_table_share_one_scan(spark, sf001):
+    rules = [Rule("games", "not_null", ("game_id",)), Rule("games", "domain", ("game_status_text",), ("Final", "PPD"))]
+    assert plan(constraint_report({"games": read_table(spark, sf001, "games")}, rules)).count("FileScan") == 1
+
+
 def test_top_urls_limit_before_shuffle(spark, sf001):
     p = plan(web.host_top_urls(spark, sf001))
     assert "WindowGroupLimit" in p and "Partial" in p
@@ -39,10 +70,7 @@ def test_bitmask_folds_dates_without_calendar_join(spark, sf001):
 
 
 def test_date_lists_read_only_needed_columns(spark, sf001):
-    from pyspark.sql import functions as F
-
     from dimfold.operators.activity import datelist_backfill
-    from dimfold.plans.common import web_events
 
     events = web_events(spark, sf001).filter(F.col("user_id").isNotNull())
     p = plan(datelist_backfill(events, ["user_id"], "2023-03-31"))
