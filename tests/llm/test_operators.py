@@ -232,3 +232,20 @@ def test_secrets_are_redacted_and_numbers_stay(spark, docs, rows, empty):
     nothing = secret_scan.describe(secret_scan.candidates(empty))
     assert secret_scan.fit(secret_scan.label_by_format(nothing)) is None
     assert secret_scan.redact(docs, secret_scan.confirm(nothing, None)).count() == len(rows)
+
+
+def test_any_value_assigned_to_a_credential_is_judged(spark):
+    """The credentials are made up for the test."""
+    secrets = {'password = "hunter2secret"': "hunter2secret", "pwd=Tr0ub4dor&3": "Tr0ub4dor&3", "password: P@ssw0rd!2024#prod,": "P@ssw0rd!2024#prod",
+               "secret=correcthorsebatterystaple.": "correcthorsebatterystaple", '{"password": "two words"}': "two words",
+               "/v1/settings/of/password=x7!": "x7!", r"passwd: a\Eb$1": r"a\Eb$1"}
+    harmless = ["password: required", "token = get_token()", "secret=${SECRET}", "order 1234567890123456", "Author: Somebody"]
+    texts = [f"x7!y required {s} and after" for s in secrets] + [f"it is required {s} and after" for s in harmless * 6]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secret_scan.describe(secret_scan.candidates(table)).cache()
+    assert {r.doc_id: r.value for r in found.collect() if r.doc_id < len(secrets)} == dict(enumerate(secrets.values()))
+    judged = secret_scan.confirm(found, secret_scan.fit(secret_scan.label_by_format(found)))
+    clean = {r.doc_id: r.text for r in secret_scan.redact(table, judged.filter("score >= 0.5")).collect()}
+    for i, (written, value) in enumerate(secrets.items()):
+        assert clean[i] == f"x7!y required {written.replace(value, secret_scan.REPLACEMENT)} and after"
+    assert all(clean[i] == texts[i] for i in range(len(secrets), len(texts)))
