@@ -61,7 +61,7 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def judged_secrets(docs: DataFrame) -> DataFrame:
     """Every candidate in ``docs`` with the forest's score; its examples are the findings whose format tells."""
-    found = materialize(secret_scan.describe(secret_scan.candidates(docs)), "findings")
+    found = materialize(secret_scan.describe(secret_scan.candidates(docs), secret_scan.dictionary(docs)), "findings")
     return secret_scan.confirm(found, secret_scan.fit(secret_scan.label_by_format(found)))
 
 

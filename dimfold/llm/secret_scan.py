@@ -29,8 +29,8 @@ CANDIDATE = f"{_ASSIGNMENT}{_VALUE}|{_RUN}"
 REFERENCE = r"^(?:\$?\{.*|\$\(?[A-Za-z_]+\)?|%\(?[a-z_]*\)?s?|<.*>|[*.x]+|[A-Za-z_.]+[(\[].*|(?i:none|null|nil|true|false|undefined|str|string))$"
 #: Prefixes that providers give their keys.
 ISSUED = "^(AKIA|ASIA|ghp_|gho_|glpat-|xox[abp]-|sk_live_|rk_live_)"
-#: A word belongs to the dictionary if it stands beside candidates in this many documents.
-COMMON = 3
+#: A word belongs to the dictionary if it stands in this share of all documents.
+COMMON = 0.001
 FEATURES = ["length", "digits", "capitals", "distinct", "transitions", "symbols", "hexadecimal", "issued", "dictionary", "reference", "path",
             "announced", "assigned"]
 #: Labelled findings that training may use; all if there are fewer.
@@ -58,13 +58,22 @@ def _count(pattern: str) -> Column:
     return F.regexp_count("value", F.lit(pattern)).cast("double")
 
 
-def describe(found: DataFrame) -> DataFrame:
-    """``found`` with the columns ``FEATURES``, all numbers."""
-    words = lambda c: F.regexp_extract_all(F.lower(c), F.lit("[a-z]{3,}"), F.lit(0))
-    beside = found.select("doc_id", F.explode(F.array_distinct(F.concat(words("before"), words("after")))).alias("word"))
-    dictionary = beside.distinct().groupBy("word").count().filter(F.col("count") >= COMMON).select("word")
+def dictionary(docs: DataFrame) -> DataFrame:
+    """Every ``word`` that stands in a share of ``COMMON`` of all ``docs`` or more, outside candidates.
+
+    Words are counted over whole texts, once in each.
+    """
+    texts = docs.filter("text is not null").select(F.regexp_replace("text", CANDIDATE, " ").alias("text"))
+    words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), "[^a-z]+"))).alias("word")).filter(F.length("word") >= 3)
+    total = docs.agg(F.count("text").alias("total"))
+    return words.groupBy("word").count().join(F.broadcast(total), F.col("count") >= COMMON * F.col("total")).select("word")
+
+
+def describe(found: DataFrame, common: DataFrame) -> DataFrame:
+    """``found`` with the columns ``FEATURES``, all numbers; ``common`` has each ``word`` of the dictionary."""
     values = found.select("value").distinct()
-    covered = (values.select("value", F.explode(words("value")).alias("word")).join(dictionary, "word")
+    words = F.regexp_extract_all(F.lower("value"), F.lit("[a-z]{3,}"), F.lit(0))
+    covered = (values.select("value", F.explode(words).alias("word")).join(common, "word")
                .groupBy("value").agg(F.sum(F.length("word")).alias("covered")))
     near, named = F.right("before", F.lit(24)), F.col("before").rlike(f"{_ASSIGNMENT}$")
     length = F.length("value").cast("double")

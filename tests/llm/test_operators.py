@@ -225,11 +225,11 @@ def test_secrets_are_redacted_and_numbers_stay(spark, docs, rows, empty):
     secrets = [f'password={key(20)}' for _ in range(30)] + [f'token = "{key(40)}"' for _ in range(30)]
     plain = [f"order {key(16, '0123456789')}" for _ in range(60)]
     table = spark.createDataFrame([(i, f"some words before {s} and after") for i, s in enumerate(secrets + plain)], "doc_id long, text string")
-    found = secret_scan.describe(secret_scan.candidates(table)).cache()
+    found = secret_scan.describe(secret_scan.candidates(table), secret_scan.dictionary(table)).cache()
     judged = secret_scan.confirm(found, secret_scan.fit(secret_scan.label_by_format(found)))
     clean = {r.doc_id: r.text for r in secret_scan.redact(table, judged.filter("score >= 0.5")).collect()}
     assert all(secret_scan.REPLACEMENT in clean[i] for i in range(60)) and all(plain[i - 60] in clean[i] for i in range(60, 120))
-    nothing = secret_scan.describe(secret_scan.candidates(empty))
+    nothing = secret_scan.describe(secret_scan.candidates(empty), secret_scan.dictionary(empty))
     assert secret_scan.fit(secret_scan.label_by_format(nothing)) is None
     assert secret_scan.redact(docs, secret_scan.confirm(nothing, None)).count() == len(rows)
 
@@ -242,10 +242,20 @@ def test_any_value_assigned_to_a_credential_is_judged(spark):
     harmless = ["password: required", "token = get_token()", "secret=${SECRET}", "order 1234567890123456", "Author: Somebody"]
     texts = [f"x7!y required {s} and after" for s in secrets] + [f"it is required {s} and after" for s in harmless * 6]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = secret_scan.describe(secret_scan.candidates(table)).cache()
+    found = secret_scan.describe(secret_scan.candidates(table), secret_scan.dictionary(table)).cache()
     assert {r.doc_id: r.value for r in found.collect() if r.doc_id < len(secrets)} == dict(enumerate(secrets.values()))
     judged = secret_scan.confirm(found, secret_scan.fit(secret_scan.label_by_format(found)))
     clean = {r.doc_id: r.text for r in secret_scan.redact(table, judged.filter("score >= 0.5")).collect()}
     for i, (written, value) in enumerate(secrets.items()):
         assert clean[i] == f"x7!y required {written.replace(value, secret_scan.REPLACEMENT)} and after"
     assert all(clean[i] == texts[i] for i in range(len(secrets), len(texts)))
+
+
+def test_the_dictionary_holds_words_of_all_texts(spark):
+    """Made-up texts; only one has a candidate, and none of its words stand beside it."""
+    texts = ["a green river"] * 3 + ["the river"] * 1500 + ["once zyxwvut", "see green-river-green-river-2024 there", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    common = secret_scan.dictionary(table)
+    assert {r.word for r in common.collect()} == {"green", "river", "the"}
+    found = secret_scan.describe(secret_scan.candidates(table), common)
+    assert [(r.value, r.label) for r in secret_scan.label_by_format(found).collect()] == [("green-river-green-river-2024", 0.0)]
