@@ -21,7 +21,7 @@ BESIDE = 48
 #: Words that announce a credential.
 KEYWORDS = "(?i)(password|passwd|pwd|secret|token|api_?key|access_?key|auth(?!or(?!i[sz]))|credential|bearer)"
 #: A name with such a word in it, and all that stands between it and the value assigned to it.
-_ASSIGNMENT = rf"""(?<!{_KEY})(?={_KEY}*?{KEYWORDS}){_KEY}++["'\]]*+[ \t]*+(?:=>|[:=]++)[ \t]*+(?i:(?:bearer|basic)[ \t]++)?+["']?"""
+_ASSIGNMENT = rf"""(?<!{_KEY})(?={_KEY}++["'\]]*+[ \t]*+[:=])(?={_KEY}*?{KEYWORDS}){_KEY}++["'\]]*+[ \t]*+(?:=>|[:=]++)[ \t]*+(?i:(?:bearer|basic)[ \t]++)?+["']?"""
 #: In quotes all up to the closing one, else all up to a space, without punctuation at the end.
 _VALUE = r"""(?:(?<=")[^"\r\n]++(?=")|(?<=')[^'\r\n]++(?=')|[^\s"']*[^\s"'.,;:)\]}])"""
 CANDIDATE = f"{_ASSIGNMENT}{_VALUE}|{_RUN}"
