@@ -12,13 +12,10 @@ from pyspark.sql import functions as F
 from dimfold.llm import mixing, near_duplicates, packing, queries, secret_scan, toxicity
 from dimfold.llm.tables import materialize, read
 
-#: Documents that score this much or more are left out; higher than for reports, to keep clean ones.
-REJECT = 0.5
-
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leave out documents that are more likely toxic than not."""
-    return toxicity.toxicity(docs, queries.toxicity_model(spark, root)).filter(F.col("toxicity") < REJECT).select(*docs.columns)
+    """Leave out the documents that reports call toxic."""
+    return toxicity.toxicity(docs, queries.toxicity_model(spark, root)).filter(F.col("toxicity") < queries.TOXIC).select(*docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dimfold.llm import binary_codes, inner_products, language_id, mixing, near_duplicates, packing, personal_data, repeated_passages, secret_scan, toxicity
 from dimfold.llm.components import connected_components
 from dimfold.llm.queries import tokenizer_path
@@ -259,3 +260,10 @@ def test_the_dictionary_holds_words_of_all_texts(spark):
     assert {r.word for r in common.collect()} == {"green", "river", "the"}
     found = secret_scan.describe(secret_scan.candidates(table), common)
     assert [(r.value, r.label) for r in secret_scan.label_by_format(found).collect()] == [("green-river-green-river-2024", 0.0)]
+
+
+def test_the_corpus_keeps_no_text_that_reports_call_toxic(spark, monkeypatch):
+    table = spark.createDataFrame([(i, str(i / 10)) for i in range(10)], "doc_id long, text string")
+    monkeypatch.setattr(corpus_pipeline.queries, "toxicity_model", lambda *_: None)
+    monkeypatch.setattr(toxicity, "toxicity", lambda docs, _: docs.withColumn("toxicity", F.col("text").cast("double")))
+    assert {r.doc_id for r in corpus_pipeline.remove_toxic(spark, table, "").collect()} == {0, 1, 2}
