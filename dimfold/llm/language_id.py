@@ -159,4 +159,8 @@ def languages(docs: DataFrame, model: Model) -> DataFrame:
             names, scores = shared.value.predict(batch.column("text"))
             yield batch.append_column("lang_pred", pa.array(names, pa.string())).append_column("score", pa.array(scores, pa.float64()))
 
-    return rest.mapInArrow(predict, T.StructType([*rest.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]))
+    # N-grams take every non-ASCII character for a letter; dashes, quotes, digits and emoji are none.
+    marked = rest.withColumn("_letters", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    judged = marked.mapInArrow(predict, T.StructType([*marked.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]))
+    return judged.select(*rest.columns, F.when(F.col("_letters"), F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
+                         F.when(F.col("_letters"), F.col("score")).otherwise(0.0).alias("score"))

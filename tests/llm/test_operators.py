@@ -267,3 +267,11 @@ def test_the_corpus_keeps_no_text_that_reports_call_toxic(spark, monkeypatch):
     monkeypatch.setattr(corpus_pipeline.queries, "toxicity_model", lambda *_: None)
     monkeypatch.setattr(toxicity, "toxicity", lambda docs, _: docs.withColumn("toxicity", F.col("text").cast("double")))
     assert {r.doc_id for r in corpus_pipeline.remove_toxic(spark, table, "").collect()} == {0, 1, 2}
+
+
+def test_texts_without_letters_have_no_language(spark):
+    taught = spark.createDataFrame([(f"{w} some words {i}", lang) for i in range(20) for w, lang in (("the", "xa"), ("été", "xb"))], "text string, lang string")
+    texts = ["😀😀😀 🎉🎉", "———— “”„“ ………", "١٢٣٤٥ ६७८९", "12 !!", "", None, "été"]
+    rows = language_id.languages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), language_id.fit(taught)).collect()
+    answers = {r.doc_id: (r.lang_pred, r.score) for r in rows}
+    assert all(answers[i] == ("und", 0.0) for i in range(6)) and answers[6][0] in ("xa", "xb")
