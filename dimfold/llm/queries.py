@@ -7,20 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimfold.llm import binary_codes, inner_products, language_id, mixing, near_duplicates, packing, secret_scan, toxicity
+from dimfold.llm import binary_codes, centroids, inner_products, language_id, license_scan, mixing, near_duplicates, packing, secret_scan, token_alignment, toxicity
 from dimfold.llm import personal_data as pii
 from dimfold.llm import repeated_passages as repeats
 from dimfold.llm.tables import materialize, read
 
 TOKENIZER = "word_bpe_49k.json"
+#: The two tokenizers that are aligned.
+BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Texts that score this much or more count as toxic.
 TOXIC = 0.3
 #: Share of votes from which a finding counts as a secret.
 SECRET = 0.5
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _fold(folds: int):
@@ -101,3 +103,34 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest found, by cosine, of every fiftieth embedding among all others."""
     return binary_codes.nearest(read(spark, root, "embeddings"))
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that every document names or quotes, and where it names them."""
+    found = license_scan.licenses(read(spark, root, "documents"))
+    named = F.array_distinct(F.transform("names", lambda n: n["label"]))
+    quoted = F.transform("quotes", lambda q: q["label"])
+    listed = lambda labels: F.array_join(F.array_sort(labels), ",")
+    score = F.when(F.size("names") > 0, 1.0).otherwise(F.coalesce(F.array_max(F.transform("quotes", lambda q: q["score"])), F.lit(0.0)))
+    return found.select("doc_id", "n_words", F.size("names").cast("long").alias("n_base"), F.get("names", F.lit(0))["start"].alias("first_word"),
+                        F.get("names", F.size("names") - 1)["start"].alias("last_word"), listed(named).alias("base_labels"),
+                        listed(F.array_union(named, quoted)).alias("labels"), score.alias("score"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding of 64 components after three rounds, with the clusters' inertia."""
+    found = centroids.cluster(read(spark, root, "embeddings"))
+    sums = found.assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = found.assigned.agg(F.sum("distance").alias("inertia"))
+    digests = F.array(*[F.sha2(F.lit(",".join(map(str, c))), 256) for c in found.centroids.tolist()]).cast("array<string>")
+    # One row per cluster, at most as many as there are centroids.
+    return found.assigned.join(F.broadcast(sums), "cluster").join(F.broadcast(total)).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.get(digests, F.col("cluster")).alias("centroid_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How two tokenizers' tokens correspond in every document, and how usual its id pairs are."""
+    found = token_alignment.align(read(spark, root, "documents"), tokenizer_path(BYTE_LEVEL), tokenizer_path(PIECES))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.rate_links(found.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
