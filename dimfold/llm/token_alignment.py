@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimfold.llm.encoding import PartEncoder
+from dimfold.llm.encoding import PartEncoder, Rows, flat
 from dimfold.llm.tables import bound_batches, materialize
 from dimfold.llm.words import portions, utf8
 
@@ -58,27 +58,51 @@ class TokenPair:
 
         self.a = Tokenizer.from_file(byte_level)
         self.a.encode_special_tokens = True
-        values = byte_values()
-        self.a_bytes = {i: bytes(values[c] for c in token) for token, i in self.a.get_vocab(with_added_tokens=False).items() if all(c in values for c in token)}
         self.b = SentencePieceProcessor(model_file=pieces)
-        self.b_bytes = [self._piece(i) for i in range(self.b.get_piece_size())]
+        self.guard = len(self.b.encode("\n"))
+        values, vocabulary = byte_values(), {i: token for token, i in self.a.get_vocab(with_added_tokens=False).items()}
+        known = [bytes(values.get(c, 0) for c in vocabulary.get(i, "")) for i in range(max(vocabulary) + 1)]
+        self.bytes_a, self.bytes_b = Rows(np.uint8), Rows(np.uint8)
+        self.apart = np.ones((256, 256), bool)
+        for table, tokens in ((self.bytes_a, known), (self.bytes_b, [self._piece(i) for i in range(self.b.get_piece_size())])):
+            table.extend(np.frombuffer(b"".join(tokens), np.uint8), np.array([len(t) for t in tokens]))
+            for token in tokens:
+                inside = np.frombuffer(token, np.uint8)
+                self.apart[inside[:-1], inside[1:]] = False
+        # Splitting rules look beyond one character at white space, apostrophes and other alphabets.
+        plain = np.zeros(256, bool)
+        plain[0x21:0x7F] = True
+        plain[ord("'")] = False
+        self.apart &= plain[:, None] & plain
         self.parts = PartEncoder(self.encode, outputs=4)
 
     def _piece(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def encode(self, parts: list[bytes]) -> tuple[list, list, list, list]:
+    def encode(self, parts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids and byte lengths of each part's tokens; none where the tokens do not give back the part."""
         texts = [p.decode() for p in parts]
-        a = [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
-        b = self.b.encode([t[1:] for t in texts], num_threads=1)  # adds the first space itself
-        out: tuple[list, list, list, list] = ([], [], [], [])
-        for part, ids_a, ids_b in zip(parts, a, b):
-            bytes_a, bytes_b = [self.a_bytes.get(i, b"") for i in ids_a], [self.b_bytes[i] for i in ids_b]
-            whole = b"".join(bytes_a) == part == b"".join(bytes_b)
-            for column, row in zip(out, (ids_a, map(len, bytes_a), ids_b, map(len, bytes_b))):
-                column.append(list(row) if whole else [])
+        a = flat([e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)])
+        # B puts a space before every text.  Before parts without one, a line feed keeps it away.
+        spaced = [t[0] == " " for t in texts]
+        b = self.b.encode([t[1:] if s else "\n" + t for t, s in zip(texts, spaced)], num_threads=1)
+        b = flat([ids if s else ids[self.guard:] for ids, s in zip(b, spaced)])
+        joined, sizes = np.frombuffer(b"".join(parts), np.uint8), np.fromiter(map(len, parts), np.int64, len(parts))
+        lengths = []
+        whole = np.ones(len(parts), bool)
+        for (ids, n), table in ((a, self.bytes_a), (b, self.bytes_b)):
+            made, length = table.take(ids)
+            lengths.append(length)
+            back = np.bincount(np.repeat(np.arange(len(parts)), n), length, len(parts)).astype(np.int64)
+            same = back == sizes
+            differ = made[np.repeat(same, back)] != joined[np.repeat(same, sizes)]
+            same[np.repeat(np.flatnonzero(same), sizes[same])[differ]] = False
+            whole &= same
+        out = []
+        for (ids, n), length in zip((a, b), lengths):
+            keep = np.repeat(whole, n)
+            out += [(ids[keep], n * whole), (length[keep].astype(np.uint32), n * whole)]
         return out
 
 
@@ -87,10 +111,11 @@ def _tokenizers(byte_level: str, pieces: str) -> TokenPair:
     return TokenPair(byte_level, pieces)
 
 
-def _spaced(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _spaced(data: np.ndarray, at: np.ndarray, apart: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All texts with a space before each, where they begin and end, and where their parts begin.
 
-    A part begins with a single space between other characters: neither tokenizer merges across it.
+    A part begins with a single space between other characters, or between two characters that are
+    ``apart``, side by side in no token: neither tokenizer merges across these.
     """
     n = len(at) - 1
     out = np.full(len(data) + n, _SPACE, np.uint8)
@@ -98,6 +123,7 @@ def _spaced(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     bounds = at + np.arange(n + 1)
     single = np.zeros(len(out) + 1, bool)
     single[1:-2] = (out[1:-1] == _SPACE) & ~_GAPS[out[2:]] & ~_GAPS[out[:-2]]
+    single[1:-1] |= apart[out[:-1], out[1:]]
     single[bounds] = True
     return out, bounds, np.flatnonzero(single)
 
@@ -197,7 +223,7 @@ _NAMES = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "block", "pai
 def _align_block(pair: TokenPair, data: np.ndarray, at: np.ndarray, block: int) -> list[pa.Array]:
     """One row per text; the first has the block's distinct id pairs, all have their own pairs' places among them."""
     n = len(at) - 1
-    texts, bounds, cuts = _spaced(data, at)
+    texts, bounds, cuts = _spaced(data, at, pair.apart)
     (ids_a, n_a), (long_a, _), (ids_b, n_b), (long_b, _) = pair.parts(texts, cuts)
     owner = np.searchsorted(bounds, cuts[:-1], "right") - 1
     broken = np.bincount(owner, n_a == 0, n).astype(bool) | (at[1:] == at[:-1])
