@@ -161,7 +161,8 @@ def test_packing_round_trip(spark, docs, rows, empty):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path())
-    extra = ["It's  <|endoftext|> ŒUVRE İstanbul ΣΑΣ naïve² 12½ don't!?", "é ﬁ  x y 中文 привет", "ÀÉÎ õ×÷ ǅ 'tis we'll"]
+    extra = ["It's  <|endoftext|> ŒUVRE İstanbul ΣΑΣ naïve² 12½ don't!?", "é ﬁ  x y 中文 привет", "ÀÉÎ õ×÷ ǅ 'tis we'll",
+             "a<|endoftext|>b <|startoftext|x|> .'s a.b,c;d'e 12ab3 (x)[y]", "x\u0301 \u0301y \u00a0z\u3000w"]
     table = [(i, t) for i, (_, t, *_) in enumerate(rows)] + [(1000 + i, t) for i, t in enumerate(extra)]
     pieces = packing.pack(spark.createDataFrame(table, "doc_id long, text string"), tokenizer_path()).collect()
     assert len({p.sequence_id for p in pieces}) == len(pieces)
@@ -169,6 +170,10 @@ def test_packing_round_trip(spark, docs, rows, empty):
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
         assert p.length <= 2048 and p.length & (p.length - 1) == 0 and 4 * p.start == len(whole.get(p.doc_id, b""))
         whole[p.doc_id] = whole.get(p.doc_id, b"") + bytes(p.ids)
+    by_partition: dict[int, list[int]] = {}
+    for p in sorted(pieces, key=lambda p: p.sequence_id):
+        by_partition.setdefault(p.sequence_id >> 33, []).append(p.length)
+    assert all(lengths == sorted(lengths) for lengths in by_partition.values())
     for i, text in table:
         assert np.frombuffer(whole[i], "<u4").tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
     assert packing.pack(empty, tokenizer_path()).count() == 0
