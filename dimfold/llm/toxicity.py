@@ -30,6 +30,8 @@ SCALE = 30.0
 MOST_EXAMPLES = 2000
 #: Longest text, in characters, that may be a training example.  Scores have no such limit.
 LONGEST_EXAMPLE = 50_000
+#: N-grams of all training examples together (6 bytes each); later examples are left out.
+MOST_NGRAMS = 80_000_000
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,22 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             buckets, counts = np.unique(found, return_counts=True)
             ids.append(buckets.astype(np.int32).tobytes())
             shares.append((counts / (len(found) + NEUTRAL)).astype(np.float16).tobytes())
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary()), pa.array(shares, pa.binary()), batch.column("label")], ["ids", "shares", "label"])
+        yield pa.RecordBatch.from_arrays([batch.column("place"), pa.array(ids, pa.binary()), pa.array(shares, pa.binary()), batch.column("label")],
+                                         ["place", "ids", "shares", "label"])
+
+
+def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row: the model of all examples, and how many there were of each class."""
+    bags, labels, held = [], [], 0
+    for batch in batches:
+        for ids, shares, label in zip(*(batch.column(c).to_pylist() for c in ("ids", "shares", "label"))):
+            held += len(ids) // 4
+            if ids and held <= MOST_NGRAMS:
+                bags.append((np.frombuffer(ids, np.int32), np.frombuffer(shares, np.float16)))
+                labels.append(label)
+    model, used = train(bags, np.array(labels, int)), np.bincount(np.array(labels, int), minlength=2)
+    yield pa.RecordBatch.from_arrays([pa.array([model.weights.astype("<f4").tobytes()], pa.binary()), pa.array([model.bias]), pa.array([used.tolist()], pa.list_(pa.int64()))],
+                                     ["weights", "bias", "used"])
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
@@ -98,8 +115,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
 
     Rows of ``labels`` with another label, or null, are ignored; of conflicting labels of one
     doc_id the greater counts.  At most ``MOST_EXAMPLES`` documents of class 1 and twice as many of
-    class 0 are used, chosen by a hash of the doc_id; how common the classes are is counted over
-    all labels.
+    class 0 are used, chosen by a hash of the doc_id, with ``MOST_NGRAMS`` n-grams together; how common
+    the classes are is counted over all labels.
     """
     bound_batches(docs.sparkSession)
     known = labels.filter("label in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
@@ -110,18 +127,17 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
         part = known.filter(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
         chosen = part if chosen is None else chosen.unionAll(part)
     # The choice has a fixed number of rows at most, so it is safe to broadcast.
-    examples = docs.select("doc_id", "text").filter(F.length("text") <= LONGEST_EXAMPLE).join(F.broadcast(chosen), "doc_id").select("text", "label")
-    rows = examples.mapInArrow(_bags, "ids binary, shares binary, label int").limit(3 * MOST_EXAMPLES).toArrow()
-    bags, known_labels = [], []
-    for ids, shares, label in zip(*(rows.column(c) for c in ("ids", "shares", "label"))):
-        if ids.as_buffer().size:
-            bags.append((np.frombuffer(ids.as_buffer(), np.int32), np.frombuffer(shares.as_buffer(), np.float16)))
-            known_labels.append(label.as_py())
-    order = sorted(range(len(bags)), key=lambda i: (known_labels[i], bags[i][0].tobytes()[:64], len(bags[i][0])))
-    model = train([bags[i] for i in order], np.array([known_labels[i] for i in order], int))
-    used = np.bincount(known_labels, minlength=2) if known_labels else np.zeros(2)
-    if min(used) and len(counts) == 2:
-        model = Model(model.weights, model.bias + float(np.log(counts[1] / counts[0]) - np.log(used[1] / used[0])))
+    examples = docs.select("doc_id", "text").filter(F.length("text") <= LONGEST_EXAMPLE).join(F.broadcast(chosen), "doc_id").select(
+        F.xxhash64("doc_id", "text").alias("place"), "text", "label")
+    # The examples are few and bounded, so one task holds them all; the model alone goes to the driver.
+    bags = examples.mapInArrow(_bags, "place long, ids binary, shares binary, label int").repartition(1).sortWithinPartitions("place", "label")
+    learned = bags.mapInArrow(_learn, "weights binary, bias double, used array<long>").collect()
+    if not learned:
+        return train([], np.zeros(0, int))
+    [row] = learned
+    model = Model(np.frombuffer(row.weights, "<f4"), row.bias)
+    if min(row.used) and len(counts) == 2:
+        model = Model(model.weights, model.bias + float(np.log(counts[1] / counts[0]) - np.log(row.used[1] / row.used[0])))
     return model
 
 
