@@ -41,3 +41,20 @@ def with_best(df: DataFrame, measure: str) -> DataFrame:
     """
     best = df.agg(F.max(measure).alias("_best"))
     return df.join(F.broadcast(best), F.col(measure) == F.col("_best"), "inner").drop("_best")
+
+
+def join_interval(fact: DataFrame, history: DataFrame, on: dict[str, str], at: str, start: str, end: str,
+                  columns: Sequence[str], max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``fact`` with ``columns`` of the ``history`` row of its key whose interval holds ``at``.
+
+    ``on`` maps key columns of ``fact`` to those of ``history``; intervals from ``start`` to ``end``,
+    both included, do not overlap within a key.  Rows without a match get NULLs.  A key's intervals are
+    gathered into one array first, so the join is on equal keys and gives one row per row of ``fact``.
+    """
+    runs = history.groupBy(*[F.col(h).alias(f"_{f}") for f, h in on.items()]).agg(
+        F.collect_list(F.struct(F.col(start).alias("_start"), F.col(end).alias("_end"), *columns)).alias("_runs"))
+    small = runs.count() <= max_rows
+    same_key = [F.col(f) == F.col(f"_{f}") for f in on]
+    joined = fact.join(F.broadcast(runs) if small else runs, same_key, "left")
+    match = F.get(F.filter("_runs", lambda r: (r["_start"] <= F.col(at)) & (F.col(at) <= r["_end"])), F.lit(0))
+    return joined.withColumn("_match", match).select(*fact.columns, *[F.col("_match")[c].alias(c) for c in columns])

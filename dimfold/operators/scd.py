@@ -4,8 +4,8 @@
 (NULL equals NULL).  The change flag and the running run id are two windows over the same
 partitioning, and the final grouping by (key, run id) reuses it, so the job has one shuffle.
 
-``scd2_incremental`` extends an existing history by one period with one full outer join of the
-entities' open runs to the new snapshot.
+``scd2_step`` extends the entities' open runs by one period with one full outer join to the new
+snapshot; ``scd2_incremental`` does so for a whole history.
 """
 
 from __future__ import annotations
@@ -78,27 +78,47 @@ def scd2_incremental(
 ) -> DataFrame:
     """Extend ``history`` to ``new_period`` with the snapshot of that period.
 
-    Each key's open run is its row with the latest end.  Equal tracked values (NULL-safe) extend
-    it; different values keep it and open ``[new_period, new_period]``; a key new in the snapshot
-    opens a run; a key missing from the snapshot keeps its rows.  Every row gets the new
-    ``current``.
+    Each key's open run is its row with the latest end.  Every row gets the new ``current``.
     """
-    keys, tracked, carry = list(keys), list(tracked), list(carry)
-    values = carry + tracked
+    keys = list(keys)
+    values = [*carry, *tracked, start, end]
     latest = Window.partitionBy(*keys).orderBy(F.col(end).desc())
     ranked = history.withColumn("_rn", F.row_number().over(latest))
     closed = ranked.filter(F.col("_rn") > 1).drop("_rn")
-    open_rows = ranked.filter(F.col("_rn") == 1).select(
-        *keys, F.struct(*[F.col(c) for c in values + [start, end]]).alias("_o")
-    )
+    step = scd2_step(ranked.filter(F.col("_rn") == 1), snapshot, keys, period, tracked, new_period, start, end, carry)
+    merged = step.drop("open").unionByName(closed.select(*keys, *values))
+    return merged.withColumn(current, F.lit(new_period).cast("int"))
+
+
+def scd2_step(
+    open_runs: DataFrame,
+    snapshot: DataFrame,
+    keys: Sequence[str],
+    period: str,
+    tracked: Sequence[str],
+    new_period: int,
+    start: str = "start",
+    end: str = "end",
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """What becomes of each key's open run in ``new_period``: ``(keys, carry, tracked, start, end, open)``.
+
+    Equal tracked values in the snapshot (NULL-safe) extend the run; different values close it
+    (``open`` is false) and open ``[new_period, new_period]``; a key new in the snapshot opens a run;
+    the run of a key missing from the snapshot stays open as it is.
+    """
+    keys, tracked, carry = list(keys), list(tracked), list(carry)
+    values = carry + tracked
+    open_rows = open_runs.select(*keys, F.struct(*[F.col(c) for c in values + [start, end]]).alias("_o"))
     snap = snapshot.filter(F.col(period) == new_period).select(
         *keys, F.struct(*[F.col(c) for c in values]).alias("_n")
     )
     joined = open_rows.join(snap, keys, "full")
     same = _all_equal([F.col("_o")[c] for c in tracked], [F.col("_n")[c] for c in tracked])
 
-    def row(source: str, first: Column, last: Column) -> Column:
-        return F.struct(*[F.col(source)[c].alias(c) for c in values], first.alias(start), last.alias(end))
+    def row(source: str, first: Column, last: Column, open_: bool = True) -> Column:
+        return F.struct(*[F.col(source)[c].alias(c) for c in values], first.cast("int").alias(start), last.cast("int").alias(end),
+                        F.lit(open_).alias("open"))
 
     p = F.lit(new_period).cast("int")
     kept = row("_o", F.col("_o")[start], F.col("_o")[end])
@@ -108,11 +128,6 @@ def scd2_incremental(
         F.when(F.col("_n").isNull(), F.array(kept))
         .when(F.col("_o").isNull(), F.array(opened))
         .when(same, F.array(extended))
-        .otherwise(F.array(kept, opened))
-    )
-    changed = joined.select(*keys, F.inline(out_rows))
-    merged = changed.unionByName(closed.select(*keys, *values, start, end))
-    return merged.select(
-        *keys, *values, F.col(start).cast("int").alias(start), F.col(end).cast("int").alias(end),
-        p.alias(current),
+        .otherwise(F.array(row("_o", F.col("_o")[start], F.col("_o")[end], open_=False), opened))
     )
+    return joined.select(*keys, F.inline(out_rows))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dimfold.operators import cumulative, growth, scd
 from dimfold.plans.common import scalar
 from dimfold.session import output_path
-from dimfold.sources import writers
+from dimfold.sources import histories, writers
 from dimfold.sources.tables import read_table
 
 PLAYER_TRACKED = ("scoring_class", "is_active")
@@ -31,7 +31,7 @@ def _players_snapshots(spark: SparkSession, root: str) -> DataFrame:
 def players_cumulative_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Every player snapshot from first season to the last, written partitioned by season."""
     snaps = _players_snapshots(spark, root)
-    return writers.write_partitions(snaps, output_path(spark, root, "players"), ["current_season"])
+    return writers.write_partitions(snaps, output_path(spark, root, "players"), ["current_season"], whole=True)
 
 
 def players_cumulative_step(spark: SparkSession, root: str, season: int | None = None) -> DataFrame:
@@ -75,20 +75,33 @@ def _players_scd(snaps: DataFrame, as_of: int) -> DataFrame:
 
 
 def players_scd_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Type-2 history of each player's tier and activity, written as the history as of the last season."""
+    """Type-2 history of each player's tier and activity as of the last season."""
     snaps = _players_snapshots(spark, root)
     as_of = scalar(snaps, F.max("current_season"))
-    return writers.overwrite(_players_scd(snaps, as_of), output_path(spark, root, "players_scd", f"as_of={as_of}"))
+    path = output_path(spark, root, "players_history")
+    histories.save_history(_players_scd(snaps, as_of), path, ["player_name"], "start_season", "current_season", as_of)
+    return histories.read_history(spark, path, "current_season", as_of).select(*PLAYER_SCD_COLUMNS)
 
 
 def players_scd_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Extend the history as of the previous season by the last season's snapshot, into a new version."""
-    snaps = _players_snapshots(spark, root)
-    s = scalar(snaps, F.max("current_season"))
-    history = writers.overwrite(_players_scd(snaps, s - 1), output_path(spark, root, "players_scd", f"as_of={s - 1}"))
-    nxt = scd.scd2_incremental(history, snaps, ["player_name"], "current_season", PLAYER_TRACKED, s,
-                               "start_season", "end_season", "current_season")
-    return writers.overwrite(nxt.select(*PLAYER_SCD_COLUMNS), output_path(spark, root, "players_scd", f"as_of={s}"))
+    """Extend the history as of the previous season by the last season, into a new version.
+
+    Reads the runs open as of the previous season and the last season's snapshot.  Only if there are
+    none is the previous history built from all snapshots.
+    """
+    s = scalar(_player_seasons(spark, root), F.max("season"))
+    path = output_path(spark, root, "players_history")
+    open_runs = histories.open_runs(spark, path, s - 1)
+    if open_runs is None:
+        before = _players_scd(_players_snapshots(spark, root), s - 1)
+        histories.save_history(before, path, ["player_name"], "start_season", "current_season", s - 1)
+        open_runs = histories.open_runs(spark, path, s - 1)
+    snapshot = players_cumulative_step(spark, root, s)
+    if open_runs is None:  # the first season of all
+        open_runs = _players_scd(snapshot.limit(0), s)
+    step = scd.scd2_step(open_runs, snapshot, ["player_name"], "current_season", PLAYER_TRACKED, s, "start_season", "end_season")
+    histories.save_step(step, path, s)
+    return histories.read_history(spark, path, "current_season", s).select(*PLAYER_SCD_COLUMNS)
 
 
 # ---------------------------------------------------------------- actors
@@ -104,7 +117,7 @@ def _actors_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def actors_cumulative_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Every actor snapshot from first year to the last, written partitioned by year."""
-    return writers.write_partitions(_actors_snapshots(spark, root), output_path(spark, root, "actors"), ["year"])
+    return writers.write_partitions(_actors_snapshots(spark, root), output_path(spark, root, "actors"), ["year"], whole=True)
 
 
 def actors_cumulative_step(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
@@ -131,17 +144,26 @@ def actors_scd_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 history of each actor's tier and activity up to the last year."""
     snaps = _actors_snapshots(spark, root)
     as_of = scalar(snaps, F.max("year"))
-    return writers.overwrite(_actors_scd(snaps, as_of), output_path(spark, root, "actors_scd", f"as_of={as_of}"))
+    path = output_path(spark, root, "actors_history")
+    histories.save_history(_actors_scd(snaps, as_of), path, ["actorid"], "start_year", "current_year", as_of)
+    return histories.read_history(spark, path, "current_year", as_of).select(*ACTOR_SCD_COLUMNS)
 
 
 def actors_scd_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Extend the actor history as of the previous year by the last year's snapshot, into a new version."""
-    snaps = _actors_snapshots(spark, root)
-    y = scalar(snaps, F.max("year"))
-    history = writers.overwrite(_actors_scd(snaps, y - 1), output_path(spark, root, "actors_scd", f"as_of={y - 1}"))
-    nxt = scd.scd2_incremental(history, snaps, ["actorid"], "year", ACTOR_TRACKED, y, "start_year", "end_year",
-                               "current_year", carry=["actor"])
-    return writers.overwrite(nxt.select(*ACTOR_SCD_COLUMNS), output_path(spark, root, "actors_scd", f"as_of={y}"))
+    """Extend the actor history as of the previous year by the last year, like the players' history."""
+    y = scalar(_actor_films(spark, root), F.max("year"))
+    path = output_path(spark, root, "actors_history")
+    open_runs = histories.open_runs(spark, path, y - 1)
+    if open_runs is None:
+        before = _actors_scd(_actors_snapshots(spark, root), y - 1)
+        histories.save_history(before, path, ["actorid"], "start_year", "current_year", y - 1)
+        open_runs = histories.open_runs(spark, path, y - 1)
+    snapshot = actors_cumulative_step(spark, root, y)
+    if open_runs is None:  # the first year of all
+        open_runs = _actors_scd(snapshot.limit(0), y)
+    step = scd.scd2_step(open_runs, snapshot, ["actorid"], "year", ACTOR_TRACKED, y, "start_year", "end_year", carry=["actor"])
+    histories.save_step(step, path, y)
+    return histories.read_history(spark, path, "current_year", y).select(*ACTOR_SCD_COLUMNS)
 
 
 def actor_state_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from dimfold.functions import decimal_minutes, json_object
 from dimfold.operators import analytics, graph, sequences
 from dimfold.operators.dedup import distinct_rows, first_per_key
-from dimfold.operators.joins import join_dimension
+from dimfold.operators.joins import join_dimension, join_interval
+from dimfold.plans import dimensions
 from dimfold.session import output_path
 from dimfold.sources import writers
 from dimfold.sources.tables import read_table
@@ -62,6 +63,14 @@ def game_player_fact(spark: SparkSession, root: str) -> DataFrame:
     return writers.overwrite(_player_game_fact(spark, root), output_path(spark, root, "fct_game_details"))
 
 
+def player_game_tier_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every player-game fact with the scoring tier and activity the player's history has for its season."""
+    fact = _player_game_fact(spark, root).select("game_id", "team_id", "player_id", "dim_player_name", F.col("dim_season").cast("int").alias("dim_season"), "m_pts")
+    history = dimensions.players_scd_backfill(spark, root).select("player_name", "scoring_class", "is_active", "start_season", "end_season")
+    return join_interval(fact, history, {"dim_player_name": "player_name"}, "dim_season", "start_season", "end_season",
+                         ["scoring_class", "is_active", "start_season", "end_season"])
+
+
 def scoring_rollups(spark: SparkSession, root: str) -> DataFrame:
     """Points by (player, team) and (player, season) and points and wins by team, in one aggregation."""
     fact = _player_game_fact(spark, root)
@@ -180,6 +189,15 @@ def player_game_edges(spark: SparkSession, root: str) -> DataFrame:
     return graph.edges(d, F.col("player_id"), "player", F.col("game_id"), "game", "plays_in", props)
 
 
+def player_team_edges(spark: SparkSession, root: str) -> DataFrame:
+    """A 'plays_on' edge from each player to every team the player was listed for, with games and points."""
+    # Box scores are unique per game, team and player, so rows count games.
+    per = _details(spark, root).groupBy("player_id", "team_id").agg(
+        F.count(F.lit(1)).alias("num_games"), F.coalesce(F.sum(F.col("pts").cast("double")), F.lit(0.0)).alias("total_points"))
+    typed = graph.edges(per, F.col("player_id"), "player", F.col("team_id"), "team", "plays_on", F.struct("num_games", "total_points"))
+    return typed.select("*", "properties.*").drop("properties")
+
+
 def player_player_edges(spark: SparkSession, root: str) -> DataFrame:
     """Teammate and opponent edges between players who shared a game."""
     d = _details(spark, root).select("game_id", "player_id", "team_id", "pts")

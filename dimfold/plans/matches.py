@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +52,38 @@ def match_star_join(spark: SparkSession, root: str) -> DataFrame:
     return star_join(t["match_details"], t["matches"], t["medal_awards"])
 
 
+def date_match_tables(spark: SparkSession, root: str, buckets: int = BUCKETS) -> tuple[DataFrame, DataFrame]:
+    """Write finished matches partitioned by completion date, with buckets by match id inside each date,
+    and the distinct match details in the same buckets."""
+    finished = read_table(spark, root, "matches").filter(F.col("completion_date").isNotNull()).select(
+        "match_id", F.to_date("completion_date").alias("match_date"))
+    details = _details(spark, root).select("match_id", "player_gamertag", "player_total_kills", "player_total_deaths")
+    return tuple(writers.write_bucketed(df, table_name(root, name), output_path(spark, root, "bucketed", name), "match_id", buckets, partition_by)
+                 for name, df, partition_by in (("matches_by_date", finished, ["match_date"]), ("distinct_match_details", details, [])))
+
+
+def daily_player_stats(matches: DataFrame, details: DataFrame, match_date: datetime.date | None = None) -> DataFrame:
+    """Matches, kills and deaths per player and date, of one ``match_date`` or of all.
+
+    The two tables join on their common buckets without a shuffle, and a date reads only its partition.
+    """
+    if match_date is not None:
+        matches = matches.filter(F.col("match_date") == F.lit(match_date))
+    # Match and player come together in the join's partitions, so distinct matches need no shuffle of their own.
+    per_match = details.join(matches.hint("merge"), "match_id").groupBy("match_id", "match_date", "player_gamertag").agg(
+        F.sum(F.col("player_total_kills").cast("long")).alias("kills"), F.sum(F.col("player_total_deaths").cast("long")).alias("deaths"))
+    return per_match.groupBy("match_date", "player_gamertag").agg(
+        F.count(F.lit(1)).alias("num_matches"), F.sum("kills").alias("total_kills"), F.sum("deaths").alias("total_deaths"))
+
+
+def match_date_player_stats(spark: SparkSession, root: str, match_date: datetime.date | None = None) -> DataFrame:
+    """Daily kills and deaths per player; for one date, from the tables that an earlier run laid out."""
+    names = [table_name(root, name) for name in ("matches_by_date", "distinct_match_details")]
+    if match_date is not None and all(spark.catalog.tableExists(n) for n in names):
+        return daily_player_stats(*map(spark.table, names), match_date)
+    return daily_player_stats(*date_match_tables(spark, root), match_date)
+
+
 def _details(spark: SparkSession, root: str) -> DataFrame:
     return distinct_rows(read_table(spark, root, "match_details"))
 

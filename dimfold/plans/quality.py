@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dimfold.session import output_path
 from dimfold.sources import writers
-from dimfold.sources.constraints import Rule, constraint_report, raise_on_not_null
+from dimfold.sources.constraints import Reference, Rule, constraint_report, raise_on_not_null, reference_report, unmatched_keys
 from dimfold.sources.tables import read_table
 
 # Declared rules of the raw tables: primary keys, required columns and value domains.
@@ -33,3 +35,25 @@ def constraint_violation_report(spark: SparkSession, root: str, rules: list[Rule
     if fail_on_not_null:
         raise_on_not_null(report)
     return report
+
+
+# Keys that jobs join on, and the table each must point to.
+REFERENCES = [
+    Reference("web_events", ("device_id",), "devices"),
+    Reference("request_log", ("ip",), "ip_locations"),
+    Reference("games", ("home_team_id",), "teams", ("team_id",)),
+    Reference("games", ("visitor_team_id",), "teams", ("team_id",)),
+    Reference("game_details", ("game_id",), "games"),
+    Reference("match_details", ("match_id",), "matches"),
+    Reference("medal_awards", ("match_id", "player_gamertag"), "match_details"),
+]
+
+
+def orphan_key_report(spark: SparkSession, root: str, references: list[Reference] = REFERENCES) -> DataFrame:
+    """Rows whose key is missing or points to no row of its parent table, which inner joins drop silently.
+
+    The keys themselves are written to the table ``orphan_keys`` with the number of rows that have them.
+    """
+    found = [unmatched_keys(read_table(spark, root, r.table), read_table(spark, root, r.parent), r) for r in references]
+    written = writers.overwrite(reduce(DataFrame.unionAll, found), output_path(spark, root, "orphan_keys"), ["table_name"])
+    return reference_report(written, references)

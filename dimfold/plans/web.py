@@ -9,7 +9,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimfold.operators import activity, analytics, growth, reduced
+from dimfold.functions import classify_referrer
+from dimfold.operators import activity, analytics, growth, reduced, sequences
 from dimfold.operators.dedup import distinct_by_partition
 from dimfold.operators.joins import join_dimension
 from dimfold.plans.common import devices, last_event_date, scalar, web_events
@@ -27,7 +28,7 @@ def web_events_dedup(spark: SparkSession, root: str) -> DataFrame:
     cleaned log, partitioned by event date."""
     events = web_events(spark, root).withColumn("event_date", F.to_date("event_time"))
     written = writers.write_partitions(distinct_by_partition(events, "event_date"), output_path(spark, root, "web_events_clean"),
-                                       ["event_date"], ["host", "event_time"], rebalance=False)
+                                       ["event_date"], ["host", "event_time"], rebalance=False, whole=True)
     return written.select(*EVENT_COLUMNS)
 
 
@@ -35,7 +36,7 @@ def events_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
     """The event log partitioned by UTC event date and clustered by host and time in each partition."""
     events = web_events(spark, root).withColumn("event_date", F.to_date("event_time"))
     return writers.write_partitions(events, output_path(spark, root, "web_events_by_date"), ["event_date"],
-                                    ["host", "event_time"])
+                                    ["host", "event_time"], whole=True)
 
 
 def devices_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -126,8 +127,8 @@ def user_growth_accounting(spark: SparkSession, root: str, as_of=None) -> DataFr
     written one partition per date."""
     events, d = _events_as_of(spark, root, as_of)
     states = growth.growth_accounting_backfill(growth.user_active_dates(events), d)
-    table = writers.write_partitions(states, output_path(spark, root, "user_growth_accounting"), ["date"])
-    return table.filter(F.col("date") <= F.lit(d))
+    table = writers.write_partitions(states, output_path(spark, root, "user_growth_accounting"), ["date"], whole=True)
+    return table
 
 
 def retention_curve(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +204,7 @@ def monthly_user_site_hits(spark: SparkSession, root: str, as_of=None) -> DataFr
     arrays = _user_month_arrays(events, d, "null").select(
         "user_id", F.col("daily").alias("hit_array"), "month_start", "first_found_date", "date_partition"
     )
-    return writers.write_partitions(arrays, output_path(spark, root, "monthly_user_site_hits"), ["date_partition"])
+    return writers.write_partitions(arrays, output_path(spark, root, "monthly_user_site_hits"), ["date_partition"], whole=True)
 
 
 def host_activity_reduced(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -252,6 +253,26 @@ def referrer_traffic_trends(spark: SparkSession, root: str) -> DataFrame:
     return analytics.traffic_trends(_events_with_devices(spark, root), min_total=500)
 
 
+def referrer_class_daily_hits(spark: SparkSession, root: str, min_total: int = 500) -> DataFrame:
+    """Daily hits per referrer class over all URLs, of classes with more than ``min_total`` hits."""
+    events = join_dimension(web_events(spark, root).filter(F.col("referrer").isNotNull()), devices(spark, root).select("device_id"), "device_id")
+    daily = events.groupBy(classify_referrer(F.col("referrer")).alias("referrer"), F.to_date("event_time").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("hits"))
+    frequent = daily.groupBy("referrer").agg(F.sum("hits").alias("total")).filter(F.col("total") > min_total)
+    return daily.join(frequent, "referrer", "left_semi")
+
+
+def page_flow(spark: SparkSession, root: str) -> DataFrame:
+    """For each page, which page its visitors open next on the same day, how often and by how many."""
+    visits = web_events(spark, root).filter(F.col("user_id").isNotNull() & F.col("url").isNotNull()).select("user_id", "event_time", "url").distinct()
+    steps = sequences.with_next(visits.withColumn("day", F.to_date("event_time")), ["user_id", "day"], ["event_time", "url"], "url",
+                                F.date_trunc("hour", "event_time"), "next_url")
+    per_user = steps.groupBy("url", "next_url", "user_id").agg(F.count(F.lit(1)).alias("visits"))
+    flows = per_user.groupBy("url", "next_url").agg(F.sum("visits").alias("num_visits"), F.count(F.lit(1)).alias("num_users"))
+    totals = flows.groupBy("url").agg(F.sum("num_visits").alias("total"))
+    return flows.join(totals, "url").select("url", "next_url", "num_visits", "num_users", (F.col("num_visits") / F.col("total")).alias("share"))
+
+
 def user_first_touch(spark: SparkSession, root: str) -> DataFrame:
     """Each user's earliest event with its host, URL, referrer and referrer class."""
     return analytics.first_touch(web_events(spark, root))

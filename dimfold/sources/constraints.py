@@ -75,3 +75,40 @@ def raise_on_not_null(report: DataFrame) -> None:
     if failed:
         names = ", ".join(f"{r.table_name}.{r.columns}: {r.violating_rows}" for r in failed)
         raise ConstraintViolation(f"NOT NULL violated: {names}")
+
+
+@dataclass(frozen=True)
+class Reference:
+    """Key ``columns`` of ``table`` that must stand in ``parent`` (there named ``parent_columns``)."""
+
+    table: str
+    columns: tuple[str, ...]
+    parent: str
+    parent_columns: tuple[str, ...] = ()
+
+
+def _reference_label(reference: Reference) -> list[Column]:
+    return [F.lit(reference.table).alias("table_name"), F.lit(",".join(reference.columns)).alias("columns"), F.lit(reference.parent).alias("parent_table")]
+
+
+def unmatched_keys(table: DataFrame, parent: DataFrame, reference: Reference) -> DataFrame:
+    """Distinct keys of ``table`` that no row of ``parent`` has: ``key`` (as text), ``rows`` that have it,
+    and ``complete``, whether no part of it is NULL.
+
+    Keys are counted before the join, so a frequent key is one row in it.
+    """
+    keys = table.groupBy(*reference.columns).agg(F.count(F.lit(1)).alias("rows"))
+    known = parent.select(*[F.col(p).alias(c) for p, c in zip(reference.parent_columns or reference.columns, reference.columns)])
+    return keys.join(known, list(reference.columns), "left_anti").select(
+        *_reference_label(reference), F.array(*[F.col(c).cast("string") for c in reference.columns]).alias("key"),
+        reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in reference.columns]).alias("complete"), "rows")
+
+
+def reference_report(unmatched: DataFrame, references: list[Reference]) -> DataFrame:
+    """One row per reference: ``null_rows``, ``orphan_rows`` and ``orphan_keys``, 0 where nothing is wrong."""
+    label = ["table_name", "columns", "parent_table"]
+    listed = unmatched.sparkSession.range(1).select(F.inline(F.array(*[F.struct(*_reference_label(r)) for r in references])))
+    counts = unmatched.groupBy(*label).agg(
+        F.sum(F.when(~F.col("complete"), F.col("rows"))).alias("null_rows"), F.sum(F.when(F.col("complete"), F.col("rows"))).alias("orphan_rows"),
+        F.count_if("complete").alias("orphan_keys"))
+    return listed.join(counts, label, "left").select(*label, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("null_rows", "orphan_rows", "orphan_keys")])

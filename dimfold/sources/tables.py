@@ -22,6 +22,18 @@ REQUEST_LOG_SCHEMA = T.StructType(
     ]
 )
 
+# Declared schema of the web event log, used when event files arrive as CSV.
+WEB_EVENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("url", T.StringType(), True),
+        T.StructField("referrer", T.StringType(), True),
+        T.StructField("user_id", T.LongType(), True),
+        T.StructField("device_id", T.LongType(), True),
+        T.StructField("host", T.StringType(), True),
+        T.StructField("event_time", T.TimestampType(), True),
+    ]
+)
+
 # Declared schema of the match table, used when match files arrive as CSV.
 MATCHES_SCHEMA = T.StructType(
     [

@@ -1,8 +1,8 @@
 """Writing job output: overwrite, partitioned snapshots, bucketed tables, new versions, layouts.
 
-A job never overwrites the table it is reading: a new version goes to a new location, and a
-partitioned snapshot replaces only the partitions present in the written data (dynamic
-partition overwrite), so re-running a period is repeatable.
+A job never overwrites the table it is reading: a new version goes to a new location.  A job over
+all periods replaces its whole table, so nothing of an earlier input stays.  A step for one period
+replaces only that period's partition (dynamic partition overwrite), so re-running it is repeatable.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
-                     sort_within: Sequence[str] = (), rebalance: bool = True) -> DataFrame:
-    """Write ``df`` into ``path`` partitioned by ``partition_by``, replacing only those partitions.
+                     sort_within: Sequence[str] = (), rebalance: bool = True, whole: bool = False) -> DataFrame:
+    """Write ``df`` into ``path`` partitioned by ``partition_by``, replacing only the partitions it
+    has, or with ``whole`` the whole table.
 
     Rows are rebalanced on the partition columns first: each task then writes few files, and
     adaptive execution splits a partition value that is much larger than the others across
@@ -34,7 +35,7 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     out = df.hint("rebalance", *partition_by) if rebalance else df
     if sort_within:
         out = out.sortWithinPartitions(*partition_by, *sort_within)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
      .partitionBy(*partition_by).parquet(path))
     return read_partitioned(df.sparkSession, path, df, partition_by)
 
@@ -68,13 +69,20 @@ def partition_or_build(history: DataFrame, path: str, column: str, value) -> Dat
     return read_partitioned(history.sparkSession, path, history, [column]).filter(F.col(column) == F.lit(value))
 
 
-def write_bucketed(df: DataFrame, name: str, path: str, key: str, buckets: int = 16) -> DataFrame:
+def write_bucketed(df: DataFrame, name: str, path: str, key: str, buckets: int = 16,
+                   partition_by: Sequence[str] = ()) -> DataFrame:
     """Save ``df`` as a catalog table hash-bucketed and sorted on ``key`` and return it.
 
-    Tables bucketed the same way on the join key join without an exchange.
+    Tables bucketed the same way on the join key join without an exchange.  With ``partition_by``
+    every partition has its own ``buckets``, so a join reads only the partitions that it filters for.
     """
-    (df.repartition(buckets, key).write.mode("overwrite").format("parquet")
-     .bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name))
+    # The writer puts a row into the bucket of this hash; dealing rows by it gives one file per bucket.
+    bucket = F.pmod(F.hash(key), F.lit(buckets))
+    out = df.repartition(*partition_by, bucket) if partition_by else df.repartition(buckets, key)
+    w = out.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key).option("path", path)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.saveAsTable(name)
     return df.sparkSession.table(name)
 
 

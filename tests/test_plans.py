@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from pyspark.sql import functions as F
 
@@ -77,3 +78,13 @@ def test_date_lists_read_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<user_id:bigint,event_time:timestamp_ntz>" in p
     assert "IsNotNull(user_id)" in p
     assert "LessThan(event_time,2023-04-01T00:00)" in p
+
+
+def test_one_date_reads_its_partition_and_joins_its_buckets(spark, sf001):
+    whole = {tuple(r) for r in matches.match_date_player_stats(spark, sf001).collect()}
+    day = min(r[0] for r in whole)
+    one = matches.match_date_player_stats(spark, sf001, day)
+    p = plan(one)
+    assert p.count("Bucketed: true") == 2 and re.search(r"PartitionFilters: \[[^]]*match_date", p)
+    assert p.count("Exchange") == 1  # the last aggregate's
+    assert {tuple(r) for r in one.collect()} == {r for r in whole if r[0] == day}

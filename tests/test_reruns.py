@@ -98,3 +98,43 @@ def test_active_users_cover_days_without_users(spark, tmp_path):
     _write(_events(spark, [(None, 0), (7, 1), (None, 3)]), str(tmp_path), "web_events")
     got = [(r.date.day, r.dau, r.wau) for r in web.daily_active_user_counts(spark, str(tmp_path)).orderBy("date").collect()]
     assert got == [(1, 0, 0), (2, 1, 1), (3, 0, 1), (4, 0, 1)]
+
+
+FULL_JOBS = [web.web_events_dedup, web.events_partitioned_write, web.users_cumulated, web.user_growth_accounting, web.user_monthly_hit_array,
+             web.monthly_user_site_hits, web.sum_first_days_hits]
+
+
+@pytest.mark.parametrize("job", FULL_JOBS)
+def test_full_jobs_forget_earlier_inputs(spark, tmp_path, job):
+    days = {"one": [(1, 0), (2, 1)], "more": [(1, 0), (2, 1), (1, 2), (3, 33)], "less": [(2, 1), (1, 2)]}
+    for name, rows in days.items():
+        _write(_events(spark, rows), str(tmp_path / name), "web_events")
+        expected = _rows(job(spark, str(tmp_path / name)))
+        _events(spark, rows).write.mode("overwrite").parquet(str(tmp_path / "same" / "web_events.parquet"))
+        assert _rows(job(spark, str(tmp_path / "same"))) == expected
+
+
+def test_cumulative_tables_forget_removed_years(spark, sf0001, tmp_path):
+    for table, period, jobs in (("player_seasons", "season", [dimensions.players_cumulative_backfill, dimensions.players_scd_backfill]),
+                                ("actor_films", "year", [dimensions.actors_cumulative_backfill, dimensions.actors_scd_backfill])):
+        raw = spark.read.parquet(os.path.join(sf0001, f"{table}.parquet"))
+        first, last = raw.agg(F.min(period), F.max(period)).first()
+        for name, rows in (("same", raw), ("same", raw.filter(F.col(period).between(first + 2, last - 2))), ("new", raw.filter(F.col(period).between(first + 2, last - 2)))):
+            rows.write.mode("overwrite").parquet(str(tmp_path / name / f"{table}.parquet"))
+            found = [_rows(job(spark, str(tmp_path / name))) for job in jobs]
+            previous, expected = (found, None) if name == "same" else (previous, found)
+        assert previous == expected
+
+
+@pytest.mark.parametrize("table, period, step, backfill", [
+    ("player_seasons", "season", dimensions.players_scd_incremental, dimensions.players_scd_backfill),
+    ("actor_films", "year", dimensions.actors_scd_incremental, dimensions.actors_scd_backfill)])
+def test_history_steps_need_only_the_last_period(spark, sf001, tmp_path, table, period, step, backfill):
+    raw = spark.read.parquet(os.path.join(sf001, f"{table}.parquet"))
+    last = raw.agg(F.max(period)).first()[0]
+    expected = _rows(backfill(spark, sf001))
+    path = str(tmp_path / f"{table}.parquet")
+    for rows in (F.col(period) <= last - 2, F.col(period) == last - 1, F.col(period) == last, F.col(period) == last):
+        raw.filter(rows).write.mode("overwrite").parquet(path)
+        got = _rows(step(spark, str(tmp_path)))
+    assert got == expected
