@@ -131,8 +131,10 @@ def test_cumulative_tables_forget_removed_years(spark, sf0001, tmp_path):
     ("actor_films", "year", dimensions.actors_scd_incremental, dimensions.actors_scd_backfill)])
 def test_history_steps_need_only_the_last_period(spark, sf001, tmp_path, table, period, step, backfill):
     raw = spark.read.parquet(os.path.join(sf001, f"{table}.parquet"))
-    last = raw.agg(F.max(period)).first()[0]
-    expected = _rows(backfill(spark, sf001))
+    periods = {r[0] for r in raw.select(period).distinct().collect()}
+    last = max(p for p in periods if {p - 1, p - 2} <= periods)  # a step needs the period right before
+    raw.filter(F.col(period) <= last).write.parquet(str(tmp_path / "whole" / f"{table}.parquet"))
+    expected = _rows(backfill(spark, str(tmp_path / "whole")))
     path = str(tmp_path / f"{table}.parquet")
     for rows in (F.col(period) <= last - 2, F.col(period) == last - 1, F.col(period) == last, F.col(period) == last):
         raw.filter(rows).write.mode("overwrite").parquet(path)
