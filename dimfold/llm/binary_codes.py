@@ -91,4 +91,5 @@ def nearest(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
                 ["vec_id", "fit", "code", "vector"])
 
     index = materialize(rows.mapInArrow(encode, "vec_id long, fit double, code binary, vector binary"), "codes")
-    return search(index, index.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PROBES), scorer, every, k, "double")
+    share = max(1, index.count() // (2 * PROBES))  # about twice as many as wanted, from all tasks
+    return search(index, index.filter(F.pmod(F.xxhash64("vec_id"), F.lit(share)) == 0).limit(PROBES), scorer, every, k, "double")

@@ -7,6 +7,7 @@ only pairs whose bound reaches the query's k-th best score are computed in full.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +19,8 @@ from dimfold.llm.tables import bound_batches, materialize
 from dimfold.llm.vector_search import PROBES, matrix, search, unpack, usable
 
 SCALE = 256
-#: Integer components beyond this count as this, so that sums of products fit 64 bits.
-LARGEST = 1 << 27
+#: Vectors of this length or more could have inner products beyond 64 bits.
+LONGEST = 2 ** 31.5
 
 
 class _Products:
@@ -51,7 +52,8 @@ def top_inner_products(vectors: DataFrame, every: int = 50, k: int = 5) -> DataF
     inner product, ties to the smaller vec_id: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Components x count as floor(256 x).  See ``vector_search.usable`` for the rows that take part;
-    vectors shorter than the longest count as filled up with zeros.  An empty table gives no rows.
+    vectors shorter than the longest count as filled up with zeros.  An empty table gives no rows.  A
+    vector so long that a product could pass 64 bits (``LONGEST``) raises a ValueError.
     """
     bound_batches(vectors.sparkSession, rows=4096)
     rows = usable(vectors)
@@ -59,9 +61,12 @@ def top_inner_products(vectors: DataFrame, every: int = 50, k: int = 5) -> DataF
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.clip(np.floor(SCALE * matrix(batch.column("embedding"), width)), -LARGEST, LARGEST)
+            values = np.floor(SCALE * matrix(batch.column("embedding"), width))
+            lengths = np.linalg.norm(values, axis=1)
+            if not (lengths < LONGEST).all():
+                raise ValueError("inner products of these vectors could pass 64 bits")
             yield pa.RecordBatch.from_arrays(
-                [batch.column("vec_id"), pa.array(np.linalg.norm(values, axis=1)), pa.array([r.tobytes() for r in values.astype("<i8")], pa.binary())],
+                [batch.column("vec_id"), pa.array(lengths), pa.array([r.tobytes() for r in values.astype("<i8")], pa.binary())],
                 ["vec_id", "length", "vector"])
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,4 +83,7 @@ def top_inner_products(vectors: DataFrame, every: int = 50, k: int = 5) -> DataF
     gram = np.zeros(width * width)
     gram[cells.column(0).to_numpy()] = cells.column(1).to_numpy()
     rotation = np.linalg.eigh(gram.reshape(width, width))[1][:, ::-1]
-    return search(index, index.orderBy(F.col("length").desc(), "vec_id").limit(PROBES), _Products(rotation), every, k, "long")
+    n, lengths = index.agg(F.count("*"), F.percentile_approx("length", [1 - 2.0 ** -i for i in range(40)], 1000)).first()
+    # Among the longest vectors, about twice as many as wanted; they only give first bounds.
+    long_enough = lengths[min(39, int(math.log2(max(1.0, n / (2 * PROBES)))))] if n else 0.0
+    return search(index, index.filter(F.col("length") >= long_enough).limit(PROBES), _Products(rotation), every, k, "long")

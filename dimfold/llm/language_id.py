@@ -106,11 +106,11 @@ def fit(labelled: DataFrame) -> Model:
     """Learn from ``text`` and ``lang``; rows where either is null are ignored.
 
     Document frequencies are counted over all labelled texts.  The regression sees at most
-    ``MOST_EXAMPLES`` texts of a language, chosen by a hash; every fifth of them sets the
-    temperature only.  Without labelled texts the model answers ``und``.
+    ``MOST_EXAMPLES`` texts of a language, chosen by a hash of all columns, so that copies of a text are
+    drawn one by one if their other columns differ; every fifth of them sets the temperature only.  Without labelled texts the model answers ``und``.
     """
     bound_batches(labelled.sparkSession)
-    known = labelled.select("text", "lang").filter("text is not null and lang is not null")
+    known = labelled.withColumn("_draw", F.xxhash64(*labelled.columns)).select("text", "lang", "_draw").filter("text is not null and lang is not null")
     counts = known.select("text").mapInArrow(_document_counts, "bucket long, texts long").groupBy("bucket").agg(F.sum("texts")).toArrow()
     frequency = dict(zip(*(c.to_pylist() for c in counts.columns)))
     n = frequency.pop(-1, 0)
@@ -123,9 +123,9 @@ def fit(labelled: DataFrame) -> Model:
     languages = sorted(sized)
     # A share of each language by hash, so that no text is moved to choose examples.
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, MOST_EXAMPLES / sized[lang]))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+    draw = F.pmod(F.col("_draw"), F.lit(1 << 30)) / (1 << 30)
     chosen = known.filter((F.length("text") <= LONGEST_EXAMPLE) & (draw < F.element_at(share, F.col("lang"))))
-    rows = chosen.mapInArrow(_buckets, "found binary, lang string").limit(2 * MOST_EXAMPLES * len(languages)).toArrow()
+    rows = chosen.select("text", "lang").mapInArrow(_buckets, "found binary, lang string").limit(2 * MOST_EXAMPLES * len(languages)).toArrow()
     pairs = sorted(zip(rows.column("found").to_pylist(), rows.column("lang").to_pylist()))
     examples = []
     for found, _ in pairs:

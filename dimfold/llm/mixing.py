@@ -3,7 +3,8 @@
 A source that must supply ``m`` times its size gives every document ``floor(m)`` certain copies.
 The rest of its target comes from a fixed-size sample without replacement: each document gets a
 random number U, its odds U / (1 - U) are divided by its inclusion odds p / (1 - p), and the
-documents of smallest quotient are taken until their words fill what is left.
+documents of smallest quotient are taken until their words fill what is left.  Inclusion odds grow with
+a document's size, so the sample's words vary little from one seed to another.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimfold.llm.tables import materialize
+from dimfold.operators.joins import join_dimension
 
 #: No source gives more than this many times its own size.
 MOST_COPIES = 3
@@ -62,15 +64,18 @@ def mix_sources(docs: DataFrame, seed: int = 1) -> DataFrame:
     }
     sized = materialize(docs.select("source", *[c.alias(name) for name, c in measured.items()]), "sizes")
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    targets = source_targets(sized.groupBy("_source", "source").agg(F.sum("size").alias("source_size"))).withColumns({
-        "_certain": F.floor(share), "_odds": (share - F.floor(share)) / (1 - share + F.floor(share)), "_need": (share - F.floor(share)) * F.col("source_size")})
+    sums = sized.groupBy("_source", "source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size").cast("double") ** 2).alias("_squares"))
+    need = (share - F.floor(share)) * F.col("source_size")
+    targets = materialize(source_targets(sums).withColumns({
+        "_certain": F.floor(share), "_need": need, "_per_word": F.when(F.col("_squares") > 0, need / F.col("_squares")).otherwise(0.0)}), "targets")
 
-    # The documents of a source have equal inclusion odds here.  x / (1 + x) keeps the order of the
-    # quotients and maps them to the unit interval, where slices can sum them.
-    quotient = F.col("_uniform") / (1 - F.col("_uniform")) / F.col("_odds")
-    rank = F.when(F.col("_odds") > 0, quotient / (1 + quotient)).otherwise(1.0)
+    # With inclusion in proportion to size, the expected words are those needed.  x / (1 + x) keeps the
+    # order of the quotients and maps them to the unit interval, where slices can sum them.
+    inclusion = F.least(F.col("_per_word") * F.col("size"), F.lit(1 - 2.0 ** -20))
+    quotient = F.col("_uniform") / (1 - F.col("_uniform")) * (1 - inclusion) / inclusion
+    rank = F.when(inclusion > 0, quotient / (1 + quotient)).otherwise(1.0)
     slice_ = F.least(F.floor(rank * SLICES), F.lit(SLICES - 1))
-    ranked = sized.drop("source").join(targets.select("_source", "_odds", "_need"), "_source").filter("_need > 0").select(
+    ranked = join_dimension(sized.drop("source"), targets.select("_source", "_per_word", "_need"), "_source").filter("_need > 0").select(
         "_source", "size", "_need", rank.alias("_rank"), slice_.alias("_slice"))
     upto = Window.partitionBy("_source").orderBy("_slice")
     slices = ranked.groupBy("_source", "_slice").agg(F.sum("size").alias("words"), F.max("_need").alias("_need")).withColumn("_upto", F.sum("words").over(upto))
@@ -79,9 +84,11 @@ def mix_sources(docs: DataFrame, seed: int = 1) -> DataFrame:
     # Within the slice where the sample ends, a document is taken while that brings the sum nearer.
     order = Window.partitionBy("_source").orderBy("_rank")
     inside = ranked.join(ends, "_source").filter("_slice = _end._slice").withColumn("_upto", F.col("_end.before") + F.sum("size").over(order))
-    cuts = inside.groupBy("_source").agg(F.max(F.when(F.col("_upto") - F.col("_need") <= F.col("size") / 2, F.col("_rank"))).alias("cut"),
-                                         F.max(F.col("_end._slice") / SLICES).alias("begin"))
-    bounds = targets.drop("source", "weight").join(cuts, "_source", "left").withColumn("_cut", F.coalesce("cut", F.col("begin") - 2.0 ** -60, F.lit(-1.0)))
-    taken = (F.col("_odds") > 0) & (rank <= F.col("_cut"))
-    return docs.withColumns(measured).join(bounds, "_source").select(
+    cuts = inside.groupBy("_source").agg(F.max(F.when(F.col("_upto") - F.col("_need") <= F.col("size") / 2, F.col("_rank"))).alias("_last"),
+                                         F.max(F.col("_end._slice") / SLICES).alias("_begin"))
+    cut = F.coalesce("_last", F.col("_begin") - 2.0 ** -60, F.lit(-1.0))
+    bounds = materialize(targets.drop("source", "_squares").join(cuts, "_source", "left").withColumn("_cut", cut), "cuts")
+    taken = (inclusion > 0) & (rank <= F.col("_cut"))
+    # One row per source: broadcast where their count allows, so that texts stay where they are.
+    return join_dimension(docs.withColumns(measured), bounds, "_source").select(
         *docs.columns, "size", "source_size", "target", (F.col("_certain") + taken.cast("long")).alias("copies"))

@@ -88,7 +88,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = list(shingle_sets(batch.column("text"), WIDTH))
         own = [len(s) > 0 and _set_id(s) == i for s, i in zip(sets, batch.column("set_id").to_pylist())]
-        out = batch.drop_columns(["text", "set_id"])
+        out = batch.drop_columns(["text"])
         packed = pa.array([s.tobytes() if o else None for s, o in zip(sets, own)], pa.binary())
         yield out.append_column("shingles", packed).filter(pa.array(own, pa.bool_()))
 
@@ -166,8 +166,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     compared = (
         texts.join(members, texts.doc_id == members.node)
         .select("family", "node", "set_id", "block", "blocks", "text")
-        .mapInArrow(_sets, "family long, node long, block int, blocks int, shingles binary")
-        .dropDuplicates(["node"])
+        .mapInArrow(_sets, "family long, node long, set_id binary, block int, blocks int, shingles binary")
+        .dropDuplicates(["node", "set_id"])  # a doc_id may have several texts
         .withColumn("other", F.explode(others))
         .select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "shingles"))
     links = compared.repartition("family", "low", "high").sortWithinPartitions("family", "low", "high").mapInArrow(_links, "a long, b long")

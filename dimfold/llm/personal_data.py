@@ -1,8 +1,8 @@
 """Personal data in texts: fixed formats, and identifiers found by bootstrapping from them.
 
 E-mail addresses, IP addresses, card and phone numbers follow fixed formats.  These seeds then teach
-where identifiers stand: the words before them are lexical patterns, and every token with a digit
-that follows such words is an instance.  Patterns and instances form a bipartite graph.  Scores go
+where identifiers stand: the two words before them, the one before and the one after are lexical
+patterns, and every token with digits beside such words is an instance.  Patterns and instances form a bipartite graph.  Scores go
 back and forth over it (a pattern is as good as its instances, an instance as its patterns), and the
 instances of patterns that end with high confidence are reported as further identifiers.
 """
@@ -10,7 +10,9 @@ instances of patterns that end with high confidence are reported as further iden
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,8 +28,12 @@ _DIGITS = re.compile(r"[^0-9]")
 _NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
 KINDS = ("email", "ip", "card", "phone")
 
-#: Identifiers without a fixed format: a token with four digits or more, 6 to 40 characters long.
-_TOKEN = re.compile(r"(?<!\S)(?=\S{6,40}(?!\S))(?:[A-Za-z_#:=-]*[0-9]){4}\S*")
+#: Identifiers without a fixed format: a token with four digits or more, without brackets, quotes and
+#: punctuation around it, and at least ``SHORTEST`` characters long.
+_TOKEN = re.compile(r"(?<!\S)[(\[{<\"']*+((?:[A-Za-z_#:=./-]*+[0-9]){4}(?:[\w#:=./-]*\w)?)")
+SHORTEST = 6
+#: Characters beside an identifier in which words count as its context.
+BESIDE = 40
 _WORDS = re.compile(r"[^\W\d_]+")
 #: A pattern needs this many distinct instances and this confidence to report new identifiers.
 SUPPORT, CONFIDENCE, ROUNDS = 5, 0.6, 3
@@ -63,13 +69,20 @@ def fixed_formats(text: str) -> list[tuple[str, int, int]]:
 def contexts(text: str, seeds: list[tuple[str, int, int]]) -> Iterator[tuple[str, str, int, int, bool]]:
     """``(pattern, instance, start, end, known)`` of seeds and of other tokens with digits."""
     taken = sorted((a, b) for _, a, b in seeds)
-    others = [m.span() for m in _TOKEN.finditer(text)] if seeds or any(c.isdigit() for c in text) else []
-    free = [(a, b) for a, b in others if not any(x < b and a < y for x, y in taken)] if taken else others
+    starts, ends = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
+    free = []
+    for m in _TOKEN.finditer(text):
+        a, b = m.span(1)
+        earlier = bisect_left(starts, b)  # seeds that begin before the token ends
+        if b - a >= SHORTEST and not (earlier and ends[earlier - 1] > a):
+            free.append((a, b))
     for known, spans in ((True, taken), (False, free)):
         for a, b in spans:
-            before = _WORDS.findall(text, max(0, a - 40), a)[-2:]
-            if len(before) == 2:
-                yield " ".join(before).lower(), text[a:b], a, b, known
+            before = [w.lower() for w in _WORDS.findall(text, max(0, a - BESIDE), a)[-2:]]
+            after = _WORDS.search(text, b, b + BESIDE)
+            patterns = [" ".join(before[-n:]) + " _" for n in range(1, len(before) + 1)] + ([f"_ {after.group().lower()}"] if after else [])
+            for pattern in patterns:
+                yield pattern, text[a:b], a, b, known
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -280,3 +280,64 @@ def test_texts_without_letters_have_no_language(spark):
     rows = language_id.languages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), language_id.fit(taught)).collect()
     answers = {r.doc_id: (r.lang_pred, r.score) for r in rows}
     assert all(answers[i] == ("und", 0.0) for i in range(6)) and answers[6][0] in ("xa", "xb")
+
+
+def test_inner_products_are_exact_for_large_components(spark):
+    schema, rng = "vec_id long, embedding array<double>", np.random.default_rng(9)
+    vectors = np.concatenate([rng.normal(size=(300, 8)), rng.normal(size=(10, 8)) * 1e6])
+    vectors[20:30] = vectors[3]  # ties
+    whole = np.floor(256 * vectors).astype(np.int64)
+    want = []
+    for q in range(0, len(vectors), 50):
+        scores = whole @ whole[q]
+        order = [i for i in np.lexsort((np.arange(len(vectors)), -scores)) if i != q][:5]
+        want += [(q, rank + 1, int(i), int(scores[i])) for rank, i in enumerate(order)]
+    got = inner_products.top_inner_products(spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], schema))
+    assert sorted(map(tuple, got.collect())) == want
+    with pytest.raises(Exception, match="64 bits"):
+        inner_products.top_inner_products(spark.createDataFrame([(0, [1e12]), (1, [1.0])], schema)).count()
+
+
+def test_both_texts_of_a_repeated_id_keep_their_links(spark):
+    rng = random.Random(7)
+    one, two = (" ".join(words(rng, 60)) for _ in range(2))
+    made = [(5, one), (5, two), (7, one + " more"), (8, two + " more"), (9, " ".join(words(rng, 60)))]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(5, 5), (5, 5), (7, 5), (8, 5), (9, 9)]
+
+
+def test_a_language_of_copies_is_learned(spark):
+    made = [(i, "krt zug yyk rst", "xb") for i in range(3000)] + [(5000 + i, "aeio lumn ola", "xa") for i in range(2500)]
+    model = language_id.fit(spark.createDataFrame(made, "doc_id long, text string, lang string"))
+    asked = spark.createDataFrame([(1, "zug krt"), (2, "ola aeio")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language_id.languages(asked, model).collect()} == {1: "xb", 2: "xa"}
+
+
+def test_longer_documents_are_likelier_in_the_mix(spark):
+    rng = random.Random(3)
+    made = [(i, "w " * rng.choice([5, 50]), "ab"[i % 2], i, i) for i in range(4000)]
+    out = mixing.mix_sources(spark.createDataFrame(made, "doc_id long, text string, source string, begin int, cut int"))
+    assert {"begin", "cut"} < set(out.columns)
+    sampled = out.filter("target < source_size").groupBy("size").agg(F.avg("copies").alias("taken")).collect()
+    taken = {r["size"]: r.taken for r in sampled}
+    assert 0 < taken[5] < taken[50] < 1
+
+
+def test_identifiers_after_varying_words_are_found(spark):
+    """The addresses and customer numbers are made up for the test."""
+    rng = random.Random(2)
+    vary = lambda: " ".join(words(rng, 3))
+    made = [(i, f"{vary()} customer c{i}@mail.example {vary()}") for i in range(30)]
+    numbers = ["AB-123456", "123.456.789-09", "12/345/67890", "AB123456", "9" * 60]
+    made += [(100 + i, f"{vary()} customer ({n}), {vary()}") for i, n in enumerate(numbers)] + [(200, f"{vary()} total 123456 {vary()}")]
+    table = spark.createDataFrame(made, "doc_id long, text string")
+    texts = dict(made)
+    got = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "other"] for r in personal_data.personal_data(table).collect()}
+    assert [got[100 + i] for i in range(len(numbers))] == [[n] for n in numbers] and got[200] == []
+
+
+def test_contexts_of_a_long_text_take_linear_time():
+    text = " ".join(f"at 10.0.{i % 250}.7 or A-{i:06d}" for i in range(60_000))
+    begun = time.process_time()
+    assert sum(1 for *_, known in personal_data.contexts(text, personal_data.fixed_formats(text)) if not known) > 60_000
+    assert time.process_time() - begun < 20
