@@ -30,8 +30,8 @@ def _season_struct(df_cols=PLAYER_SEASON_FIELDS):
     return F.struct(*[F.col(c) for c in df_cols])
 
 
-def players_backfill(player_seasons: DataFrame, end_season: int) -> DataFrame:
-    """Every player snapshot from the player's first season to ``end_season``.
+def players_backfill(player_seasons: DataFrame, end_season: int, from_season: int | None = None) -> DataFrame:
+    """Every player snapshot from the player's first season, or ``from_season`` if later, to ``end_season``.
 
     Static attributes come from the earliest season row; the tier and ``years_since_last_active``
     from the latest row at or before the snapshot's season.
@@ -45,7 +45,7 @@ def players_backfill(player_seasons: DataFrame, end_season: int) -> DataFrame:
         "player_name",
         "static",
         "history",
-        F.explode(F.sequence(F.col("first_season"), F.lit(end_season))).alias("current_season"),
+        F.explode(F.sequence(F.greatest(F.col("first_season"), F.lit(from_season)), F.lit(end_season))).alias("current_season"),
     )
     so_far = F.filter(F.col("history"), lambda h: h["season"] <= F.col("current_season"))
     snaps = snaps.withColumn("seasons", so_far).withColumn("latest", F.element_at(F.col("seasons"), -1))

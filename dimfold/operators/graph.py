@@ -44,10 +44,9 @@ def cooccurrence_edges(df: DataFrame, member: str, group: str, side: str, measur
                       F.col(measure).alias("_om"))
     pairs = left.join(right, "_g").filter(F.col("_s") > F.col("_o"))
     edge_type = F.when(F.col("_ss").eqNullSafe(F.col("_os")) & F.col("_ss").isNotNull(), F.lit(same)).otherwise(F.lit(different))
-    return pairs.groupBy(
-        F.col("_s").alias("subject_player_id"), F.col("_o").alias("object_player_id"), edge_type.alias("edge_type")
-    ).agg(
-        F.count_distinct("_g").alias("num_games"),
-        F.sum(F.coalesce(F.col("_sm").cast("double"), F.lit(0.0))).alias("subject_points"),
-        F.sum(F.coalesce(F.col("_om").cast("double"), F.lit(0.0))).alias("object_points"),
-    )
+    # The join has each group's pairs together, so they are made distinct per group without a shuffle.
+    per_group = pairs.groupBy("_g", "_s", "_o", edge_type.alias("edge_type")).agg(
+        F.sum(F.coalesce(F.col("_sm").cast("double"), F.lit(0.0))).alias("_sm"),
+        F.sum(F.coalesce(F.col("_om").cast("double"), F.lit(0.0))).alias("_om"))
+    return per_group.groupBy(F.col("_s").alias("subject_player_id"), F.col("_o").alias("object_player_id"), "edge_type").agg(
+        F.count(F.lit(1)).alias("num_games"), F.sum("_sm").alias("subject_points"), F.sum("_om").alias("object_points"))

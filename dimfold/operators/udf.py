@@ -35,7 +35,12 @@ def register(spark: SparkSession, name: str, fn: Callable[[object], object], ret
 
 
 def apply_per_distinct(df: DataFrame, column: str, udf: Callable[..., Column], output: str) -> DataFrame:
-    """Add ``output`` = ``udf(column)``, evaluating the function once per distinct value."""
+    """Add ``output`` = ``udf(column)``, evaluating the function once per distinct value.
+
+    A stream has no distinct values to join with, so there it is evaluated for every row.
+    """
+    if df.isStreaming:
+        return df.withColumn(output, udf(F.col(column)))
     keys = df.select(column).distinct()
     mapped = keys.select(F.col(column).alias("_k"), udf(F.col(column)).alias(output))
     joined = join_dimension(df, mapped.withColumnRenamed("_k", column), column, "left")

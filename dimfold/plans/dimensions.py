@@ -46,8 +46,9 @@ def players_cumulative_step(spark: SparkSession, root: str, season: int | None =
 
 
 def _latest_players(spark: SparkSession, root: str) -> DataFrame:
-    snaps = _players_snapshots(spark, root)
-    return snaps.filter(F.col("current_season") == scalar(snaps, F.max("current_season")))
+    seasons = _player_seasons(spark, root)
+    last = scalar(seasons, F.max("season"))
+    return cumulative.players_backfill(seasons, last, from_season=last)
 
 
 def player_history_unnest(spark: SparkSession, root: str) -> DataFrame:

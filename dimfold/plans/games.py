@@ -33,11 +33,12 @@ def game_details_dedup(spark: SparkSession, root: str) -> DataFrame:
     return writers.overwrite(_details(spark, root), output_path(spark, root, "game_details"))
 
 
-def _player_game_fact(spark: SparkSession, root: str) -> DataFrame:
+def _player_game_fact(spark: SparkSession, root: str, of_game: tuple[str, ...] = ()) -> DataFrame:
+    """The player-game fact, with further columns ``of_game`` from the game."""
     details = _details(spark, root)
     games = _games(spark, root).select(
         "game_id", F.col("game_date_est").alias("dim_game_date"), F.col("season").alias("dim_season"),
-        "home_team_id",
+        "home_team_id", *of_game,
     )
     j = join_dimension(details, games, "game_id")
     comment = F.col("comment")
@@ -55,6 +56,7 @@ def _player_game_fact(spark: SparkSession, root: str) -> DataFrame:
         flag("NWT").alias("dim_not_with_team"),
         decimal_minutes(F.col("min")).alias("m_minutes"),
         *[F.col(c).alias("m_turnovers" if c == "TO" else f"m_{c}") for c in FACT_STATS],
+        *of_game,
     )
 
 
@@ -73,9 +75,7 @@ def player_game_tier_as_of(spark: SparkSession, root: str) -> DataFrame:
 
 def scoring_rollups(spark: SparkSession, root: str) -> DataFrame:
     """Points by (player, team) and (player, season) and points and wins by team, in one aggregation."""
-    fact = _player_game_fact(spark, root)
-    results = _games(spark, root).select("game_id", "home_team_wins")
-    j = join_dimension(fact, results, "game_id")
+    j = _player_game_fact(spark, root, ("home_team_wins",))
     won = (F.col("dim_is_playing_at_home") & (F.col("home_team_wins") == 1)) | (
         ~F.col("dim_is_playing_at_home") & (F.col("home_team_wins") == 0))
     agg = j.select("player_id", "team_id", F.col("dim_season").alias("season"), "m_pts", "game_id",

@@ -4,25 +4,23 @@ Each job runs a checkpointed Structured Streaming query over the files of the ra
 stream with ``availableNow`` (process what has arrived, then stop); run again, it resumes from
 its checkpoint.  The returned DataFrame is the sink's content read back.
 
-Windows and sessions also emit what is still open at the end of the input, after which their stream
-takes no more rows.  They therefore keep one table per set of input files: a rerun over the same
-files resumes it, and new files start a new one.
+Windows and sessions are returned with those still open, which are read from the stream's state and
+grow when new files arrive.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimfold.session import configure, output_path
-from dimfold.sources.tables import REQUEST_LOG_SCHEMA, read_table, stream_glob, table_path
+from dimfold.sources.tables import REQUEST_LOG_SCHEMA, read_table, stream_glob
 from dimfold.streaming import requests as rq
 from dimfold.streaming import sinks
 from dimfold.streaming.sources import file_stream
-from dimfold.streaming.windows import EndOfInput, sessions, tumbling_counts
+from dimfold.streaming.windows import drop_repeated, open_sessions, open_windows, sessions, tumbling_counts
 
 VALID_COLUMNS = rq.RAW_COLUMNS + ("event_timestamp",)
 
@@ -36,12 +34,6 @@ def _raw(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH)
     return file_stream(spark, stream_glob(root, "request_log"), REQUEST_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
 
 
-def _closed_stream_path(spark: SparkSession, root: str, name: str) -> str:
-    """Where a stream that ends with its input keeps its table: one place per set of input files."""
-    files = sorted(spark.read.schema(REQUEST_LOG_SCHEMA).parquet(table_path(root, "request_log")).inputFiles())
-    return output_path(spark, root, name, hashlib.sha256("\n".join(files).encode()).hexdigest()[:12])
-
-
 def _read_batches(spark: SparkSession, path: str, columns) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 
@@ -86,7 +78,7 @@ def request_stream_dedup(spark: SparkSession, root: str, lateness: str = "3 hour
     """
     base = output_path(spark, root, "request_dedup")
     valid = rq.valid_records(rq.parse_event_time(_raw(spark, root, files_per_batch)))
-    deduped = valid.withWatermark("event_timestamp", lateness).dropDuplicatesWithinWatermark()
+    deduped = drop_repeated(valid, "event_timestamp", lateness)
     sink = os.path.join(base, "sink")
     sinks.run_available(sinks.start(deduped, os.path.join(base, "_checkpoint"), fmt="parquet", path=sink))
     return spark.read.parquet(sink).select(*VALID_COLUMNS)
@@ -120,18 +112,16 @@ def processed_events_publish(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _windowed(spark: SparkSession, root: str, keys, name: str) -> DataFrame:
-    base = _closed_stream_path(spark, root, name)
+    base = output_path(spark, root, name)
+    sink, checkpoint = os.path.join(base, "sink"), os.path.join(base, "_checkpoint")
     valid = rq.valid_records(rq.parse_event_time(_raw(spark, root)))
-    end = EndOfInput(spark, os.path.join(base, "_control"), valid, "event_timestamp")
-    counts = tumbling_counts(end.attach(valid), "event_timestamp", keys, "5 minutes", "15 seconds")
-    sink = os.path.join(base, "sink")
-    checkpoint = os.path.join(base, "_checkpoint")
-    end.run(lambda: sinks.start(counts, checkpoint, fmt="parquet", path=sink))
-    return spark.read.parquet(sink)
+    sinks.run_available(sinks.start(tumbling_counts(valid, "event_timestamp", keys, "5 minutes", "15 seconds"), checkpoint, path=sink))
+    still_open = open_windows(spark, checkpoint, keys)
+    return spark.read.schema(still_open.schema).parquet(sink).unionByName(still_open)
 
 
 def host_tumbling_hits(spark: SparkSession, root: str) -> DataFrame:
-    """Hits per host in five-minute event-time windows, emitted once, 15-second watermark."""
+    """Hits per host in five-minute event-time windows, emitted once after a 15-second watermark."""
     out = _windowed(spark, root, ["host"], "host_tumbling_hits")
     return out.select("window_start", "window_end", "host", "num_hits")
 
@@ -144,14 +134,12 @@ def host_referrer_tumbling_hits(spark: SparkSession, root: str) -> DataFrame:
 
 def ip_host_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Sessions per IP and host with a five-minute inactivity gap, exact copies dropped."""
-    base = _closed_stream_path(spark, root, "ip_host_sessions")
+    base = output_path(spark, root, "ip_host_sessions")
+    sink, checkpoint = os.path.join(base, "sink"), os.path.join(base, "_checkpoint")
     valid = rq.valid_records(rq.parse_event_time(_raw(spark, root)))
-    end = EndOfInput(spark, os.path.join(base, "_control"), valid, "event_timestamp")
-    s = sessions(end.attach(valid), "event_timestamp", ["ip", "host"], "5 minutes", "3 hours")
-    sink = os.path.join(base, "sink")
-    checkpoint = os.path.join(base, "_checkpoint")
-    end.run(lambda: sinks.start(s, checkpoint, fmt="parquet", path=sink))
-    return spark.read.parquet(sink).select("ip", "host", "session_start", "session_end", "num_events")
+    sinks.run_available(sinks.start(sessions(valid, "event_timestamp", ["ip", "host"], "5 minutes", "3 hours"), checkpoint, path=sink))
+    still_open = open_sessions(spark, checkpoint, ["ip", "host"])
+    return spark.read.schema(still_open.schema).parquet(sink).unionByName(still_open)
 
 
 def session_stats_by_host(spark: SparkSession, root: str) -> DataFrame:

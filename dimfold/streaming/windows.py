@@ -1,101 +1,45 @@
 """Event-time aggregation of streams: tumbling windows and inactivity sessions.
 
-Windows are emitted once (append mode) after the watermark passes their end.  For a bounded
-replay of a finite input, ``EndOfInput`` adds a control stream whose single far-future marker
-advances the watermark past every real window, so the last windows are emitted too (the same
-effect as a final watermark at the end of a bounded input); markers never reach the counts.
+The stream emits a window or session once, when the watermark has passed its end.  What is still open
+stays in the stream's state: ``open_windows`` and ``open_sessions`` read it from there, so a report is
+complete after every run and the next run goes on counting where the last one stopped.
 """
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-END_MARKER = "_end_of_input"
-END_TIME = datetime.datetime(9000, 1, 1)
 
+def drop_repeated(events: DataFrame, ts: str, lateness: str) -> DataFrame:
+    """Drop exact copies that arrive within ``lateness`` of each other.
 
-class EndOfInput:
-    """A control folder whose marker files close every open window of a replayed stream.
-
-    Use it for bounded replays (backfills, tests) only: once a marker has moved the watermark to
-    the far future, every later real row is late, so a stream that has been closed this way must
-    not be continued with new data under the same checkpoint.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, like: DataFrame, ts: str):
-        self.spark, self.path, self.ts = spark, path, ts
-        self.schema = T.StructType(list(like.schema.fields) + [T.StructField(END_MARKER, T.BooleanType(), True)])
-        self._n = 0
-
-    def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self.schema).parquet(self.path)
-
-    def attach(self, events: DataFrame) -> DataFrame:
-        """The real stream and the control stream as one (markers flagged by ``END_MARKER``)."""
-        self.prepare()
-        return events.withColumn(END_MARKER, F.lit(False)).unionByName(self.stream())
-
-    def prepare(self) -> None:
-        """Create the control folder (empty) so the stream can start before any marker exists."""
-        self._rows(0, None).write.mode("append").parquet(self.path)
-
-    def run(self, start_query, flushes: int = 1) -> None:
-        """Run ``start_query()`` to the end of the input, then once per marker to close windows.
-
-        A stream that an earlier run has closed gets no further markers.
-        """
-        from dimfold.streaming.sinks import run_available
-
-        run_available(start_query())
-        if not self.spark.read.schema(self.schema).parquet(self.path).isEmpty():
-            return
-        for _ in range(flushes):
-            self.signal()
-            run_available(start_query())
-
-    def signal(self) -> None:
-        """Write one more marker; each one is a micro-batch that moves the watermark on."""
-        self._n += 1
-        self._rows(1, END_TIME + datetime.timedelta(seconds=self._n)).write.mode("append").parquet(self.path)
-
-    def _rows(self, n: int, at: datetime.datetime | None) -> DataFrame:
-        """``n`` control rows (0 or 1) built on the JVM side: NULL fields, the marker time, the flag."""
-        cols = []
-        for f in self.schema.fields:
-            if f.name == self.ts:
-                value = F.lit(at)
-            elif f.name == END_MARKER:
-                value = F.lit(True)
-            else:
-                value = F.lit(None)
-            cols.append(value.cast(f.dataType).alias(f.name))
-        return self.spark.range(n, numPartitions=1).select(*cols)
-
-
-def drop_markers(df: DataFrame, ts: str) -> DataFrame:
-    """Remove end-of-input markers after the watermark has seen them.
-
-    The predicate mentions the event-time column on purpose: the optimizer moves filters that do
-    not mention it below the watermark, where the markers would never advance it.
+    The state holds a fingerprint of 128 bits for every row, not the row.
     """
-    if END_MARKER in df.columns:
-        return df.filter(~F.col(END_MARKER) | F.col(ts).isNull()).drop(END_MARKER)
-    return df
+    # A hash skips NULLs, so which columns are NULL counts too.
+    columns = [F.col(c) for c in events.columns]
+    marks = [*columns, *[c.isNull() for c in columns]]
+    prints = {"_print_1": F.xxhash64(*marks), "_print_2": F.xxhash64(F.lit(1), *marks)}
+    return events.withColumns(prints).withWatermark(ts, lateness).dropDuplicatesWithinWatermark(list(prints)).drop(*prints)
 
 
 def tumbling_counts(events: DataFrame, ts: str, keys: Sequence[str], size: str = "5 minutes",
                     watermark: str = "15 seconds", name: str = "num_hits") -> DataFrame:
     """Rows per epoch-aligned ``[start, start + size)`` window and keys, with bounded disorder."""
-    counted = drop_markers(events.withWatermark(ts, watermark), ts)
+    counted = events.withWatermark(ts, watermark)
     agg = counted.groupBy(F.window(F.col(ts), size).alias("w"), *keys).agg(F.count(F.lit(1)).alias(name))
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, name)
 
 
+def open_windows(spark: SparkSession, checkpoint: str, keys: Sequence[str], name: str = "num_hits") -> DataFrame:
+    """The windows that a stopped ``tumbling_counts`` stream has not emitted yet, as counted so far."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
+                        *[F.col("key")[k].alias(k) for k in keys], F.col("value.count").alias(name))
+
+
 def sessions(events: DataFrame, ts: str, keys: Sequence[str], gap: str = "5 minutes",
              watermark: str = "3 hours", dedup: bool = True) -> DataFrame:
     """Sessions per keys: a row more than ``gap`` after the previous one starts a new session.
@@ -105,10 +49,14 @@ def sessions(events: DataFrame, ts: str, keys: Sequence[str], gap: str = "5 minu
     """
     # Merge sessions inside each task before the shuffle, so a busy key sends few partial sessions.
     events.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
-    marked = events.withWatermark(ts, watermark)
-    if dedup:
-        marked = marked.dropDuplicatesWithinWatermark()
-    rows = drop_markers(marked, ts)
+    rows = drop_repeated(events, ts, watermark) if dedup else events.withWatermark(ts, watermark)
     agg = rows.groupBy(*keys, F.session_window(F.col(ts), gap).alias("s")).agg(F.count(F.lit(1)).alias("num_events"))
     return agg.select(*keys, F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
                       "num_events")
+
+
+def open_sessions(spark: SparkSession, checkpoint: str, keys: Sequence[str]) -> DataFrame:
+    """The sessions that a stopped ``sessions`` stream has not emitted yet, with their events so far."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(*[F.col("key")[k].alias(k) for k in keys], F.col("value.session_window.start").alias("session_start"),
+                        F.col("value.session_window.end").alias("session_end"), F.col("value.count").alias("num_events"))

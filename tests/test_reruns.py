@@ -48,12 +48,16 @@ def test_streams_add_only_new_files(spark, tmp_path, job):
     assert job(spark, str(tmp_path)).count() == 3
 
 
-def test_windows_count_files_that_arrive_after_the_stream_was_closed(spark, tmp_path):
-    _write(_requests(spark, [1, 2]), str(tmp_path), "request_log")
+def test_windows_and_sessions_go_on_with_new_files_only(spark, tmp_path):
+    root = str(tmp_path)
+    _write(_requests(spark, [1, 1, 2]), root, "request_log")
     for _ in range(2):
-        assert [r.num_hits for r in requests.host_tumbling_hits(spark, str(tmp_path)).collect()] == [2]
-    _write(_requests(spark, [3, 11]), str(tmp_path), "request_log")
-    assert sorted(r.num_hits for r in requests.host_tumbling_hits(spark, str(tmp_path)).collect()) == [1, 3]
+        assert [r.num_hits for r in requests.host_tumbling_hits(spark, root).collect()] == [3]
+        assert sorted(r.num_events for r in requests.ip_host_sessions(spark, root).collect()) == [1, 1]
+    # The files counted so far are not there any more, so whatever they gave comes from the stream's state.
+    _requests(spark, [3, 11, 202]).write.mode("overwrite").parquet(os.path.join(root, "request_log.parquet"))
+    assert sorted(r.num_hits for r in requests.host_tumbling_hits(spark, root).collect()) == [1, 1, 4]
+    assert sorted(r.num_events for r in requests.ip_host_sessions(spark, root).collect()) == [1, 1, 1, 1, 1]
 
 
 def _events(spark, rows):

@@ -11,11 +11,14 @@ import pandas as pd
 import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from dimfold.operators.udf import apply_per_distinct, register
 from dimfold.plans import requests as jobs
+from dimfold.sources.tables import stream_glob
 from dimfold.streaming import sinks
 from dimfold.streaming.sources import file_stream
-from dimfold.streaming.windows import EndOfInput, sessions, tumbling_counts
+from dimfold.streaming.windows import drop_repeated, open_sessions, open_windows, sessions, tumbling_counts
 
 # Times in these tests are seconds after this (window-aligned) instant.
 EPOCH = datetime.datetime(2023, 3, 27)
@@ -31,11 +34,12 @@ def _write_batches(spark, folder, batches):
 def _run_windows(spark, src, base, watermark="15 seconds"):
     schema = spark.read.parquet(src).schema
     events = file_stream(spark, os.path.join(src, "batch=*"), schema, max_files_per_trigger=1).select("host", "ts")
-    end = EndOfInput(spark, os.path.join(base, "control"), events, "ts")
-    counts = tumbling_counts(end.attach(events), "ts", ["host"], "5 minutes", watermark)
-    sink = os.path.join(base, "sink")
-    end.run(lambda: sinks.start(counts, os.path.join(base, "ckpt"), fmt="parquet", path=sink))
-    return {(r.window_start - EPOCH).total_seconds(): r.num_hits for r in spark.read.parquet(sink).collect()}
+    counts = tumbling_counts(events, "ts", ["host"], "5 minutes", watermark)
+    sink, checkpoint = os.path.join(base, "sink"), os.path.join(base, "ckpt")
+    sinks.run_available(sinks.start(counts, checkpoint, fmt="parquet", path=sink))
+    found = spark.read.parquet(sink).collect() + open_windows(spark, checkpoint, ["host"]).collect()
+    assert len({r.window_start for r in found}) == len(found)
+    return {(r.window_start - EPOCH).total_seconds(): r.num_hits for r in found}
 
 
 def test_tumbling_windows_drop_late_rows_and_close_once(spark):
@@ -50,12 +54,10 @@ def test_sessions_gap_is_inclusive(spark):
     _write_batches(spark, src, [[0, 300, 601, 601]])
     schema = spark.read.parquet(src).schema
     events = file_stream(spark, os.path.join(src, "batch=*"), schema).select("host", "ts")
-    end = EndOfInput(spark, os.path.join(base, "control"), events, "ts")
-    s = sessions(end.attach(events), "ts", ["host"], "5 minutes", "3 hours")
-    sink = os.path.join(base, "sink")
-    end.run(lambda: sinks.start(s, os.path.join(base, "ckpt"), fmt="parquet", path=sink))
+    sink, checkpoint = os.path.join(base, "sink"), os.path.join(base, "ckpt")
+    sinks.run_available(sinks.start(sessions(events, "ts", ["host"], "5 minutes", "3 hours"), checkpoint, fmt="parquet", path=sink))
     got = sorted(((r.session_start - EPOCH).total_seconds(), (r.session_end - EPOCH).total_seconds(), r.num_events)
-                 for r in spark.read.parquet(sink).collect())
+                 for r in spark.read.parquet(sink).collect() + open_sessions(spark, checkpoint, ["host"]).collect())
     assert got == [(0, 600, 2), (601, 901, 1)]
 
 
@@ -168,8 +170,6 @@ def test_quarantine_plus_valid_is_input(spark, folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_published_messages_read_back(spark, folder):
     sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    from pyspark.sql import types as T
-
     msgs = jobs.processed_events_publish(spark, sf001)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in
                            ("ip", "event_time", "referrer", "host", "url", "geodata")])
@@ -184,19 +184,29 @@ def test_published_messages_read_back(spark, folder):
 def test_window_state_survives_a_restart(spark):
     src, base = tempfile.mkdtemp(), tempfile.mkdtemp()
     _write_batches(spark, src, [[10, 20], [400]])
-    schema = spark.read.parquet(src).schema
-    sink, ckpt = os.path.join(base, "sink"), os.path.join(base, "ckpt")
+    assert _run_windows(spark, src, base) == {0: 2, 300: 1}
+    _write_batches_from(spark, src, 2, [[500], [30, 310], [2000]])
+    assert _run_windows(spark, src, base) == {0: 2, 300: 3, 1800: 1}
 
-    def start():
-        events = file_stream(spark, os.path.join(src, "batch=*"), schema, max_files_per_trigger=1).select("host", "ts")
-        end = EndOfInput(spark, os.path.join(base, "control"), events, "ts")
-        counts = tumbling_counts(end.attach(events), "ts", ["host"], "5 minutes", "15 seconds")
-        return end, lambda: sinks.start(counts, ckpt, fmt="parquet", path=sink)
 
-    _, first = start()
-    sinks.run_available(first())
-    _write_batches_from(spark, src, 2, [[500], [30, 310], [2000]])
-    end, again = start()
-    end.run(again)
-    got = {(r.window_start - EPOCH).total_seconds(): r.num_hits for r in spark.read.parquet(sink).collect()}
-    assert got == {0: 2, 300: 3, 1800: 1}
+def test_copies_are_told_apart_by_which_fields_are_missing(spark):
+    src, base = tempfile.mkdtemp(), tempfile.mkdtemp()
+    rows = [("x", None, EPOCH), (None, "x", EPOCH), ("x", None, EPOCH), (None, None, EPOCH), ("x", "x", EPOCH)]
+    spark.createDataFrame(rows, "a string, b string, ts timestamp").write.parquet(os.path.join(src, "batch=0"))
+    events = file_stream(spark, os.path.join(src, "batch=*"), spark.read.parquet(os.path.join(src, "batch=0")).schema)
+    sinks.run_available(sinks.start(drop_repeated(events, "ts", "1 hour"), os.path.join(base, "ckpt"), path=os.path.join(base, "sink")))
+    assert spark.read.parquet(os.path.join(base, "sink")).count() == 4
+    state = spark.read.format("statestore").load(os.path.join(base, "ckpt"))
+    assert all(f.dataType.simpleString() == "bigint" for f in state.schema["key"].dataType)  # fingerprints, no texts
+
+
+def test_a_function_gives_the_same_on_a_stream(spark, sf0001):
+    agent = register(spark, "agent_family", jobs.user_agent_family, T.StringType())
+    path = os.path.join(sf0001, "request_log.parquet")
+    raw = spark.read.parquet(path).select("user_agent", "url")
+    stream = file_stream(spark, stream_glob(sf0001, "request_log"), spark.read.parquet(path).schema).select("user_agent", "url")
+    base = tempfile.mkdtemp()
+    sinks.run_available(sinks.start(apply_per_distinct(stream, "user_agent", agent, "family"), os.path.join(base, "ckpt"), path=os.path.join(base, "sink")))
+    streamed = spark.read.parquet(os.path.join(base, "sink"))
+    batch = apply_per_distinct(raw, "user_agent", agent, "family")
+    assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty() and not batch.isEmpty()
