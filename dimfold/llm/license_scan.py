@@ -8,9 +8,11 @@ word for word.  Everything runs as DataFrame operations.
 
 from __future__ import annotations
 
+import math
 import re
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Label and text of every passage; key phrases, which must stand word for word, are in brackets.
@@ -59,56 +61,70 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(plain, _BETWEEN), "")
 
 
-def passages(spark: SparkSession) -> DataFrame:
-    """``passage`` (its number), ``label``, ``name`` (whether it only names the licence), ``words``, and
-    ``phrases``, its key phrases as ``begin`` (words before it) and ``words``."""
-    rows = []
-    for number, (label, text) in enumerate(PASSAGES):
-        phrases = [F.struct(F.lit(len(text[:m.start()].split())).alias("begin"), F.split(F.lit(m.group(1)), " ").alias("words"))
-                   for m in re.finditer(r"\[(.*?)\]", text)]
-        rows.append(F.struct(F.lit(number).alias("passage"), F.lit(label).alias("label"), F.lit(number < NAMES).alias("name"),
-                             F.split(F.lit(re.sub(r"[\[\]]", "", text)), " ").alias("words"), F.array(*phrases).alias("phrases")))
-    return spark.range(1).select(F.inline(F.array(*rows)))
-
-
-def rare_words(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """The index: for each passage of ``known``, its ``RAREST`` words of highest IDF over all ``docs``,
-    with ``at`` (the word's position in the passage), ``weight`` (its share of these words' IDF) and the
-    passage's other columns."""
-    vocabulary = known.select("*", F.posexplode("words").alias("at", "word")).groupBy("passage", "label", "name", "phrases", "word").agg(F.min("at").alias("at"))
-    # The passages above have some hundred words, so the vocabulary is small enough to broadcast.
-    found = docs.select(F.explode(F.array_distinct(words(F.col("text")))).alias("word")).join(F.broadcast(vocabulary.select("word").distinct()), "word")
-    frequent = found.groupBy("word").agg(F.count("*").alias("documents"))
-    total = docs.agg(F.count("*").alias("total"))
-    idf = F.log1p(F.col("total") / (1 + F.coalesce("documents", F.lit(0))))
-    weighed = vocabulary.join(F.broadcast(frequent), "word", "left").join(F.broadcast(total)).withColumn("idf", idf)
-    passage = Window.partitionBy("passage")
-    rarest = weighed.withColumn("rank", F.row_number().over(passage.orderBy(F.col("idf").desc(), "at"))).filter(F.col("rank") <= RAREST)
-    return rarest.select("word", "at", "passage", "label", "name", "phrases", (F.col("idf") / F.sum("idf").over(passage)).alias("weight"))
+@dataclass(frozen=True)
+class Passage:
+    """``phrases``: where each key phrase begins in ``words``, and its own words."""
+
+    label: str
+    words: list[str]
+    phrases: list[tuple[int, list[str]]]
+
+
+def parsed(label: str, text: str) -> Passage:
+    phrases = [(len(text[:m.start()].split()), m.group(1).split()) for m in re.finditer(r"\[(.*?)\]", text)]
+    return Passage(label, re.sub(r"[\[\]]", "", text).split(), phrases)
+
+
+def rare_words(docs: DataFrame, passages: list[Passage]) -> dict[str, list[tuple[int, int, float]]]:
+    """The index: for each of the ``RAREST`` words of highest IDF over all ``docs`` in each passage, the
+    passage's number, the word's position in it and the word's share of these words' IDF."""
+    vocabulary = F.array(*[F.lit(w) for w in sorted({w for p in passages for w in p.words})])
+    found = docs.select(F.explode(F.array_intersect(words(F.col("text")), vocabulary)).alias("word"))
+    # At most one row for each word of the passages.
+    frequent = {r.word: r["count"] for r in found.groupBy("word").count().collect()}
+    total, index = docs.count(), {}
+    for number, passage in enumerate(passages):
+        idf = {w: math.log1p((1 + total) / (1 + frequent.get(w, 0))) for w in passage.words}
+        rarest = sorted(idf, key=lambda w: (-idf[w], passage.words.index(w)))[:RAREST]
+        for w in rarest:
+            index.setdefault(w, []).append((number, passage.words.index(w), idf[w] / sum(idf[r] for r in rarest)))
+    return index
 
 
 def licenses(docs: DataFrame) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_words``, ``names`` and ``quotes``.
 
-    ``names`` has every place where a licence is named: ``label`` and ``start`` (words before it), in
+    ``names`` has every place where a licence is named: ``start`` (words before it) and ``label``, in
     order.  ``quotes`` has the ``label`` of every other passage found, with ``score``, the highest share
     of the passage's indexed words that stand at one place.  A null text counts as empty; both lists are
     empty where nothing is found.  Rows that repeat a doc_id are judged each for itself.
     """
-    index = rare_words(docs, passages(docs.sparkSession))
-    # Words stay with their text here, so that phrases are compared before anything is shuffled.
+    passages = [parsed(*p) for p in PASSAGES]
+    index = rare_words(docs, passages)
+
+    def posting(number: int, at: int, weight: float) -> Column:
+        phrases = [F.struct(F.lit(begin - at).alias("offset"), F.array(*map(F.lit, phrase)).alias("words")) for begin, phrase in passages[number].phrases]
+        return F.struct(F.lit(number).alias("passage"), F.lit(at).alias("at"), F.lit(weight).alias("weight"), F.array(*phrases).alias("phrases"))
+
+    postings = F.create_map(*[c for w, found in index.items() for c in (F.lit(w), F.array(*[posting(*p) for p in found]))])
+
+    def stands(at: Column, p: Column) -> Column:
+        """Whether all key phrases stand around the word ``at``, as they do in the passage."""
+        return F.forall(p["phrases"], lambda k: F.when(at + k["offset"] >= 0, F.slice("words", at + k["offset"] + 1, F.size(k["words"])) == k["words"]).otherwise(False))
+
+    def places(at: Column) -> Column:
+        found = F.filter(F.element_at(postings, F.get("words", at)), lambda p: stands(at, p))
+        return F.transform(found, lambda p: F.struct(p["passage"].alias("passage"), (at - p["at"]).alias("start"), p["weight"].alias("weight")))
+
+    # A text's words stay in its own row; only places where a passage stands are shuffled.
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), words(F.col("text")).alias("words"))
-    each = texts.select("row", "doc_id", "words", F.posexplode_outer("words").alias("position", "word"))
-    place = F.col("position") - F.col("at")
-    stands = F.forall("phrases", lambda p: F.when(place + p["begin"] >= 0, F.slice("words", place + p["begin"] + 1, F.size(p["words"])) == p["words"]).otherwise(False))
-    # The first word's row stays even if it points nowhere, and speaks for the document.
-    first = F.coalesce(F.col("position") == 0, F.lit(True))
-    hits = each.join(F.broadcast(index), "word", "left").withColumn("stands", F.coalesce(stands, F.lit(False))).filter(first | F.col("stands")).select(
-        "row", "doc_id", F.size("words").cast("long").alias("n_words"), F.when(F.col("stands"), F.struct("passage", "label", "name", place.cast("long").alias("start"))).alias("found"),
-        "weight")
-    places = hits.groupBy("row", "doc_id", "n_words", "found").agg(F.sum("weight").alias("score"))
-    strong = F.col("found").isNotNull() & (F.col("score") >= SUPPORT)
-    named = F.when(strong & F.col("found.name"), F.struct("found.start", "found.label"))
-    quoted = F.when(strong & ~F.col("found.name"), F.struct("found.label", F.least("score", F.lit(1.0)).alias("score")))
-    gathered = places.groupBy("row", "doc_id", "n_words").agg(F.array_sort(F.collect_list(named)).alias("names"), F.array_sort(F.collect_set(quoted)).alias("quotes"))
+    rare = F.filter(F.transform("words", lambda w, i: F.when(w.isin(*index), i)), lambda i: i.isNotNull())
+    texts = texts.select("row", "doc_id", "words", rare.alias("rare"))
+    hits = texts.select("row", "doc_id", F.size("words").cast("long").alias("n_words"), F.inline_outer(F.flatten(F.transform("rare", places))))
+    scored = hits.groupBy("row", "doc_id", "n_words", "passage", "start").agg(F.sum("weight").alias("score"))
+    label = F.element_at(F.array(*[F.lit(p.label) for p in passages]), F.col("passage") + 1)
+    strong, name = F.col("score") >= SUPPORT, F.col("passage") < NAMES
+    named = F.when(strong & name, F.struct(F.col("start").cast("long").alias("start"), label.alias("label")))
+    quoted = F.when(strong & ~name, F.struct(label.alias("label"), F.least("score", F.lit(1.0)).alias("score")))
+    gathered = scored.groupBy("row", "doc_id", "n_words").agg(F.array_sort(F.collect_list(named)).alias("names"), F.array_sort(F.collect_set(quoted)).alias("quotes"))
     return gathered.drop("row")
