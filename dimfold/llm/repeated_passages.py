@@ -10,6 +10,10 @@ A string of ``LENGTH`` bytes goes if it also starts in a document with a smaller
    the last, until buckets hold equal strings of full length.  The smallest doc_id in a string's
    bucket decides.
 
+A passage that a large share of the documents has would bring all of them to one task.  Such common
+anchors are found in a sample beforehand.  Around them, each part of the texts first settles what
+repeats within it; the strings of the earliest document left are then spread one by one.
+
 Hashes and positions travel as packed arrays, in as many parts as the size of the texts asks for.
 """
 
@@ -33,6 +37,9 @@ GRAM = 1 + sum(DISTANCES)
 #: Bytes of text that one part of the work stands for, and that are hashed or compared at once (small
 #: enough for a processor's cache).
 PART, STRETCH = 12 << 20, 1 << 17
+#: Anchors in about ``COMMON`` documents or more are spread, going by every ``SAMPLE``-th document.  Which
+#: ones are found changes the load of tasks, never the result.  At most ``MOST_COMMON`` can be.
+COMMON, SAMPLE, MOST_COMMON = 1 << 13, 64, 1 << 22
 _INDEX = np.uint64((1 << 26) - 1)
 
 
@@ -91,7 +98,7 @@ def _pack(part: np.ndarray, parts: int, columns: dict[str, np.ndarray]) -> pa.Re
 
 
 def _joined(table: pa.Table, name: str, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+    return np.frombuffer(b"".join(table.column(name).drop_null().to_pylist()), kind)
 
 
 def _place(key: np.ndarray, anchor: np.ndarray) -> np.ndarray:
@@ -111,6 +118,63 @@ def _shared_anchors(table: pa.Table, parts: int) -> pa.RecordBatch:
     return _pack(key[shared] % parts, parts, {"key": key[shared], "anchor": anchor[shared]})
 
 
+def _runs(position: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of consecutive positions of one owner begin and end."""
+    new = np.concatenate([[True], (np.diff(position) != 1) | (np.diff(owner) != 0)])[:len(position)]
+    return np.flatnonzero(new), np.flatnonzero(np.append(new[1:], True)[:len(position)])
+
+
+def _in_no_earlier(data: bytes, begin: np.ndarray, end: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether no document before its own has the same piece of ``data``, for every piece."""
+    copies: dict[bytes, int] = {}
+    kind = np.array([copies.setdefault(data[a:b], len(copies)) for a, b in zip(begin.tolist(), end.tolist())], np.int64)
+    first = np.full(len(copies), np.iinfo(np.int64).max)
+    np.minimum.at(first, kind, doc)
+    return doc == first[kind]
+
+
+def _string_hashes(data: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """A hash of the ``LENGTH`` bytes from every ``start`` on."""
+    hashes = np.zeros(len(start), np.uint64)
+    for k in range(LENGTH):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + data[start + k]
+    return mix(hashes)
+
+
+def spread(data: np.ndarray, doc: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Settle repeats among runs of strings in one part of the texts, and take apart what is left.
+
+    Returns runs to remove (which run they belong to, first and last string), then the strings that no
+    earlier document here has (which run, start).
+    """
+    whole = data.tobytes()
+    stays = _in_no_earlier(whole, low, high + LENGTH, doc)
+    gone, left = np.flatnonzero(~stays), np.flatnonzero(stays)
+    strings = high[left] - low[left] + 1
+    start, run = _each_from(low[left], strings), np.repeat(left, strings)
+    stays = _in_no_earlier(whole, start, start + LENGTH, doc[run])
+    first, last = _runs(start[~stays], run[~stays])
+    return (np.append(gone, run[~stays][first]), np.append(low[gone], start[~stays][first]),
+            np.append(high[gone], start[~stays][last]), run[stays], start[stays])
+
+
+def common_anchors(texts: DataFrame, size: int) -> np.ndarray:
+    """Sorted hashes of the anchors in a large number of documents, by a sample of ``texts``."""
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text, _, _, hashes = anchored_texts(*utf8(batch.column("text")))
+            order = np.lexsort((hashes, text))
+            text, hashes = text[order], hashes[order]
+            once = np.concatenate([[True], (np.diff(text) != 0) | (hashes[1:] != hashes[:-1])])[:len(text)]
+            found, documents = np.unique(hashes[once], return_counts=True)
+            yield pa.RecordBatch.from_pydict({"anchor": found.view(np.int64), "documents": documents.astype(np.int64)})
+
+    least = max(COMMON, size // MOST_COMMON) // SAMPLE
+    counts = (texts.filter(F.col("key") % SAMPLE == 0).select("text").mapInArrow(anchors, "anchor long, documents long")
+              .groupBy("anchor").agg(F.sum("documents").alias("documents")).filter(F.col("documents") >= least))
+    return np.sort(counts.select("anchor").toArrow().column("anchor").to_numpy().view(np.uint64))
+
+
 def refine(data: np.ndarray) -> np.ndarray:
     """For every position of ``data``, a bucket number that only equal ``LENGTH``-byte strings share."""
     grams = np.zeros(len(data) - 7, np.uint64)
@@ -139,25 +203,26 @@ def _earlier(doc: np.ndarray, strings: np.ndarray, around: list[bytes]) -> tuple
     least = earliest[bucket][_each_from((np.cumsum(counts) - counts)[kind], strings)]
     owner = np.repeat(np.arange(len(doc)), strings)
     gone = np.flatnonzero(least < doc[owner])
-    new = np.concatenate([[True], (np.diff(gone) != 1) | (np.diff(owner[gone]) != 0)])[:len(gone)]
-    begin, end = gone[new], gone[np.append(new[1:], True)[:len(gone)]]
+    first, last = _runs(gone, owner[gone])
+    begin, end = gone[first], gone[last]
     before = (np.cumsum(strings) - strings)[owner[begin]]
     return owner[begin], begin - before, end - before
 
 
 def _repeats(table: pa.Table, parts: int) -> pa.RecordBatch:
-    """Byte ranges to remove, from the texts around one part's anchors."""
+    """Byte ranges to remove: those settled before, and those from the texts around one part's anchors."""
     doc, key, start, anchor = (_joined(table, c, k) for c, k in (("doc_id", "<i8"), ("key", "<i8"), ("start", "<i4"), ("anchor", "<u4")))
     strings = _joined(table, "strings", "u1").astype(np.int64)
-    data = b"".join(pa.input_stream(pa.py_buffer(piece), compression="zstd").read() for piece in table.column("around").to_pylist())
+    data = b"".join(pa.input_stream(pa.py_buffer(piece), compression="zstd").read() for piece in table.column("around").drop_null().to_pylist())
     sizes = strings + LENGTH - 1
     begins = np.cumsum(sizes) - sizes
     # Equal strings have equal anchors, so blocks of whole anchors are compared one after the other.
     order = np.argsort(anchor, kind="stable")
     new = np.flatnonzero(np.concatenate([[True], np.diff(anchor[order]) != 0]))
+    new = new[:len(order)]
     block = (np.cumsum(sizes[order]) - sizes[order])[new] // STRETCH
-    bounds = np.append(new[np.concatenate([[True], np.diff(block) != 0])], len(order))
-    found = []
+    bounds = np.append(new[np.concatenate([[True], np.diff(block) != 0])[:len(new)]], len(order))
+    found = [tuple(_joined(table, c, k) for c, k in (("settled", "<i8"), ("from", "<i4"), ("to", "<i4")))]
     for a, b in zip(bounds[:-1], bounds[1:]):
         mine = order[a:b]
         around = [data[x:y] for x, y in zip(begins[mine].tolist(), (begins + sizes)[mine].tolist())]
@@ -179,9 +244,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     bound_batches(spark)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    parts = int(docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // PART + 1
+    size, rows = docs.agg(F.sum(F.octet_length(text)), F.count("*")).first()
+    parts = int(size or 0) // PART + 1
     doc = F.col("doc_id").cast("long")
     texts = docs.select(doc.alias("doc_id"), F.pmod(F.xxhash64(doc, text), F.lit((1 << 62) - 1)).alias("key"), text.alias("text"))
+    common = common_anchors(texts.filter("doc_id is not null"), size) if rows >= COMMON else np.zeros(0, np.uint64)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,7 +256,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             ids, keys = (batch.column(c).to_numpy() for c in ("doc_id", "key"))
             for i, j in portions(at, 8 << 20):
                 owner, _, _, hashes = anchored_texts(data[at[i]:at[j]], at[i:j + 1] - at[i])
-                owner = owner + i
+                rare = ~np.isin(hashes, common)
+                owner, hashes = owner[rare] + i, hashes[rare]
                 part, anchor = (hashes >> np.uint64(32)).astype(np.int64) % parts, hashes.astype(np.uint32)
                 # By part and document, each anchor once; documents are listed with their counts.
                 order = np.lexsort((anchor, owner, part))
@@ -205,7 +273,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         ids, keys = bucket.column("doc_id").fill_null(0).to_numpy(), bucket.column("key").to_numpy()
         wanted = _place(_joined(shared, "key", "<i8"), _joined(shared, "anchor", "<u4"))
         text, low, high, hashes = anchored_texts(data, at)
-        hit = np.isin(_place(keys[text], hashes.astype(np.uint32)), wanted)
+        often = np.isin(hashes, common) & bucket.column("doc_id").is_valid().to_numpy()[text]
+        hit = np.isin(_place(keys[text], hashes.astype(np.uint32)), wanted) & ~np.isin(hashes, common)
+        settled = {"settled": np.zeros(0, np.int64), "from": np.zeros(0, np.int64), "to": np.zeros(0, np.int64)}
+        if often.any():
+            own, begin, end = text[often], low[often], high[often]
+            run, first, last, left, start = spread(data, ids[own], begin, end)
+            settled = {"settled": keys[own[run]], "from": first - at[own[run]], "to": last + LENGTH - at[own[run]]}
+            text, low, high = (np.append(a, b) for a, b in ((text, own[left]), (low, start), (high, start)))
+            hashes = np.append(hashes, _string_hashes(data, start))
+            hit = np.append(hit, np.ones(len(start), bool))
         # By anchor, so that equal surroundings lie side by side and compress well.
         hit = np.flatnonzero(hit)[np.argsort(hashes[hit].astype(np.uint32), kind="stable")]
         text, low, high, hashes = text[hit], low[hit], high[hit], hashes[hit]
@@ -217,7 +294,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         bounds = np.searchsorted(part[order], np.append(packed.column("part").to_numpy(), parts))
         pieces = [pa.compress(data[_each_from(low[mine], strings[mine] + LENGTH - 1)].tobytes(), "zstd", asbytes=True)
                   for mine in (order[a:b] for a, b in zip(bounds[:-1], bounds[1:]))]
-        return pa.Table.from_batches([packed.append_column("around", pa.array(pieces, pa.binary()))])
+        found = pa.Table.from_batches([packed.append_column("around", pa.array(pieces, pa.binary()))])
+        # What is settled passes by the comparison, with the number of its own part.
+        passing = _pack(settled["settled"] % parts, parts, {
+            "settled": settled["settled"], "from": settled["from"].astype("<i4"), "to": settled["to"].astype("<i4")})
+        both = pa.concat_tables([found, pa.Table.from_batches([passing])], promote_options="default")
+        return both.select(["part", "doc_id", "key", "start", "strings", "anchor", "around", "settled", "from", "to"])
 
     def cut(bucket: pa.Table, ranges: pa.Table) -> pa.Table:
         key, begin, end = ((_joined(ranges, c, k) if ranges.num_rows else np.zeros(0, k)) for c, k in (("key", "<i8"), ("from", "<i4"), ("to", "<i4")))
@@ -245,7 +327,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     buckets = texts.withColumn("part", F.col("key") % parts)
     # Both uses of ``buckets`` read the same shuffle, so texts travel once.
     contexts = buckets.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(
-        around, "part long, doc_id binary, key binary, start binary, strings binary, anchor binary, around binary")
+        around, "part long, doc_id binary, key binary, start binary, strings binary, anchor binary, around binary, "
+        "settled binary, from binary, to binary")
     ranges = contexts.groupBy("part").applyInArrow(each(_repeats), "part long, key binary, from binary, to binary")
     return buckets.groupBy("part").cogroup(ranges.groupBy("part")).applyInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

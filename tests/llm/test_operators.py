@@ -100,10 +100,10 @@ def test_long_texts_have_the_same_anchors_in_stretches(monkeypatch):
     assert each(repeated_passages.anchored_texts(data, at)) == whole and len(whole) == 5000 - 30 - 3 * 49
 
 
-def test_repeats_equal_brute_force(docs, rows, empty):
-    texts = sorted({(i, (t or "").encode()) for i, t, *_ in rows if i is not None})
+def without_repeats(texts: list[tuple[int, bytes]]) -> dict[int, tuple[int, int, bytes]]:
+    """Bytes, removed bytes and the rest of every text, by looking at each 50-byte string."""
     first: dict[bytes, int] = {}
-    for i, b in texts:
+    for i, b in sorted(texts):
         for k in range(len(b) - 49):
             first.setdefault(b[k:k + 50], i)
     want = {}
@@ -113,6 +113,15 @@ def test_repeats_equal_brute_force(docs, rows, empty):
             if first[b[k:k + 50]] < i:
                 gone[k:k + 50] = True
         want[i] = (len(b), int(gone.sum()), bytes(np.frombuffer(b, np.uint8)[~gone]))
+    return want
+
+
+@pytest.mark.parametrize("common", [1 << 13, 8, 1])
+def test_repeats_equal_brute_force(docs, rows, empty, common, monkeypatch):
+    """With every anchor rare, with the passage of twelve documents common, and with all of them common."""
+    monkeypatch.setattr(repeated_passages, "COMMON", common)
+    monkeypatch.setattr(repeated_passages, "SAMPLE", 1)
+    want = without_repeats(sorted({(i, (t or "").encode()) for i, t, *_ in rows if i is not None}))
     for r in repeated_passages.remove_repeats(docs).collect():
         if r.doc_id is not None:
             assert (r.n_bytes, r.n_removed, bytes(r.kept)) == want[r.doc_id]
@@ -121,6 +130,35 @@ def test_repeats_equal_brute_force(docs, rows, empty):
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_a_common_passage_is_spread_over_the_parts(spark, monkeypatch):
+    """A third of the documents share a passage: its anchors are found, and the result is exact."""
+    rng = random.Random(6)
+    passage = " ".join(words(rng, 60))
+    texts = [" ".join(words(rng, 30)) + (passage if i % 3 == 0 else "") + " ".join(words(rng, 30)) for i in range(900)]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    for name, value in (("COMMON", 64), ("SAMPLE", 4), ("PART", 40_000)):
+        monkeypatch.setattr(repeated_passages, name, value)
+    keyed = made.withColumn("key", F.col("doc_id"))
+    found = repeated_passages.common_anchors(keyed, 400_000)
+    data = np.frombuffer(passage.encode(), np.uint8)
+    inside = repeated_passages.anchored(data, np.array([0, len(data)]))[3]
+    assert len(found) and np.isin(inside, found).mean() > 0.9
+    got = {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in repeated_passages.remove_repeats(made).collect()}
+    assert got == without_repeats([(i, t.encode()) for i, t in enumerate(texts)])
+    assert min(got[i][1] for i in range(3, 900, 3)) >= len(passage)
+
+
+def test_one_part_sends_a_common_passage_once():
+    rng = random.Random(9)
+    passage = " ".join(words(rng, 60)).encode()
+    texts = [f"{i:04}".encode() + passage for i in range(200)]
+    data, at = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    text, low, high, _ = repeated_passages.anchored_texts(data, at)
+    _, _, _, _, start = repeated_passages.spread(data, text, low, high)
+    sent = [data[k:k + 50].tobytes() for k in start]
+    assert len(sent) == len(set(sent)) and len(sent) < len(passage) + 4 * len(texts)
+
+
 @pytest.mark.parametrize("search, score", [
     (inner_products.top_inner_products, lambda m: np.floor(256 * m)),
     (binary_codes.nearest, lambda m: m / np.maximum(1e-300, np.linalg.norm(m, axis=1, keepdims=True))),
