@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimfold.session import shared_root
 
 
 def vertices(df: DataFrame, identifier: Column, vertex_type: str, properties: Column) -> DataFrame:
@@ -50,3 +51,24 @@ def cooccurrence_edges(df: DataFrame, member: str, group: str, side: str, measur
         F.sum(F.coalesce(F.col("_om").cast("double"), F.lit(0.0))).alias("_om"))
     return per_group.groupBy(F.col("_s").alias("subject_player_id"), F.col("_o").alias("object_player_id"), "edge_type").agg(
         F.count(F.lit(1)).alias("num_games"), F.sum("_sm").alias("subject_points"), F.sum("_om").alias("object_points"))
+
+
+def separation(rows: DataFrame, member: str, group: str, source: str) -> DataFrame:
+    """Every ``member`` that shared groups link to ``source``: the fewest links and the member before it.
+
+    ``degrees`` is 0 for the source, 1 for those who share a group with it, and so on; ``via`` is a
+    linked member one step nearer.  Each step goes from the members reached last to their groups and on
+    to the groups' members, so pairs of members never arise; a checkpoint keeps its plan short.
+    """
+    spark = rows.sparkSession
+    shared_root(spark)  # registers the folder for checkpoints
+    links = rows.select(member, group).dropna().distinct().checkpoint()
+    last = spark.range(1).select(F.lit(source).alias(member), F.lit(0).alias("degrees"), F.lit(None).cast("string").alias("via"))
+    reached, degrees = last, 0
+    while not last.isEmpty():
+        degrees += 1
+        groups = links.join(last.select(member), member).groupBy(group).agg(F.min(member).alias("via"))
+        near = links.join(groups, group).groupBy(member).agg(F.min("via").alias("via"))
+        last = near.join(reached, member, "left_anti").select(member, F.lit(degrees).alias("degrees"), "via").checkpoint()
+        reached = reached.unionAll(last)
+    return reached

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows below which a dimension or lookup side is broadcast to every task.
@@ -58,3 +58,28 @@ def join_interval(fact: DataFrame, history: DataFrame, on: dict[str, str], at: s
     joined = fact.join(F.broadcast(runs) if small else runs, same_key, "left")
     match = F.get(F.filter("_runs", lambda r: (r["_start"] <= F.col(at)) & (F.col(at) <= r["_end"])), F.lit(0))
     return joined.withColumn("_match", match).select(*fact.columns, *[F.col("_match")[c].alias(c) for c in columns])
+
+
+def fill_from_latest(rows: DataFrame, key: str, at: str, value: str, filled: str, seen: str,
+                     block: str = "minute") -> DataFrame:
+    """The rows without ``value``, with the value their ``key`` last had at or before ``at``.
+
+    ``filled`` is that (integer) value, the smallest if several share the latest time, and ``seen`` its
+    time; both are NULL if there is none, or if the row's key or time is NULL.  Rows are compared only
+    within a ``block`` of time; what earlier blocks hand on is one value each.  So a key with very many
+    rows is spread over tasks.
+    """
+    placed = F.col(key).isNotNull() & F.col(at).isNotNull()
+    # The complement turns the order around, so that the largest pair has the smallest value.
+    latest = F.when(F.col(value).isNotNull(), F.struct(F.col(at).alias("at"), F.bitwise_not(value).alias("inverse")))
+    blocks = rows.filter(placed).withColumns({"_block": F.date_trunc(block, at), "_latest": latest})
+    earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = (blocks.groupBy(key, "_block").agg(F.max("_latest").alias("_latest"))
+                 .select(key, "_block", F.max("_latest").over(earlier).alias("_before")))
+    # The frame of an ordered window ends with the rows of the same time.
+    within = blocks.withColumn("_within", F.max("_latest").over(Window.partitionBy(key, "_block").orderBy(at)))
+    found = within.filter(F.col(value).isNull()).join(handed_on, [key, "_block"]).withColumn("_found", F.coalesce("_within", "_before"))
+    others = [c for c in rows.columns if c != value]
+    matched = found.select(*others, F.bitwise_not("_found.inverse").alias(filled), F.col("_found.at").alias(seen))
+    unplaced = rows.filter(F.col(value).isNull() & ~placed)
+    return matched.unionAll(unplaced.select(*others, F.lit(None).cast(rows.schema[value].dataType), F.lit(None).cast(rows.schema[at].dataType)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimfold.operators import cumulative, growth, scd
+from dimfold.operators import cumulative, graph, growth, scd
 from dimfold.plans.common import scalar
 from dimfold.session import output_path
 from dimfold.sources import histories, writers
@@ -171,3 +171,17 @@ def actor_state_changes(spark: SparkSession, root: str) -> DataFrame:
     """Activity transition of each actor-year snapshot: new, continued, retired, returned, stayed retired."""
     out = growth.state_changes(_actors_snapshots(spark, root), "actorid", "year")
     return out.select("actorid", "year", "is_active", "state")
+
+
+def actor_separation(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
+    """How many shared films lie between ``source`` and every actor, with the next actor on a shortest chain.
+
+    By default the source is the actor with the most films (ties by the smallest id).
+    """
+    films = _actor_films(spark, root).filter(F.col("actorid").isNotNull())
+    if source is None:
+        most = films.groupBy("actorid").agg(F.count_distinct("filmid").alias("films")).orderBy(F.desc("films"), "actorid").first()
+        source = most["actorid"] if most else None
+    steps = graph.separation(films, "actorid", "filmid", source)
+    return films.groupBy("actorid").agg(F.min("actor").alias("actor")).join(steps, "actorid", "left").select(
+        "actorid", "actor", "degrees", F.col("via").alias("via_actorid"))

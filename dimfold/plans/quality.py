@@ -1,4 +1,5 @@
-"""Data-quality job: declared keys, required columns and value domains of the raw tables."""
+"""Data-quality jobs: declared keys, required columns and value domains of the raw tables, keys without
+a parent row, and a profile of every column."""
 
 from __future__ import annotations
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dimfold.session import output_path
 from dimfold.sources import writers
 from dimfold.sources.constraints import Reference, Rule, constraint_report, raise_on_not_null, reference_report, unmatched_keys
+from dimfold.sources.profile import profile_columns
 from dimfold.sources.tables import read_table
 
 # Declared rules of the raw tables: primary keys, required columns and value domains.
@@ -57,3 +59,12 @@ def orphan_key_report(spark: SparkSession, root: str, references: list[Reference
     found = [unmatched_keys(read_table(spark, root, r.table), read_table(spark, root, r.parent), r) for r in references]
     written = writers.overwrite(reduce(DataFrame.unionAll, found), output_path(spark, root, "orphan_keys"), ["table_name"])
     return reference_report(written, references)
+
+
+RAW_TABLES = ("web_events", "devices", "request_log", "ip_locations", "player_seasons", "actor_films", "teams", "games",
+              "game_details", "matches", "match_details", "medal_awards")
+
+
+def table_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, blank and distinct values, the top value's share and the range of every raw column."""
+    return profile_columns({name: read_table(spark, root, name) for name in RAW_TABLES})

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from dimfold.functions import classify_referrer
 from dimfold.operators import activity, analytics, growth, reduced, sequences
 from dimfold.operators.dedup import distinct_by_partition
-from dimfold.operators.joins import join_dimension
+from dimfold.operators.experiments import compare_groups
+from dimfold.operators.joins import fill_from_latest, join_dimension
 from dimfold.plans.common import devices, last_event_date, scalar, web_events
 from dimfold.session import output_path
 from dimfold.sources import writers
+from dimfold.sources.erasure import erase
 
 EVENT_COLUMNS = ("url", "referrer", "user_id", "device_id", "host", "event_time")
 FUNNEL_GOAL = "/api/v1/user"
@@ -52,6 +54,32 @@ def _events_as_of(spark: SparkSession, root: str, as_of) -> tuple[DataFrame, obj
     return events.filter(F.to_date("event_time") <= F.lit(as_of)), as_of
 
 
+def logged_out_hit_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged-out hit of the cleaned log with the user last seen on the same device."""
+    hits = fill_from_latest(web_events_dedup(spark, root), "device_id", "event_time", "user_id", "attributed_user_id", "last_seen_time")
+    return hits.select("url", "referrer", "device_id", "host", "event_time", "attributed_user_id", "last_seen_time")
+
+
+def user_data_erasure(spark: SparkSession, root: str, request: DataFrame | None = None) -> DataFrame:
+    """Erase users from the stored event log and the date lists derived from it; return the log.
+
+    ``request`` holds the ``user_id`` of each user to erase; by default those of the log that 10 divides.
+    The erased rows per table and date are written to the table ``erasure_account``.
+    """
+    events = web_events(spark, root)
+    if request is None:
+        request = events.filter(F.col("user_id") % 10 == 0).select("user_id")
+    dated = events.withColumn("event_date", F.to_date("event_time"))
+    lists = activity.datelist_backfill(events.filter(F.col("user_id").isNotNull()), ["user_id"], last_event_date(events))
+    account = []
+    for name, table, partition in (("web_events", dated, "event_date"), ("users_cumulated", lists, "date")):
+        path = output_path(spark, root, "erasure", name)
+        writers.write_partitions(table, path, [partition], whole=True)
+        account += [(name, date, rows) for date, rows in erase(path, table, partition, "user_id", request)]
+    writers.overwrite(spark.createDataFrame(account, "table_name string, date date, num_erased long"), output_path(spark, root, "erasure_account"))
+    return writers.read_partitioned(spark, output_path(spark, root, "erasure", "web_events"), dated, ["event_date"]).select(*EVENT_COLUMNS)
+
+
 # ---------------------------------------------------------------- date lists and bitmasks
 
 def _snapshot(df: DataFrame, path: str, day) -> DataFrame:
@@ -297,6 +325,19 @@ def host_daily_visitors_approx(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def experiment_readout(spark: SparkSession, root: str) -> DataFrame:
+    """Conversion, active days and hits per user of two groups, with an interval for each difference.
+
+    Users with an even id are the control group, the others the treatment group.
+    """
+    events = web_events(spark, root).filter(F.col("user_id").isNotNull()).distinct()
+    daily = events.groupBy("user_id", F.to_date("event_time").alias("date")).agg(
+        F.max(F.coalesce(F.col("url") == FUNNEL_GOAL, F.lit(False))).alias("converted"), F.count(F.lit(1)).alias("hits"))
+    users = daily.groupBy("user_id").agg(F.max("converted").cast("int").alias("converted"), F.count("date").alias("active_days"),
+                                         F.sum("hits").alias("hits"))
+    return compare_groups(users, F.col("user_id") % 2 != 0, ["converted", "active_days", "hits"])
+
+
 # ---------------------------------------------------------------- device reports
 
 def user_device_summary(spark: SparkSession, root: str) -> DataFrame:

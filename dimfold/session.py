@@ -54,17 +54,14 @@ def configure(spark: SparkSession) -> None:
 
 def shared_root(spark: SparkSession) -> str:
     """Folder for checkpoints and job output: ``spark.checkpoint.dir`` when set, else a private one."""
+    context = spark.sparkContext
     root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+    if context.getCheckpointDir() is None:
+        if not root and not context.master.startswith("local"):
             raise ValueError(f"set {_CHECKPOINT_KEY} to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="dimfold-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="dimfold-"))
+    # Spark adds a folder of its own to the one it is given; without the setting, jobs write there too.
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def _input_key(root: str) -> str:

@@ -7,7 +7,6 @@ folders; it must be set.
 from __future__ import annotations
 
 import os
-import tempfile
 import time
 
 import pytest
@@ -33,8 +32,6 @@ def spark() -> SparkSession:
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="dimfold-test-"))
     return session
 
 
