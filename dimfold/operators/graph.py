@@ -32,13 +32,21 @@ def edges(df: DataFrame, subject: Column, subject_type: str, obj: Column, object
     )
 
 
+#: Pairs that one task makes and aggregates; their memory is what bounds a task, not the rows they come from.
+PAIRS_PER_TASK = 500_000
+
+
 def cooccurrence_edges(df: DataFrame, member: str, group: str, side: str, measure: str,
                        same: str = "shares_team", different: str = "plays_against") -> DataFrame:
     """Edges between members sharing a group, the larger id as subject, aggregated over groups.
 
     The pairs come from an equi-join on the group with ``left > right``, so each pair of a group
-    appears once; the output is quadratic in group size by definition.
+    appears once; the output is quadratic in group size by definition.  Groups are therefore dealt over
+    as many tasks as their pairs need.
     """
+    members = df.groupBy(group).agg(F.count(F.lit(1)).cast("double").alias("n"))
+    num_pairs = members.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
+    df = df.repartition(int(num_pairs // PAIRS_PER_TASK) + 1, group)
     left = df.select(F.col(group).alias("_g"), F.col(member).alias("_s"), F.col(side).alias("_ss"),
                      F.col(measure).alias("_sm"))
     right = df.select(F.col(group).alias("_g"), F.col(member).alias("_o"), F.col(side).alias("_os"),

@@ -9,6 +9,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from dimfold.operators import graph
 from dimfold.operators.dedup import distinct_by_partition
 from dimfold.plans import matches, web
 from dimfold.plans.common import web_events
@@ -49,6 +50,14 @@ def test_clean_log_is_shuffled_once(spark, sf001):
     assert dealt.count() == events.distinct().count()
 
 
+def test_pairs_are_dealt_over_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(graph, "PAIRS_PER_TASK", 10)
+    rows = spark.range(40).selectExpr("id % 5 AS player", "id div 5 AS game", "id % 2 AS team", "1 AS pts")
+    edges = graph.cooccurrence_edges(rows, "player", "game", "team", "pts")
+    assert re.search(r"hashpartitioning\(game#\d+L?, 9\), REPARTITION_BY_NUM", plan(edges))  # 8 games of 10 pairs
+    assert edges.agg(F.sum("num_games")).first()[0] == 80
+
+
 def test_row_rules_of_a_table_share_one_scan(spark, sf001):
     rules = [Rule("games", "not_null", ("game_id",)), Rule("games", "domain", ("game_status_text",), ("Final", "PPD"))]
     assert plan(constraint_report({"games": read_table(spark, sf001, "games")}, rules)).count("FileScan") == 1
