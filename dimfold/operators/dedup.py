@@ -18,15 +18,16 @@ def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return df.dropDuplicates(list(columns)) if columns else df.dropDuplicates()
 
 
-def distinct_by_partition(df: DataFrame, partition: str, rows_per_task: int = 5_000_000) -> DataFrame:
+def distinct_by_partition(df: DataFrame, partition: str, rows_per_task: int = 250_000) -> DataFrame:
     """The distinct rows of ``df``, laid out for a write partitioned by ``partition``, in one shuffle.
 
-    Equal rows have equal hashes, so a hash of the row deals each value of ``partition`` over as many
-    tasks as the largest one needs.
+    Tasks take ranges of ``partition`` and, within one value, of a hash of the row.  Equal rows have equal
+    hashes and so meet in one task, tasks get about ``rows_per_task`` rows however many a value has, and
+    each writes to few partitions.
     """
-    largest = df.groupBy(partition).count().agg(F.max("count")).first()[0] or 0
-    dealt = df.withColumn("_task", F.pmod(F.xxhash64(*df.columns), F.lit(largest // rows_per_task + 1)))
-    return dealt.repartition(partition, "_task").dropDuplicates().select(*df.columns)
+    hashed = df.withColumn("_hash", F.xxhash64(*df.columns))
+    dealt = hashed.repartitionByRange(df.count() // rows_per_task + 1, partition, "_hash")
+    return dealt.dropDuplicates().select(*df.columns)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column] = ()) -> DataFrame:

@@ -50,6 +50,12 @@ def test_clean_log_is_shuffled_once(spark, sf001):
     assert dealt.count() == events.distinct().count()
 
 
+def test_tasks_of_the_clean_log_stay_small_however_many_rows_a_date_has(spark):
+    rows = spark.range(3000).selectExpr("id", "least(id div 100, 9) AS day")  # day 9 has 2,100 rows
+    tasks = distinct_by_partition(rows, "day", rows_per_task=100).groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] <= 200
+
+
 def test_pairs_are_dealt_over_as_many_tasks_as_they_need(spark, monkeypatch):
     monkeypatch.setattr(graph, "PAIRS_PER_TASK", 10)
     rows = spark.range(40).selectExpr("id % 5 AS player", "id div 5 AS game", "id % 2 AS team", "1 AS pts")
