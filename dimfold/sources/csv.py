@@ -22,9 +22,9 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str = "none") -> None:
     """CSV files under ``path``, with a folder for each value of ``partition_by``, which files then lack."""
-    w = df.write.mode("overwrite").options(**CSV_OPTIONS)
+    w = df.write.mode("overwrite").options(**CSV_OPTIONS, compression=compression)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)
