@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimfold.operators.joins import BROADCAST_MAX_ROWS
 from dimfold.sources import writers
 
 #: Folder value of a partition whose column is NULL.
@@ -21,6 +22,8 @@ def erase(path: str, like: DataFrame, partition: str, key: str, request: DataFra
     """
     spark = like.sparkSession
     keys = request.select(key).dropna().distinct()
+    if keys.count() <= BROADCAST_MAX_ROWS:
+        keys = F.broadcast(keys)  # spares a shuffle of the stored rows
     stored = writers.read_partitioned(spark, path, like, [partition])
     erased = stored.join(keys, key, "left_semi").groupBy(partition).count().collect()
     if not erased:

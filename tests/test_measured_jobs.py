@@ -122,3 +122,14 @@ def test_erased_users_leave_log_and_date_lists(spark, sf001):
     lists = spark.read.parquet(output_path(spark, sf001, "erasure", "users_cumulated"))
     assert lists.filter("user_id % 10 = 0").isEmpty() and not lists.isEmpty()
     assert account["users_cumulated"] == events.filter("user_id % 10 = 0").select("user_id").distinct().count()
+
+
+def test_erasing_few_users_does_not_shuffle_the_log(spark, tmp_path, monkeypatch, capsys):
+    table = spark.createDataFrame([(1, "a"), (2, "a")], "user_id long, part string")
+    path = str(tmp_path / "log")
+    writers.write_partitions(table, path, ["part"], whole=True)
+    write = writers.write_partitions
+    monkeypatch.setattr(writers, "write_partitions", lambda rest, *a, **b: (rest.explain(), write(rest, *a, **b))[1])
+    assert erase(path, table, "part", "user_id", spark.createDataFrame([(1,)], "user_id long")) == [("a", 1)]
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
