@@ -12,4 +12,5 @@ from dimfold.functions.exprs import (
     decimal_minutes,
     json_object,
     parse_strict_instant,
+    text_digest,
 )

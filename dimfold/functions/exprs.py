@@ -111,3 +111,10 @@ def parse_strict_instant(text: Column) -> Column:
     """The UTC instant of text shaped exactly ``yyyy-MM-ddTHH:mm:ss.SSSZ``; NULL for anything else."""
     parsed = F.try_to_timestamp(text, F.lit(INSTANT_FORMAT))
     return F.when(text.rlike(INSTANT_PATTERN), parsed)
+
+
+def text_digest(*columns: str) -> Column:
+    """SHA-256 (32 bytes) of text columns together; equal only if every text is, with NULL unlike ''."""
+    # The length before each text keeps texts apart that only differ in where one ends.
+    parts = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in columns]
+    return F.unhex(F.sha2(F.concat(*parts), 256))

@@ -9,7 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimfold.functions import classify_referrer
+from dimfold.functions import classify_referrer, text_digest
 from dimfold.operators import activity, analytics, growth, reduced, sequences
 from dimfold.operators.dedup import distinct_by_partition
 from dimfold.operators.experiments import compare_groups
@@ -330,9 +330,12 @@ def experiment_readout(spark: SparkSession, root: str) -> DataFrame:
 
     Users with an even id are the control group, the others the treatment group.
     """
-    events = web_events(spark, root).filter(F.col("user_id").isNotNull()).distinct()
+    # A digest stands for a row's texts, so that telling rows apart doesn't hold the texts in memory.
+    events = web_events(spark, root).filter(F.col("user_id").isNotNull()).select(
+        "user_id", "device_id", "event_time", F.coalesce(F.col("url") == FUNNEL_GOAL, F.lit(False)).alias("converted"),
+        text_digest("url", "referrer", "host").alias("texts")).distinct()
     daily = events.groupBy("user_id", F.to_date("event_time").alias("date")).agg(
-        F.max(F.coalesce(F.col("url") == FUNNEL_GOAL, F.lit(False))).alias("converted"), F.count(F.lit(1)).alias("hits"))
+        F.max("converted").alias("converted"), F.count(F.lit(1)).alias("hits"))
     users = daily.groupBy("user_id").agg(F.max("converted").cast("int").alias("converted"), F.count("date").alias("active_days"),
                                          F.sum("hits").alias("hits"))
     return compare_groups(users, F.col("user_id") % 2 != 0, ["converted", "active_days", "hits"])

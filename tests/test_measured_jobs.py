@@ -10,6 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from dimfold.functions import text_digest
 from dimfold.operators import experiments, graph, joins
 from dimfold.plans import dimensions, quality, web
 from dimfold.session import output_path
@@ -133,3 +134,9 @@ def test_erasing_few_users_does_not_shuffle_the_log(spark, tmp_path, monkeypatch
     assert erase(path, table, "part", "user_id", spark.createDataFrame([(1,)], "user_id long")) == [("a", 1)]
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_digests_tell_texts_apart(spark):
+    rows = spark.createDataFrame([("ab", "c"), ("a", "bc"), ("", None), (None, ""), (None, None), ("", "")], "a string, b string")
+    digests = rows.unionAll(rows).select(text_digest("a", "b").alias("digest")).distinct().collect()
+    assert len(digests) == 6 and {len(r["digest"]) for r in digests} == {32}
