@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import defaultdict
 
 import duckdb
@@ -81,6 +82,14 @@ def test_profile_of_odd_values_and_an_empty_table(spark):
                     ("none", "a.b"): (0, 0, None, 0, None), ("none", "text"): (0, 0, 0, 0, None)}
 
 
+def test_profile_counts_numbers_and_times_as_numbers(spark, capsys):
+    rows = spark.sql("SELECT * FROM VALUES (1L, TIMESTAMP'2023-01-01 00:00:00.000001'), (1L, TIMESTAMP'2023-01-01'), (NULL, NULL) AS t(id, at)")
+    profile = profile_columns({"log": rows, "again": rows.select("at")})
+    assert sorted(tuple(r)[:2] + (r["num_distinct"],) for r in profile.collect()) == [("again", "at", 2), ("log", "at", 2), ("log", "id", 1)]
+    profile.explain()
+    assert re.search(r"keys=\[column#\d+, number#\d+L?, text#\d+\]", capsys.readouterr().out)
+
+
 def test_latest_user_across_blocks_and_at_equal_times(spark):
     rows = [(1, "2023-01-01 10:00:00", 7), (1, "2023-01-01 10:00:00", 5), (1, "2023-01-01 10:00:00", None), (1, "2023-01-03 00:00:00", None),
             (1, "2023-01-01 09:59:59", None), (2, "2023-01-01 11:00:00", None), (None, "2023-01-01 11:00:00", None), (1, None, None), (1, None, 9)]
