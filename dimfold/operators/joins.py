@@ -61,25 +61,30 @@ def join_interval(fact: DataFrame, history: DataFrame, on: dict[str, str], at: s
 
 
 def fill_from_latest(rows: DataFrame, key: str, at: str, value: str, filled: str, seen: str,
-                     block: str = "minute") -> DataFrame:
+                     block: str = "minute", rows_per_task: int = 250_000) -> DataFrame:
     """The rows without ``value``, with the value their ``key`` last had at or before ``at``.
 
     ``filled`` is that (integer) value, the smallest if several share the latest time, and ``seen`` its
     time; both are NULL if there is none, or if the row's key or time is NULL.  Rows are compared only
     within a ``block`` of time; what earlier blocks hand on is one value each.  So a key with very many
-    rows is spread over tasks.
+    rows is spread over tasks, and tasks get about ``rows_per_task`` rows however many there are.
     """
+    others = [c for c in rows.columns if c != value]
     placed = F.col(key).isNotNull() & F.col(at).isNotNull()
+    tasks = rows.count() // rows_per_task + 1
     # The complement turns the order around, so that the largest pair has the smallest value.
     latest = F.when(F.col(value).isNotNull(), F.struct(F.col(at).alias("at"), F.bitwise_not(value).alias("inverse")))
-    blocks = rows.filter(placed).withColumns({"_block": F.date_trunc(block, at), "_latest": latest})
+    # Rows that have a value only serve to find it, so their other columns stay behind.
+    returned = {c: F.when(F.col(value).isNull(), F.col(c)) for c in others if c not in (key, at)}
+    # Dealing comes before any sort or aggregate, as the tasks that read the rows may get any number of them.
+    blocks = rows.filter(placed).withColumns(returned | {"_block": F.date_trunc(block, at), "_latest": latest}).repartition(tasks, key, "_block")
     earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    handed_on = (blocks.groupBy(key, "_block").agg(F.max("_latest").alias("_latest"))
-                 .select(key, "_block", F.max("_latest").over(earlier).alias("_before")))
+    handed_on = (blocks.groupBy(key, "_block").agg(F.max("_latest").alias("_latest"), F.bool_or(F.col(value).isNull()).alias("_asks"))
+                 .repartition(tasks, key).withColumn("_before", F.max("_latest").over(earlier))
+                 .filter("_asks").select(key, "_block", "_before"))
     # The frame of an ordered window ends with the rows of the same time.
     within = blocks.withColumn("_within", F.max("_latest").over(Window.partitionBy(key, "_block").orderBy(at)))
     found = within.filter(F.col(value).isNull()).join(handed_on, [key, "_block"]).withColumn("_found", F.coalesce("_within", "_before"))
-    others = [c for c in rows.columns if c != value]
     matched = found.select(*others, F.bitwise_not("_found.inverse").alias(filled), F.col("_found.at").alias(seen))
     unplaced = rows.filter(F.col(value).isNull() & ~placed)
     return matched.unionAll(unplaced.select(*others, F.lit(None).cast(rows.schema[value].dataType), F.lit(None).cast(rows.schema[at].dataType)))

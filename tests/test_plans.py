@@ -9,7 +9,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from dimfold.operators import graph
+from dimfold.operators import graph, joins
 from dimfold.operators.dedup import distinct_by_partition
 from dimfold.plans import matches, web
 from dimfold.plans.common import web_events
@@ -64,6 +64,17 @@ def test_pairs_are_dealt_over_as_many_tasks_as_they_need(spark, monkeypatch):
     assert edges.agg(F.sum("num_games")).first()[0] == 80
 
 
+def test_latest_values_are_found_in_tasks_of_bounded_size(spark):
+    log = spark.range(3000).selectExpr("id % 7 AS device", "timestamp_seconds(id * 30) AS at", "IF(id % 3 = 0, NULL, id) AS user", "string(id) AS url")
+    found = joins.fill_from_latest(log, "device", "at", "user", "found", "seen", rows_per_task=100)
+    steps = plan(found)
+    assert len(re.findall(r"hashpartitioning\(device#\d+L?, (?:_block#\d+, )?31\)", steps)) == steps.count("Exchange")
+    # The tasks that read the log may get any number of its rows, so they hold none back for a sort or an aggregate.
+    assert "Aggregate" not in steps[steps.rindex("Exchange"):] and "Sort" not in steps[steps.rindex("Exchange"):]
+    expected = {(str(i), i - 7 if i >= 7 else None) for i in range(0, 3000, 3)}
+    assert {(r["url"], r["found"]) for r in found.collect()} == expected
+
+
 def test_row_rules_of_a_table_share_one_scan(spark, sf001):
     rules = [Rule("games", "not_null", ("game_id",)), Rule("games", "domain", ("game_status_text",), ("Final", "PPD"))]
     assert plan(constraint_report({"games": read_table(spark, sf001, "games")}, rules)).count("FileScan") == 1
