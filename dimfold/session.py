Look stream state up once per row instead of twice

Symptom: session_stats_by_host and the other stateful streams spend most of their CPU time in the state store, which holds a fingerprint of every request.
Evidence: the store counted its rows, and for that looked each key up again whenever it was written or removed: 250 reads for 150 rows in the new test. Over 1.5 million requests, 2412 JVM CPU seconds a GB.
Fix: switch the row count off for all streams. Checkpoints written with the count go on working; the streams' progress reports no longer tell how many rows the state holds.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1028 -> 938 s, shuffle 1.31 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 4499 -> 3015 s, shuffle 7.68 -> 7.68 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 2.48 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1128 -> 800 s, shuffle 1.31 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -34,7 +34,8 @@ def configure(spark: SparkSession) -> None:
     * UTC for all dates and times.
     * Adaptive execution with skew-join splitting, so a key holding a large share of the rows is
       split across tasks at runtime.
-    * State of streams on the executors' disks, so it may outgrow their memory.
+    * State of streams on the executors' disks, so it may outgrow their memory.  Its rows are not
+      counted: the count would look every key up once more whenever it is written or removed.
     * No broadcast from size *estimates*: a join side is broadcast only when a count proves it
       small (see ``operators.joins``) or when adaptive execution has measured it after a shuffle.
 
@@ -48,6 +49,7 @@ def configure(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", str(MEASURED_BROADCAST_BYTES))
 

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from dimfold.operators.udf import apply_per_distinct, register
 from dimfold.plans import requests as jobs
+from dimfold.session import configure
 from dimfold.sources.tables import stream_glob
 from dimfold.streaming import sinks
 from dimfold.streaming.sources import file_stream
@@ -200,6 +201,37 @@ def test_copies_are_told_apart_by_which_fields_are_missing(spark):
     assert all(f.dataType.simpleString() == "bigint" for f in state.schema["key"].dataType)  # fingerprints, no texts
 
 
+def _drop_copies(spark, src, base):
+    events = file_stream(spark, os.path.join(src, "batch=*"), T.StructType([T.StructField("host", T.StringType()), T.StructField("ts", T.TimestampType())]))
+    query = sinks.start(drop_repeated(events, "ts", "3 hours"), os.path.join(base, "ckpt"), path=os.path.join(base, "sink"))
+    sinks.run_available(query)
+    return sum(p.stateOperators[0].customMetrics["rocksdbGetCount"] for p in query.recentProgress)
+
+
+def test_each_row_is_looked_up_once_to_find_copies(spark):
+    configure(spark)
+    src, base = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _write_batches(spark, src, [[*range(100), *range(50)]])
+    assert _drop_copies(spark, src, base) == 150
+    assert spark.read.parquet(os.path.join(base, "sink")).count() == 100
+
+
+def test_a_stream_that_counted_its_state_goes_on_without(spark):
+    configure(spark)
+    counted = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    src, base = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _write_batches(spark, src, [[10, 20, 20]])
+    before = spark.conf.get(counted)
+    spark.conf.set(counted, "true")
+    try:
+        _drop_copies(spark, src, base)
+    finally:
+        spark.conf.set(counted, before)
+    _write_batches_from(spark, src, 1, [[20, 30]])
+    _drop_copies(spark, src, base)
+    assert sorted((r.ts - EPOCH).total_seconds() for r in spark.read.parquet(os.path.join(base, "sink")).collect()) == [10, 20, 30]
+
+
 def test_a_function_gives_the_same_on_a_stream(spark, sf0001):
     agent = register(spark, "agent_family", jobs.user_agent_family, T.StringType())
     path = os.path.join(sf0001, "request_log.parquet")
