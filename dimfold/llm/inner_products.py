Sort out inner products by one matrix product before ranking them

Symptom: op1_exact_top_k takes 1380 Python CPU seconds a GB over 51,282 vectors, nearly all in the search.
Evidence: where vectors are equally long and no direction stands out, the bound from the first dimensions leaves 95 % of all pairs open. Each of them was multiplied by itself and sorted: 8.8 of 9.3 million pairs in one task.
Fix: where many pairs stay open after the bound, one matrix product in floating point drops those that miss the query's k-th best score. Only the others get their integer product and a rank; one task now ranks 26,051 pairs. Results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 242 -> 177 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 10356 -> 619 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 463 -> 16 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 0.6 GB of input CPU 201 -> 157 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -2,7 +2,9 @@
 
 The rotation gathers most of the vectors' length in the first dimensions.  The inner product of
 those, plus the product of the two remaining lengths (Cauchy-Schwarz), bounds the whole product;
-only pairs whose bound reaches the query's k-th best score are computed in full.
+only pairs whose bound reaches the query's k-th best score are computed in full.  Where that leaves
+many pairs, one matrix product in floating point sorts out those that miss the score after all, and
+only the others are computed as integers.
 """
 
 from __future__ import annotations
@@ -21,13 +23,15 @@ from dimfold.llm.vector_search import PROBES, matrix, search, unpack, usable
 SCALE = 256
 #: Vectors of this length or more could have inner products beyond 64 bits.
 LONGEST = 2 ** 31.5
+#: Share of open pairs from which one matrix product costs less than a product for each pair.
+MANY = 1 / 32
 
 
 class _Products:
-    """Scores are integer inner products of floor(SCALE * x)."""
+    """Scores are integer inner products of floor(SCALE * x); pairs beaten by ``k`` others may be left out."""
 
-    def __init__(self, rotation: np.ndarray) -> None:
-        self.rotation, self.head = rotation, max(1, len(rotation) // 4)
+    def __init__(self, rotation: np.ndarray, k: int) -> None:
+        self.rotation, self.head, self.k = rotation, max(1, len(rotation) // 4), k
 
     def load(self, rows: pa.Table | pa.RecordBatch) -> dict[str, np.ndarray]:
         whole = unpack(rows.column("vector"), "<i8") if rows.num_rows else np.zeros((0, len(self.rotation)), np.int64)
@@ -39,13 +43,25 @@ class _Products:
         longest = vectors["length"].max(initial=0)
         slack = 1 + 1e-9 * queries["length"] * longest  # rounding of the rotated sums
         open_ = np.flatnonzero(queries["length"] * longest + slack >= least)
-        bound = queries["head"][open_] @ vectors["head"].T + np.outer(queries["rest"][open_], vectors["rest"])
-        q, v = np.nonzero(bound >= (least - slack)[open_, None])
+        reached = (queries["head"][open_] @ vectors["head"].T + np.outer(queries["rest"][open_], vectors["rest"])
+                   >= (least - slack)[open_, None])
+        if np.count_nonzero(reached) > MANY * reached.size:
+            open_ = open_[reached.any(axis=1)]
+            reached = self._reached(queries["whole"][open_], vectors["whole"], least[open_], slack[open_])
+        q, v = np.nonzero(reached)
         q = open_[q]
         scores = np.concatenate([np.zeros(0, np.int64), *(
             np.einsum("ij,ij->i", queries["whole"][q[i:i + 65536]], vectors["whole"][v[i:i + 65536]]) for i in range(0, len(q), 65536))])
         return q, v, scores
 
+    def _reached(self, queries: np.ndarray, vectors: np.ndarray, least: np.ndarray, slack: np.ndarray) -> np.ndarray:
+        """Which products may reach ``least`` and the query's ``k`` best among these vectors."""
+        products = queries.astype(float) @ vectors.T.astype(float)
+        if len(vectors) > self.k:
+            # One of the k + 1 highest may be the query's product with itself.
+            least = np.maximum(least, np.partition(products, -self.k - 1, axis=1)[:, -self.k - 1])
+        return products >= (least - slack)[:, None]
+
 
 def top_inner_products(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
     """For each vector whose vec_id is divisible by ``every``, the ``k`` others of highest integer
@@ -86,4 +102,4 @@ def top_inner_products(vectors: DataFrame, every: int = 50, k: int = 5) -> DataF
     n, lengths = index.agg(F.count("*"), F.percentile_approx("length", [1 - 2.0 ** -i for i in range(40)], 1000)).first()
     # Among the longest vectors, about twice as many as wanted; they only give first bounds.
     long_enough = lengths[min(39, int(math.log2(max(1.0, n / (2 * PROBES)))))] if n else 0.0
-    return search(index, index.filter(F.col("length") >= long_enough).limit(PROBES), _Products(rotation), every, k, "long")
+    return search(index, index.filter(F.col("length") >= long_enough).limit(PROBES), _Products(rotation, k), every, k, "long")

@@ -8,6 +8,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -336,6 +337,44 @@ def test_inner_products_are_exact_for_large_components(spark):
         inner_products.top_inner_products(spark.createDataFrame([(0, [1e12]), (1, [1.0])], schema)).count()
 
 
+def best_products(whole: np.ndarray, ids: list[int], k: int = 5) -> list[tuple]:
+    """By comparing all pairs: query_id, rank, vec_id and score."""
+    found = []
+    for q in (i for i, name in enumerate(ids) if name % 50 == 0):
+        scores = whole @ whole[q]
+        order = [i for i in np.lexsort((ids, -scores)) if i != q][:k]
+        found += [(ids[q], rank + 1, ids[i], int(scores[i])) for rank, i in enumerate(order)]
+    return sorted(found)
+
+
+def test_few_products_of_equally_long_vectors_are_ranked():
+    vectors = np.random.default_rng(5).normal(size=(600, 32))
+    whole = np.floor(256 * vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.int64)
+    scorer = inner_products._Products(np.eye(32), 5)
+    loaded = scorer.load(pa.table({"vec_id": range(600), "vector": pa.array([w.astype("<i8").tobytes() for w in whole], pa.binary())}))
+    q, v, scores = scorer.pairs(loaded, loaded, np.full(600, -np.inf))
+    assert (scores == (whole[q] * whole[v]).sum(axis=1)).all()
+    found = {(a, b) for a, b in zip(q.tolist(), v.tolist())}
+    assert {(a, b) for a, _, b, _ in best_products(whole, list(range(600)))} <= found
+    assert len(found) < 10 * 600
+
+
+def test_inner_products_of_equally_long_vectors_with_copies(spark):
+    vectors = np.random.default_rng(6).normal(size=(1500, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[200:500] = vectors[50]  # many ties
+    vectors[700:720] = 0
+    vectors[800:810, 9:] = 0
+    table = [(i, v[:9] if 800 <= i < 810 else v) for i, v in enumerate(vectors.tolist())]
+    odd = [(None, table[0][1]), (1500, None), (1550, []), (1600, [1.0, None]), (1650, [float("inf")]), table[50], table[51], (52, [9.0] * 16)]
+    smallest = min(table[52][1], [9.0] * 16)
+    whole = np.floor(256 * np.vstack([vectors[:52], [smallest], vectors[53:], np.zeros((1, 16))])).astype(np.int64)
+    got = inner_products.top_inner_products(spark.createDataFrame(table + odd, "vec_id long, embedding array<double>"))
+    assert sorted(map(tuple, got.collect())) == best_products(whole, [*range(1500), 1550])
+    few = inner_products.top_inner_products(spark.createDataFrame(table[:3], "vec_id long, embedding array<double>"))
+    assert sorted(map(tuple, few.collect())) == best_products(whole[:3], [0, 1, 2])
+
+
 def test_both_texts_of_a_repeated_id_keep_their_links(spark):
     rng = random.Random(7)
     one, two = (" ".join(words(rng, 60)) for _ in range(2))
