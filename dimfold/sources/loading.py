Load CSV files in one pass instead of caching every batch

Symptom: event_files_load takes 1355 CPU seconds a GB over 5 million events; its longest stage parses the files, 42 JVM CPU seconds.
Evidence: a batch was cached whole, written to the table from the cache, and the cache was read again for the few unusable rows.
Fix: usable and unusable rows are written together, into two partitions of one table, with no cache and no sort. Loads begun in two folders go on there as before. Rows, reasons and the rule that each file loads once stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1156 -> 969 s, shuffle 3.85 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 3.08 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 6085 -> 5033 s, shuffle 23.40 -> 23.40 GB, spill 0.00 -> 0.00 GB, read 29.43 -> 18.65 GB, longest task 37 -> 29 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1091 -> 1013 s, shuffle 3.88 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 3.10 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimfold.sources.csv import CSV_OPTIONS
+from dimfold.sources.writers import has_partition
 from dimfold.streaming import sinks
 
-_UNREAD = "_unread"
+_UNREAD, _USABLE = "_unread", "_usable"
 
 
 def load_csv_files(spark: SparkSession, folder: str, schema: T.StructType, required: Sequence[str], base: str,
@@ -36,6 +37,27 @@ def load_csv_files(spark: SparkSession, folder: str, schema: T.StructType, requi
     reason = F.when(F.col(_UNREAD).isNotNull(), "does not fit the declared columns").when(missing != "", F.concat(F.lit("missing "), missing))
     judged = files.withColumns(values).withColumns({"reason": reason, "source_file": F.col("_metadata.file_name")})
 
+    aside = T.StructType([*schema, *(T.StructField(c, T.StringType()) for c in ("line", "reason", "source_file"))])
+    checkpoint = os.path.join(base, "_checkpoint")
+    if has_partition(spark, os.path.join(base, "loaded"), "batch_id", 0):
+        return _load_into_two_tables(judged, schema, aside, base, checkpoint)
+
+    rows = os.path.join(base, "rows")
+    write = sinks.replace_batch(rows, partition_by=[_USABLE])
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        # A task keeps a file open for usable rows and one for the others; at this number it would begin to sort.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", "3")
+        write(batch.withColumnRenamed(_UNREAD, "line").withColumn(_USABLE, F.col("reason").isNull()), batch_id)
+
+    sinks.run_available(sinks.start(judged, checkpoint, sink=route))
+    stored = spark.read.schema(T.StructType([*aside, T.StructField(_USABLE, T.BooleanType())])).parquet(rows)
+    return stored.filter(F.col(_USABLE)).select(*schema.names), stored.filter(~F.col(_USABLE)).select(*aside.names)
+
+
+def _load_into_two_tables(judged: DataFrame, schema: T.StructType, aside: T.StructType, base: str, checkpoint: str) -> tuple[DataFrame, DataFrame]:
+    """Go on with a load whose first batches lie in a folder for usable rows and one for the others."""
+    spark = judged.sparkSession
     loaded, quarantine = os.path.join(base, "loaded"), os.path.join(base, "quarantine")
     write_loaded, write_quarantine = sinks.replace_batch(loaded), sinks.replace_batch(quarantine)
 
@@ -47,6 +69,5 @@ def load_csv_files(spark: SparkSession, folder: str, schema: T.StructType, requi
         finally:
             batch.unpersist()
 
-    sinks.run_available(sinks.start(judged, os.path.join(base, "_checkpoint"), sink=route))
-    aside = T.StructType([*schema, *(T.StructField(c, T.StringType()) for c in ("line", "reason", "source_file"))])
+    sinks.run_available(sinks.start(judged, checkpoint, sink=route))
     return (spark.read.schema(schema).parquet(loaded).select(*schema.names), spark.read.schema(aside).parquet(quarantine).select(*aside.names))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +13,7 @@ def batch_partition(path: str, batch_id: int) -> str:
     return os.path.join(path, f"batch_id={batch_id}")
 
 
-def replace_batch(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
+def replace_batch(path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer whose output for batch N lives in ``path/batch_id=N``.
 
     A micro-batch replayed after a failure overwrites its own folder, so delivery to the table
@@ -21,7 +21,10 @@ def replace_batch(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int],
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(batch_partition(path, batch_id))
+        w = batch.write.mode("overwrite").format(fmt)
+        if partition_by:
+            w = w.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+        w.save(batch_partition(path, batch_id))
 
     return write
 
